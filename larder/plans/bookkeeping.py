@@ -13,12 +13,12 @@ QUARANTINE = "quarantine"
 PENDING = "pending"
 
 
-def quarantine(wh: Warehouse, rejected: DataFrame) -> None:
+def quarantine(wh: Warehouse, rejected: DataFrame, known_empty: bool = False) -> None:
     """Append (target, record_id, reason) rows not yet quarantined; a replay adds none."""
+    if known_empty:
+        return
     rows = rejected.select("target", F.col("record_id").cast("string"), "reason")
     rows = rows.groupBy("target", "record_id").agg(F.min("reason").alias("reason"))
-    if rows.isEmpty():
-        return
     wh.append(QUARANTINE, merge_insert_if_absent(wh.table(QUARANTINE, S.QUARANTINE), rows, ["target", "record_id"]))
 
 

@@ -78,6 +78,13 @@ class _Delta:
             self.wh.save_cursor(self.key, C.CURSOR_ID, str(next_cursor(self.cursor, self.hi)))
 
 
+def _persist_counted(marked: DataFrame) -> tuple[DataFrame, int, int]:
+    """Persist parsed rows and count (rejected, accepted) in the same pass that fills the cache."""
+    marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
+    row = marked.agg(F.count(F.col("reason")).alias("bad"), F.count(F.lit(1)).alias("all")).first()
+    return marked, int(row["bad"]), int(row["all"]) - int(row["bad"])
+
+
 def _reject(marked: DataFrame, target: str, record_id) -> DataFrame:
     return marked.where(F.col("reason").isNotNull()).select(
         F.lit(target).alias("target"), record_id.cast("string").alias("record_id"), "reason")
@@ -93,8 +100,8 @@ def build_users(wh: Warehouse) -> None:
     if d.n:
         p = parse_payload(d.rows, "object_value", S.USER_PAYLOAD)
         marked = p.withColumn("reason", first_reason(payload_checks("p", ["_id", "name", "login"])))
-        marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
-        quarantine(wh, _reject(marked, DM_USERS, F.col("object_id")))
+        marked, bad, good = _persist_counted(marked)
+        quarantine(wh, _reject(marked, DM_USERS, F.col("object_id")), known_empty=not bad)
         rows = marked.where(F.col("reason").isNull()).select(
             F.col("p._id").alias("user_id"), F.col("p.name").alias("user_name"),
             F.col("p.login").alias("user_login"), F.col("id").alias("_sid"))
@@ -112,8 +119,8 @@ def build_restaurants(wh: Warehouse) -> None:
         checks = payload_checks("p", ["_id", "name", "update_ts"]) + [
             (active_from.isNotNull(), "update_ts is not yyyy-MM-dd HH:mm:ss")]
         marked = p.withColumn("reason", first_reason(checks)).withColumn("active_from", active_from)
-        marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
-        quarantine(wh, _reject(marked, DM_RESTAURANTS, F.col("object_id")))
+        marked, bad, good = _persist_counted(marked)
+        quarantine(wh, _reject(marked, DM_RESTAURANTS, F.col("object_id")), known_empty=not bad)
         rows = marked.where(F.col("reason").isNull()).select(
             F.col("p._id").alias("restaurant_id"), F.col("p.name").alias("restaurant_name"),
             "active_from", ntz(C.ACTIVE_TO).alias("active_to"), F.col("id").alias("_sid"))
@@ -139,8 +146,9 @@ def build_products(wh: Warehouse) -> None:
             (F.col("item.price").isNotNull(), "missing or null field: menu.price"),
             (F.col("item.price") >= 0, "check failed: product_price >= 0"),
         ]
-        marked = lines.withColumn("reason", first_reason(checks)).persist(StorageLevel.MEMORY_AND_DISK)
-        quarantine(wh, _reject(marked, DM_PRODUCTS, F.concat_ws("/", "object_id", F.col("position").cast("string"))))
+        marked, bad, good = _persist_counted(lines.withColumn("reason", first_reason(checks)))
+        record = F.concat_ws("/", "object_id", F.col("position").cast("string"))
+        quarantine(wh, _reject(marked, DM_PRODUCTS, record), known_empty=not bad)
         rows = marked.where(F.col("reason").isNull()).select(
             F.col("rid").alias("restaurant_id"), F.col("item._id").alias("product_id"),
             F.col("item.name").alias("product_name"), money(F.col("item.price")).alias("product_price"),
@@ -163,8 +171,8 @@ def build_timestamps(wh: Warehouse) -> None:
             (F.year(ts).between(C.MIN_YEAR, C.MAX_YEAR), f"year outside {C.MIN_YEAR}..{C.MAX_YEAR}"),
         ]
         marked = p.withColumn("reason", first_reason(checks)).withColumn("ts", ts)
-        marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
-        quarantine(wh, _reject(marked, DM_TIMESTAMPS, F.col("object_id")))
+        marked, bad, good = _persist_counted(marked)
+        quarantine(wh, _reject(marked, DM_TIMESTAMPS, F.col("object_id")), known_empty=not bad)
         times = marked.where(F.col("reason").isNull()).select("ts").distinct()
         rows = times.select("ts", *[c.alias(n) for n, c in calendar_parts("ts").items()])
         _append_new(wh, DM_TIMESTAMPS, rows, "ts")
@@ -184,8 +192,8 @@ def build_orders(wh: Warehouse) -> None:
         cand = d.with_pending(target, "object_id")
         p = parse_payload(cand, "object_value", S.ORDER_PAYLOAD)
         checks = payload_checks("p", ["_id", "final_status", "date", "restaurant.id", "user.id"])
-        marked = p.withColumn("reason", first_reason(checks)).persist(StorageLevel.MEMORY_AND_DISK)
-        quarantine(wh, _reject(marked, target, F.col("object_id")))
+        marked, bad, good = _persist_counted(p.withColumn("reason", first_reason(checks)))
+        quarantine(wh, _reject(marked, target, F.col("object_id")), known_empty=not bad)
         ok = marked.where(F.col("reason").isNull())
         ok = lookup_surrogate(ok, table(wh, DM_RESTAURANTS), "p.restaurant.id", "restaurant_id", "rid")
         times = table(wh, DM_TIMESTAMPS).select(F.col("ts").alias("_ts"), F.col("id").alias("tid"))
@@ -214,8 +222,8 @@ def build_couriers(wh: Warehouse) -> None:
     if d.n:
         p = parse_payload(d.rows, "object_value", S.COURIER_PAYLOAD)
         marked = p.withColumn("reason", first_reason(payload_checks("p", ["_id", "name"])))
-        marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
-        quarantine(wh, _reject(marked, DM_COURIERS, F.col("object_id")))
+        marked, bad, good = _persist_counted(marked)
+        quarantine(wh, _reject(marked, DM_COURIERS, F.col("object_id")), known_empty=not bad)
         rows = marked.where(F.col("reason").isNull()).select(
             F.col("p._id").alias("courier_id"), F.col("p.name").alias("courier_name"),
             cut_to_seconds("update_ts").alias("active_from"), ntz(C.ACTIVE_TO).alias("active_to"),
@@ -278,18 +286,26 @@ def sales_fact_rows(ready: DataFrame) -> DataFrame:
         F.col("id").alias("event_id"), F.col("position").cast("int").alias("position"))
 
 
-def build_product_sales(wh: Warehouse) -> None:
-    """Sales fact: one row per line of each resolved bonus transaction; identity (event, position)."""
+def build_product_sales(wh: Warehouse, also: DataFrame | None = None) -> None:
+    """Sales fact: one row per line of each resolved bonus transaction; identity (event, position).
+
+    `also` adds outbox rows to consider besides those past the cursor (a
+    stream's micro-batch, whose ids may be below the cursor).
+    """
     target = FCT_PRODUCT_SALES
     staged = wh.table(stg.STG_EVENTS, S.OUTBOX)
     saved = wh.cursor(C.WF_FCT_SALES)
     cursor = int(saved) if saved else C.FIRST_ID_CURSOR
-    d = _Delta(wh, staged, C.WF_FCT_SALES, rows=scan_typed_events(staged, C.SALES_EVENT_TYPE, cursor))
+    rows = scan_typed_events(staged, C.SALES_EVENT_TYPE, cursor)
+    if also is not None:
+        extra = also.select(*S.OUTBOX.names).where(F.col("event_type") == F.lit(C.SALES_EVENT_TYPE))
+        rows = rows.unionByName(extra).dropDuplicates(["id"])
+    d = _Delta(wh, staged, C.WF_FCT_SALES, rows=rows)
     if d.n or d.pending_count(target):
         cand = d.with_pending(target, "id")
         p = parse_payload(cand, "event_value", S.SALES_EVENT)
-        marked = p.withColumn("reason", first_reason(sales_event_checks())).persist(StorageLevel.MEMORY_AND_DISK)
-        quarantine(wh, _reject(marked, target, F.col("id")))
+        marked, bad, good = _persist_counted(p.withColumn("reason", first_reason(sales_event_checks())))
+        quarantine(wh, _reject(marked, target, F.col("id")), known_empty=not bad)
         ready, held = resolve_sales(marked.where(F.col("reason").isNull()), table(wh, DM_ORDERS), table(wh, DM_PRODUCTS))
         _append_new(wh, target, sales_fact_rows(ready), ["event_id", "position"])
         replace_pending(wh, target, held)
@@ -308,8 +324,8 @@ def build_deliveries(wh: Warehouse) -> None:
         fields = ["delivery_id", "order_id", "courier_id", "delivery_ts", "address", "rate", "sum", "tip_sum"]
         checks = payload_checks("p", fields) + [(ts.isNotNull(), "delivery_ts is not an ISO time")]
         marked = p.withColumn("reason", first_reason(checks)).withColumn("ts", ts)
-        marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
-        quarantine(wh, _reject(marked, target, F.col("object_id")))
+        marked, bad, good = _persist_counted(marked)
+        quarantine(wh, _reject(marked, target, F.col("object_id")), known_empty=not bad)
         ok = marked.where(F.col("reason").isNull())
         ok = lookup_surrogate(ok, table(wh, DM_COURIERS), "p.courier_id", "courier_id", "cid")
         ok = lookup_surrogate(ok, table(wh, DM_ORDERS), "p.order_id", "order_key", "oid")

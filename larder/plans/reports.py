@@ -394,7 +394,7 @@ def merge_upsert_report(spark: SparkSession, source_dir: str) -> DataFrame:
     cut = ntz(SECOND_RUN_FROM)
     target = reduce_latest(feed.where(F.col("fetched_at") < cut), "delivery_id", "fetched_at")
     batch = reduce_latest(feed.where(F.col("fetched_at") >= cut), "delivery_id", "fetched_at")
-    return merge_upsert(target.select(*feed.columns), batch.select(*feed.columns), "delivery_id")
+    return merge_upsert(target.select(*feed.columns), batch.select(*feed.columns), "delivery_id").select(*feed.columns)
 
 
 def merge_insert_if_absent_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -50,15 +50,20 @@ def _id_cursor(wh: Warehouse, key: str) -> tuple[int, bool]:
 
 def stage_documents(
     wh: Warehouse, docs: DataFrame, table: str, workflow_key: str,
-    first_cursor: dt.datetime = C.FIRST_DOCUMENT_CURSOR, limit: int | None = None,
+    first_cursor: dt.datetime = C.FIRST_DOCUMENT_CURSOR, limit: int | None = None, cursor_filter: bool = True,
 ) -> int:
     """Stage document versions past the update_ts cursor; newest version per object_id wins.
 
     Returns the number of versions read. The envelope of an existing object
-    keeps its staging id; the cursor keeps full precision.
+    keeps its staging id; the cursor keeps full precision. A stream passes
+    `cursor_filter=False` (its checkpoint tracks what was read); versions at or
+    before the first cursor are never staged either way.
     """
     cursor, known = _ts_cursor(wh, workflow_key, first_cursor)
-    batch = scan_ts_cursor(docs, cursor, limit)
+    if cursor_filter:
+        batch = scan_ts_cursor(docs, cursor, limit)
+    else:
+        batch = scan_ts_cursor(docs, first_cursor, None)
     hi, n = batch_extent(batch, "update_ts")
     if n:
         latest = reduce_latest(batch.select("object_id", "update_ts", "doc"), "object_id", "update_ts")
@@ -87,18 +92,23 @@ def stage_ranks(wh: Warehouse, ranks: DataFrame, limit: int | None = None) -> in
 
 
 def stage_insert_only(
-    wh: Warehouse, rows: DataFrame, table: str, schema, workflow_key: str, limit: int | None = None
+    wh: Warehouse, rows: DataFrame, table: str, schema, workflow_key: str, limit: int | None = None,
+    cursor_filter: bool = True,
 ) -> int:
     """Stage rows past the id cursor, inserting only ids not yet staged (first row wins).
 
     Ids at or below the cursor are known to be staged, so the anti-join only
-    reads staged rows above it - a range Parquet statistics prune.
+    reads staged rows above it - a range Parquet statistics prune. A stream
+    passes `cursor_filter=False`: rows may land out of id order, so the whole
+    batch is checked against the whole table instead.
     """
     cursor, known = _id_cursor(wh, workflow_key)
-    batch = scan_id_cursor(rows, cursor, limit)
+    batch = scan_id_cursor(rows, cursor, limit) if cursor_filter else rows
     hi, n = batch_extent(batch, "id")
     if n:
-        recent = wh.table(table, schema).where(F.col("id") > F.lit(cursor))
+        recent = wh.table(table, schema)
+        if cursor_filter:
+            recent = recent.where(F.col("id") > F.lit(cursor))
         wh.append(table, merge_insert_if_absent(recent, batch.select(*schema.names), "id"))
     if n or not known:
         wh.save_cursor(workflow_key, C.CURSOR_ID, str(next_cursor(cursor, hi)))
@@ -109,9 +119,9 @@ def stage_bonus_users(wh: Warehouse, users: DataFrame, limit: int | None = None)
     return stage_insert_only(wh, users, STG_BONUS_USERS, S.BONUS_USERS, C.WF_BONUS_USERS, limit)
 
 
-def stage_outbox(wh: Warehouse, outbox: DataFrame, limit: int | None = None) -> int:
+def stage_outbox(wh: Warehouse, outbox: DataFrame, limit: int | None = None, cursor_filter: bool = True) -> int:
     """Stage every outbox event (all types, payload text unchanged) past the id cursor."""
-    return stage_insert_only(wh, outbox, STG_EVENTS, S.OUTBOX, C.WF_OUTBOX, limit)
+    return stage_insert_only(wh, outbox, STG_EVENTS, S.OUTBOX, C.WF_OUTBOX, limit, cursor_filter)
 
 
 def feed_snapshot_envelopes(feed: DataFrame) -> DataFrame:
@@ -139,14 +149,15 @@ def delivery_envelopes(rows: DataFrame) -> DataFrame:
     )
 
 
-def stage_deliveries(wh: Warehouse, feed: DataFrame) -> int:
+def stage_deliveries(wh: Warehouse, feed: DataFrame, track_landing: bool = True) -> int:
     """Stage landed delivery fetches not yet staged, upserting on delivery_id (latest fetch wins).
 
     The cursor is the greatest delivery_ts read, the `from` bound of the next
     feed request. Landed pages are tracked by their fetch time, so a late
-    delivery (old delivery_ts, new fetch) is staged like any other.
+    delivery (old delivery_ts, new fetch) is staged like any other. A stream
+    passes `track_landing=False`: its checkpoint already tracks what was read.
     """
-    landed = wh.offset(C.WF_DELIVERIES)
+    landed = wh.offset(C.WF_DELIVERIES) if track_landing else None
     batch = feed if landed is None else feed.where(F.col("fetched_at") > ntz(parse_cursor_ts(landed)))
     row = batch.agg(
         F.max("fetched_at").alias("fetched"), F.max(parse_ts_iso("delivery_ts")).alias("hi"),
@@ -160,11 +171,30 @@ def stage_deliveries(wh: Warehouse, feed: DataFrame) -> int:
         wh.replace(STG_DELIVERIES, merge_upsert(target, delivery_envelopes(latest), "object_id", id_col="id"))
     if n or not known:
         wh.save_cursor(C.WF_DELIVERIES, C.CURSOR_TS, format_cursor_ts(next_cursor(cursor, row["hi"])))
-    if n:
+    if n and track_landing:
         wh.save_offset(C.WF_DELIVERIES, format_cursor_ts(row["fetched"]))
     return n
 
 
+def feed_bound(wh: Warehouse, as_of: dt.datetime, lookback_days: int = C.DELIVERY_LOOKBACK_DAYS) -> str:
+    """The `from` bound of the next delivery-feed request, in whole seconds.
+
+    The saved cursor, or midnight `lookback_days` before `as_of` on the first
+    run. Repeats at the bound are absorbed by the upsert.
+    """
+    saved = wh.cursor(C.WF_DELIVERIES)
+    if saved:
+        start = parse_cursor_ts(saved)
+    else:
+        start = dt.datetime.combine(as_of.date(), dt.time()) - dt.timedelta(days=lookback_days)
+    return start.strftime("%Y-%m-%d %H:%M:%S")
+
+
+def stage_fetched_deliveries(wh: Warehouse, fetched: DataFrame, fetched_at: dt.datetime) -> int:
+    """Stage one read of the paged delivery feed (rows without a fetch time), stamped as fetched now."""
+    return stage_deliveries(wh, fetched.withColumn("fetched_at", ntz(fetched_at)), track_landing=False)
+
+
 def run_bonus_system(wh: Warehouse, src: Sources, limit: int | None = None) -> None:
     stage_ranks(wh, src.bonus_ranks, limit)
     stage_bonus_users(wh, src.bonus_users, limit)

@@ -13,11 +13,15 @@ A job writes its data first and its cursor last. If it stops in between, the
 data is visible and the cursor is old, so the rerun reads the same batch again
 and the merges (upsert, insert-if-absent on identity) absorb it: no duplicates.
 The log is tiny (one row per commit) and is the only thing read to the driver.
+Each entry is one small JSON file, written through the Hadoop FileSystem of
+the warehouse path under a temporary name and renamed into place, so a reader
+never sees half an entry; a commit costs a file write, not a Spark job.
 One writer per warehouse is assumed, as for the scheduled jobs it serves.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -59,16 +63,32 @@ class Warehouse:
 
     def _load_log(self) -> list[_Entry]:
         try:
-            rows = self.spark.read.schema(STATE_LOG).parquet(self._state_path).collect()
+            rows = self.spark.read.schema(STATE_LOG).json(self._state_path).collect()
         except AnalysisException:
             return []
         return sorted((_Entry(r.seq, r.kind, r.name, r.field, r.value) for r in rows), key=lambda e: e.seq)
 
+    def _write_entry(self, entry: _Entry) -> None:
+        sc = self.spark.sparkContext
+        jvm = sc._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path
+        final = hadoop_path(f"{self._state_path}/{entry.seq:012d}.json")
+        temp = hadoop_path(f"{self._state_path}/_tmp-{entry.seq:012d}-{uuid.uuid4().hex[:8]}.json")
+        fs = final.getFileSystem(sc._jsc.hadoopConfiguration())
+        line = json.dumps({"seq": entry.seq, "kind": entry.kind, "name": entry.name,
+                           "field": entry.field, "value": entry.value}) + "\n"
+        out = fs.create(temp, False)
+        try:
+            out.write(bytearray(line.encode("utf-8")))
+        finally:
+            out.close()
+        if not fs.rename(temp, final):
+            raise RuntimeError(f"could not commit state entry {entry.seq}: another writer?")
+
     def _commit(self, kind: str, name: str, field: str | None, value: str | None) -> None:
-        self._seq += 1
-        entry = _Entry(self._seq, kind, name, field, value)
-        row = [(entry.seq, kind, name, field, value)]
-        self.spark.createDataFrame(row, STATE_LOG).coalesce(1).write.mode("append").parquet(self._state_path)
+        entry = _Entry(self._seq + 1, kind, name, field, value)
+        self._write_entry(entry)
+        self._seq = entry.seq
         self._log.append(entry)
 
     def _latest(self, kind: str, name: str) -> _Entry | None:

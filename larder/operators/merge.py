@@ -45,7 +45,7 @@ def merge_upsert(
     """
     keys = _keys(key)
     cols = target.columns
-    kept = target.join(batch.select(*keys), keys, "left_anti")
+    kept = target.join(batch.select(*keys), keys, "left_anti").select(*cols)
     if id_col is None:
         return kept.unionByName(batch.select(*cols))
     known = target.select(*keys, id_col)
@@ -66,7 +66,7 @@ def merge_insert_if_absent(
     `id_order` (default: the key).
     """
     keys = _keys(key)
-    fresh = batch.join(target.select(*keys), keys, "left_anti")
+    fresh = batch.join(target.select(*keys), keys, "left_anti").select(*batch.columns)
     if id_col is None:
         return fresh
     return append_surrogate_keys(fresh, list(id_order or keys), max_id(target, id_col), id_col)
@@ -85,8 +85,8 @@ def merge_update_measures(
     cols = target.columns
     fresh = result.select(*keys, *measures)
     updated = target.drop(*measures).join(fresh, keys, "inner")
-    kept = target.join(fresh.select(*keys), keys, "left_anti")
-    inserted = result.join(target.select(*keys), keys, "left_anti")
+    kept = target.join(fresh.select(*keys), keys, "left_anti").select(*cols)
+    inserted = result.join(target.select(*keys), keys, "left_anti").select(*result.columns)
     if id_col in inserted.columns:
         inserted = inserted.drop(id_col)
     inserted = append_surrogate_keys(inserted, keys, max_id(target, id_col), id_col)

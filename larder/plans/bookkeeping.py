@@ -33,6 +33,12 @@ def replace_pending(wh: Warehouse, target: str, held: DataFrame) -> None:
     Records that resolved this run drop out; those still waiting are retried on
     every later run, so a cursor moving past them never loses them.
     """
-    others = wh.table(PENDING, S.PENDING).where(F.col("target") != target)
+    current = wh.table(PENDING, S.PENDING)
+    before = current.where(F.col("target") == target)
     now = held.select(F.lit(target).alias("target"), F.col("record_id").cast("string"), "missing").distinct()
-    wh.replace(PENDING, others.unionByName(now))
+    now = now.persist()
+    if now.exceptAll(before).isEmpty() and before.exceptAll(now).isEmpty():
+        now.unpersist()
+        return
+    wh.replace(PENDING, current.where(F.col("target") != target).unionByName(now))
+    now.unpersist()

@@ -91,7 +91,8 @@ def _reject(marked: DataFrame, target: str, record_id) -> DataFrame:
 
 
 def _append_new(wh: Warehouse, name: str, rows: DataFrame, key, order=None) -> None:
-    wh.append(name, merge_insert_if_absent(table(wh, name), rows, key, id_col="id", id_order=order))
+    fresh = merge_insert_if_absent(table(wh, name), rows, key, id_col="id", id_order=order)
+    wh.append(name, fresh, skip_empty=True)
 
 
 def build_users(wh: Warehouse) -> None:

@@ -137,7 +137,8 @@ def feed_snapshot_envelopes(feed: DataFrame) -> DataFrame:
 def stage_feed_snapshots(wh: Warehouse, feed: DataFrame, table: str) -> None:
     """Stage whole-feed snapshots insert-if-absent: later renames are ignored. No cursor."""
     envelopes = feed_snapshot_envelopes(feed)
-    wh.append(table, merge_insert_if_absent(wh.table(table, S.ENVELOPE), envelopes, "object_id", id_col="id"))
+    fresh = merge_insert_if_absent(wh.table(table, S.ENVELOPE), envelopes, "object_id", id_col="id")
+    wh.append(table, fresh, skip_empty=True)
 
 
 def delivery_envelopes(rows: DataFrame) -> DataFrame:

@@ -128,9 +128,16 @@ class Warehouse:
         """Commit `df` as the whole new content of table `name`."""
         self._commit("replace", name, None, self._write(name, df))
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Commit `df` as one more batch of the insert-only table `name`."""
+    def append(self, name: str, df: DataFrame, skip_empty: bool = False) -> bool:
+        """Commit `df` as one more batch of the insert-only table `name`.
+
+        With `skip_empty`, a batch without rows commits nothing (a replay stays a
+        strict no-op); returns whether a batch was committed.
+        """
+        if skip_empty and df.isEmpty():
+            return False
         self._commit("append", name, None, self._write(name, df))
+        return True
 
     # ---- cursors and offsets ----
     def cursor(self, key: str) -> str | None:

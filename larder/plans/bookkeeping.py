@@ -11,8 +11,14 @@ from larder.store import Warehouse
 
 QUARANTINE = "quarantine"
 PENDING = "pending"
+# Targets whose records can wait for a parent; each keeps its own pending table,
+# so builders running side by side never rewrite each other's rows.
+PENDING_TARGETS = ("dm_orders", "fct_product_sales", "dm_deliveries")
 
 
+def _pending_table(target: str) -> str:
+    return f"{PENDING}_{target}"
+
 def quarantine(wh: Warehouse, rejected: DataFrame, known_empty: bool = False) -> None:
     """Append (target, record_id, reason) rows not yet quarantined; a replay adds none."""
     if known_empty:
@@ -24,7 +30,16 @@ def quarantine(wh: Warehouse, rejected: DataFrame, known_empty: bool = False) ->
 
 def pending_of(wh: Warehouse, target: str) -> DataFrame:
     """(record_id, missing) rows held back for `target`."""
-    return wh.table(PENDING, S.PENDING).where(F.col("target") == target).select("record_id", "missing")
+    return wh.table(_pending_table(target), S.PENDING).select("record_id", "missing")
+
+
+def all_pending(wh: Warehouse) -> DataFrame:
+    """(target, record_id, missing) of every record held back for a parent."""
+    parts = [wh.table(_pending_table(t), S.PENDING) for t in PENDING_TARGETS]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def replace_pending(wh: Warehouse, target: str, held: DataFrame) -> None:
@@ -33,12 +48,11 @@ def replace_pending(wh: Warehouse, target: str, held: DataFrame) -> None:
     Records that resolved this run drop out; those still waiting are retried on
     every later run, so a cursor moving past them never loses them.
     """
-    current = wh.table(PENDING, S.PENDING)
-    before = current.where(F.col("target") == target)
+    before = wh.table(_pending_table(target), S.PENDING)
     now = held.select(F.lit(target).alias("target"), F.col("record_id").cast("string"), "missing").distinct()
     now = now.persist()
     if now.exceptAll(before).isEmpty() and before.exceptAll(now).isEmpty():
         now.unpersist()
         return
-    wh.replace(PENDING, current.where(F.col("target") != target).unionByName(now))
+    wh.replace(_pending_table(target), now)
     now.unpersist()

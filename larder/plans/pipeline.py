@@ -1,22 +1,77 @@
-"""The whole load: staging, model and marts in dependency order, plus restart."""
+"""The whole load: staging, model and marts in dependency order, plus restart.
+
+Jobs that do not depend on each other run side by side from driver threads
+(Spark schedules concurrent jobs), wave after wave: every staging job; then
+the dimensions without parents; then products and orders; then sales and
+deliveries; then the two marts. Each job still writes its data before its
+cursor, so a stop anywhere leaves a state the rerun absorbs.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
-from larder.plans.marts import run_marts
-from larder.plans.model import run_model
-from larder.plans.staging import run_staging
+from larder import config as C
+from larder.plans import marts as MT
+from larder.plans import model as M
+from larder.plans import staging as stg
 from larder.session import new_work_folder
 from larder.sources.tables import Sources
 from larder.store import RunInterrupted, Warehouse
 
 
-def run_warehouse(wh: Warehouse, src: Sources) -> Warehouse:
+def run_wave(jobs: Sequence[Callable[[], object]], parallel: bool = True) -> None:
+    """Run independent jobs, side by side when `parallel`; re-raise the first failure after all end."""
+    if not parallel or len(jobs) < 2:
+        for job in jobs:
+            job()
+        return
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [pool.submit(job) for job in jobs]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+
+
+def staging_wave(wh: Warehouse, src: Sources) -> list[Callable[[], object]]:
+    return [
+        lambda: stg.stage_ranks(wh, src.bonus_ranks),
+        lambda: stg.stage_bonus_users(wh, src.bonus_users),
+        lambda: stg.stage_outbox(wh, src.bonus_outbox),
+        lambda: stg.stage_documents(wh, src.restaurant_docs, stg.STG_RESTAURANTS, C.WF_RESTAURANTS),
+        lambda: stg.stage_documents(wh, src.user_docs, stg.STG_USERS, C.WF_USERS),
+        lambda: stg.stage_documents(wh, src.order_docs, stg.STG_ORDERS, C.WF_ORDERS),
+        lambda: stg.stage_feed_snapshots(wh, src.courier_feed, stg.STG_COURIERS),
+        lambda: stg.stage_feed_snapshots(wh, src.restaurant_feed, stg.STG_FEED_RESTAURANTS),
+        lambda: stg.stage_deliveries(wh, src.delivery_feed),
+    ]
+
+
+# Model builders in waves: each wave only needs tables of earlier waves.
+MODEL_WAVES = (
+    (M.build_restaurants, M.build_timestamps, M.build_users, M.build_couriers),
+    (M.build_products, M.build_orders),
+    (M.build_product_sales, M.build_deliveries),
+)
+
+
+def run_model(wh: Warehouse, parallel: bool = True) -> None:
+    for wave in MODEL_WAVES:
+        run_wave([lambda b=b: b(wh) for b in wave], parallel)
+
+
+def run_marts(wh: Warehouse, parallel: bool = True) -> None:
+    run_wave([lambda: MT.refresh_settlement(wh), lambda: MT.refresh_ledger(wh)], parallel)
+
+
+def run_warehouse(wh: Warehouse, src: Sources, parallel: bool = True) -> Warehouse:
     """One scheduled run: every staging job, the eight builders, both marts."""
-    run_staging(wh, src)
-    run_model(wh)
-    run_marts(wh)
+    run_wave(staging_wave(wh, src), parallel)
+    run_model(wh, parallel)
+    run_marts(wh, parallel)
     return wh
 
 

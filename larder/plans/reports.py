@@ -25,7 +25,7 @@ from larder.operators.watermark import high_water_marks
 from larder.plans import marts as MT
 from larder.plans import model as M
 from larder.plans import staging as stg
-from larder.plans.bookkeeping import PENDING, QUARANTINE
+from larder.plans.bookkeeping import QUARANTINE, all_pending, pending_of
 from larder.plans.pipeline import fresh_warehouse, run_until_done, run_warehouse
 from larder.session import new_work_folder
 from larder.sources.cursors import bounded_batch, read_in_batches, scan_staged_delta, scan_ts_cursor, scan_typed_events
@@ -127,7 +127,7 @@ def quarantine_bad_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pending_parents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records held back after one full run, one row per missing parent."""
-    return loaded_warehouse(spark, source_dir).table(PENDING, S.PENDING)
+    return all_pending(loaded_warehouse(spark, source_dir))
 
 
 # ---------------------------------------------------------------- staging tables
@@ -225,7 +225,7 @@ def retry_late_parents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders pending after a first run that load in the second, with what held them back."""
     first, wh = _two_runs(spark, source_dir, "retry")
     order = F.array_position(F.array(*[F.lit(x) for x in ("restaurant", "timestamp", "user")]), F.col("missing"))
-    held = first.table(PENDING, S.PENDING).where(F.col("target") == M.DM_ORDERS)
+    held = pending_of(first, M.DM_ORDERS)
     first_missing = held.groupBy("record_id").agg(F.min_by("missing", order).alias("missing"))
     loaded_before = M.table(first, M.DM_ORDERS).select("order_key")
     now = M.table(wh, M.DM_ORDERS).join(loaded_before, "order_key", "left_anti")

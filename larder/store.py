@@ -16,12 +16,14 @@ The log is tiny (one row per commit) and is the only thing read to the driver.
 Each entry is one small JSON file, written through the Hadoop FileSystem of
 the warehouse path under a temporary name and renamed into place, so a reader
 never sees half an entry; a commit costs a file write, not a Spark job.
-One writer per warehouse is assumed, as for the scheduled jobs it serves.
+One load per warehouse at a time is assumed, as for the scheduled jobs it
+serves; within a load, independent jobs may commit from several threads.
 """
 
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from dataclasses import dataclass
 
@@ -53,6 +55,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._log: list[_Entry] = self._load_log()
         self._seq = max((e.seq for e in self._log), default=0)
+        self._lock = threading.RLock()
         # Workflow keys whose next cursor save raises RunInterrupted instead.
         self.interrupt_before_cursor: set[str] = set()
 
@@ -86,13 +89,18 @@ class Warehouse:
             raise RuntimeError(f"could not commit state entry {entry.seq}: another writer?")
 
     def _commit(self, kind: str, name: str, field: str | None, value: str | None) -> None:
-        entry = _Entry(self._seq + 1, kind, name, field, value)
-        self._write_entry(entry)
-        self._seq = entry.seq
-        self._log.append(entry)
+        with self._lock:
+            entry = _Entry(self._seq + 1, kind, name, field, value)
+            self._write_entry(entry)
+            self._seq = entry.seq
+            self._log.append(entry)
+
+    def _entries(self) -> list[_Entry]:
+        with self._lock:
+            return list(self._log)
 
     def _latest(self, kind: str, name: str) -> _Entry | None:
-        for e in reversed(self._log):
+        for e in reversed(self._entries()):
             if e.kind == kind and e.name == name:
                 return e
         return None
@@ -100,7 +108,7 @@ class Warehouse:
     # ---- tables ----
     def _folders(self, name: str) -> list[str]:
         folders: list[str] = []
-        for e in self._log:
+        for e in self._entries():
             if e.name != name:
                 continue
             if e.kind == "replace":
@@ -120,7 +128,7 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _write(self, name: str, df: DataFrame) -> str:
-        path = f"{self.root}/tables/{name}/{self._seq + 1:08d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -153,7 +161,7 @@ class Warehouse:
     def cursors(self) -> list[tuple[str, str, str]]:
         """(workflow_key, cursor_name, cursor_value) of every saved cursor."""
         latest: dict[str, _Entry] = {}
-        for e in self._log:
+        for e in self._entries():
             if e.kind == "cursor":
                 latest[e.name] = e
         return [(k, e.field, e.value) for k, e in sorted(latest.items())]
@@ -168,4 +176,5 @@ class Warehouse:
 
     def state_version(self) -> int:
         """Sequence number of the last commit: unchanged means nothing was written."""
-        return self._seq
+        with self._lock:
+            return self._seq

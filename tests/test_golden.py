@@ -10,7 +10,7 @@ import pytest
 from larder import schemas as S
 from larder.plans import marts as MT
 from larder.plans import model as M
-from larder.plans.bookkeeping import PENDING
+from larder.plans.bookkeeping import all_pending
 from larder.plans.pipeline import fresh_warehouse, run_warehouse
 from larder.store import Warehouse
 
@@ -44,7 +44,7 @@ def test_first_run_loads_and_holds_back(runs):
     counts = {name: M.table(first, name).count() for name in M.TABLE_SCHEMAS}
     assert counts == {"dm_users": 2, "dm_restaurants": 2, "dm_products": 3, "dm_timestamps": 6, "dm_orders": 6,
                       "dm_couriers": 3, "fct_product_sales": 5, "dm_deliveries": 5}
-    pending = {(r["target"], r["record_id"], r["missing"]) for r in rows(first.table(PENDING, S.PENDING))}
+    pending = {(r["target"], r["record_id"], r["missing"]) for r in rows(all_pending(first))}
     assert pending == {("dm_orders", "o5", "user"), ("fct_product_sales", "6", "order"),
                        ("fct_product_sales", "7", "product"), ("dm_deliveries", "d4", "order")}
 
@@ -86,7 +86,7 @@ def test_second_run_changes_exactly_two_mart_rows(runs):
     c2 = l2[("c2", 2022, 6)]
     assert tuple(c2[m] for m in S.LEDGER_MEASURES) == (2, D("3500.00"), D("4.50"), D("875.00"), D("375.00"),
                                                         D("0.00"), D("375.00"))
-    pending = {(r["target"], r["record_id"], r["missing"]) for r in rows(second.table(PENDING, S.PENDING))}
+    pending = {(r["target"], r["record_id"], r["missing"]) for r in rows(all_pending(second))}
     assert pending == {("fct_product_sales", "7", "product")}
 
 

@@ -11,7 +11,7 @@ from larder.plans import marts as MT
 from larder.plans import model as M
 from larder.plans import reports as R
 from larder.plans import staging as stg
-from larder.plans.bookkeeping import PENDING, QUARANTINE
+from larder.plans.bookkeeping import QUARANTINE, all_pending
 from larder.plans.pipeline import fresh_warehouse, run_until_done, run_warehouse
 from larder.sources.tables import Sources, read_source
 from larder.store import Warehouse
@@ -53,8 +53,8 @@ def test_pending_orders_retry_and_keep_first_ids(spark, two_runs):
     ids1 = {r["order_key"]: r["id"] for r in rows(M.table(first, M.DM_ORDERS))}
     ids2 = {r["order_key"]: r["id"] for r in rows(M.table(wh, M.DM_ORDERS))}
     assert all(ids2[k] == v for k, v in ids1.items())
-    held = {r["record_id"] for r in rows(first.table(PENDING, S.PENDING)) if r["target"] == M.DM_ORDERS}
-    still = {r["record_id"] for r in rows(wh.table(PENDING, S.PENDING)) if r["target"] == M.DM_ORDERS}
+    held = {r["record_id"] for r in rows(all_pending(first)) if r["target"] == M.DM_ORDERS}
+    still = {r["record_id"] for r in rows(all_pending(wh)) if r["target"] == M.DM_ORDERS}
     assert held - still <= set(ids2)            # every order leaving pending was loaded
     assert not (still & set(ids2))
 
@@ -62,7 +62,7 @@ def test_pending_orders_retry_and_keep_first_ids(spark, two_runs):
 def test_every_record_is_loaded_pending_or_quarantined(spark, odd):
     wh = R.loaded_warehouse(spark, odd)
     quarantined = rows(wh.table(QUARANTINE, S.QUARANTINE))
-    pending = rows(wh.table(PENDING, S.PENDING))
+    pending = rows(all_pending(wh))
     cases = [
         (M.DM_ORDERS, wh.table(stg.STG_ORDERS, S.ENVELOPE).select(F.col("object_id").alias("k")),
          M.table(wh, M.DM_ORDERS).select(F.col("order_key").alias("k"))),

@@ -256,3 +256,185 @@ DDS_ORDERS_SQL = SNOWFLAKE_CTES + "SELECT * FROM dm_orders"
 DDS_PRODUCT_SALES_SQL = SNOWFLAKE_CTES + (
     "SELECT id, product_id, order_id, count, price, total_sum, bonus_payment, bonus_grant FROM fct_product_sales")
 DDS_DELIVERIES_SQL = SNOWFLAKE_CTES + "SELECT * FROM dm_deliveries"
+
+
+# ---------------------------------------------------------------- staging and source-level reports
+STAGED_OUTBOX_SQL = "SELECT id, event_ts, event_type, event_value FROM bonus_outbox"
+STAGED_BONUS_USERS_SQL = "SELECT id, order_user_id FROM bonus_users"
+STAGED_RANKS_SQL = "SELECT id, name, bonus_percent, min_payment_threshold FROM bonus_ranks WHERE bonus_percent >= 0"
+
+USER_VERSIONS_AFTER_MARCH_SQL = """
+SELECT object_id, update_ts, doc FROM user_docs WHERE update_ts > TIMESTAMP '2022-03-01 00:00:00'
+"""
+
+THIRD_OUTBOX_BATCH_SQL = """
+SELECT id, event_ts, event_type, event_value FROM bonus_outbox
+WHERE id IN (SELECT id FROM bonus_outbox ORDER BY id LIMIT 1000 OFFSET 2000)
+"""
+
+TYPED_EVENTS_PAST_CURSOR_SQL = """
+SELECT id, event_ts, event_type, event_value FROM bonus_outbox
+WHERE event_type = 'bonus_transaction' AND id > (SELECT min(id) + 100 FROM bonus_outbox)
+"""
+
+NEXT_ORDER_BATCH_SQL = """
+WITH past AS (SELECT * FROM order_docs WHERE update_ts > TIMESTAMP '2022-01-01 00:00:00'),
+edge AS (SELECT max(update_ts) AS b FROM (SELECT update_ts FROM past ORDER BY update_ts LIMIT 1000))
+SELECT object_id, update_ts, doc FROM past WHERE update_ts <= (SELECT b FROM edge)
+"""
+
+COLLECTION_HIGH_WATER_MARKS_SQL = """
+WITH docs AS (
+  SELECT 'restaurant_docs' AS collection, update_ts FROM restaurant_docs
+  UNION ALL SELECT 'user_docs', update_ts FROM user_docs
+  UNION ALL SELECT 'order_docs', update_ts FROM order_docs),
+names AS (SELECT * FROM (VALUES ('restaurant_docs'), ('user_docs'), ('order_docs')) AS v(collection))
+SELECT n.collection,
+       coalesce(max(d.update_ts), TIMESTAMP '2022-06-30 12:00:00') AS next_cursor,
+       CAST(count(d.update_ts) AS BIGINT) AS rows_read
+FROM names n LEFT JOIN docs d ON d.collection = n.collection AND d.update_ts > TIMESTAMP '2022-06-30 12:00:00'
+GROUP BY n.collection
+"""
+
+_SALES_LINES = """
+WITH ev AS (
+  SELECT id, json_extract(event_value, '$.product_payments') AS pp FROM bonus_outbox
+  WHERE event_type = 'bonus_transaction' AND json_valid(event_value)),
+lines AS (
+  SELECT ev.id AS event_id, CAST(t.i AS INTEGER) AS position, json_extract(ev.pp, '$[' || t.i || ']') AS x
+  FROM ev, range(CAST(CASE WHEN json_type(ev.pp) = 'ARRAY' THEN json_array_length(ev.pp) ELSE 0 END AS BIGINT)) AS t(i))
+"""
+
+SALES_LINES_SQL = _SALES_LINES + """
+SELECT event_id, position, json_extract_string(x, '$.product_id') AS product_id,
+       CAST(json_extract_string(x, '$.quantity') AS INTEGER) AS quantity,
+       CAST(CAST(json_extract_string(x, '$.product_cost') AS DECIMAL(38,10)) AS DECIMAL(14,2)) AS product_cost
+FROM lines
+"""
+
+_LINE_FIELDS = ("product_id", "product_name", "price", "quantity", "product_cost", "bonus_payment", "bonus_grant")
+_NON_NEGATIVE = ("price", "quantity", "product_cost", "bonus_payment", "bonus_grant")
+_RULES = ", ".join(
+    [f"CASE WHEN json_extract_string(x, '$.{f}') IS NULL THEN 'not_null:{f}' END" for f in _LINE_FIELDS]
+    + [f"CASE WHEN CAST(json_extract_string(x, '$.{f}') AS DECIMAL(38,10)) < 0 THEN 'check:{f} >= 0' END"
+       for f in _NON_NEGATIVE])
+
+SALES_LINE_VIOLATIONS_SQL = _SALES_LINES + f"""
+SELECT * FROM (
+  SELECT event_id, position, list_sort(list_filter([{_RULES}], lambda v: v IS NOT NULL)) AS violations FROM lines)
+WHERE len(violations) > 0
+"""
+
+DELIVERY_KEY_VIOLATIONS_SQL = """
+SELECT DISTINCT 'pk' AS "constraint", delivery_id FROM delivery_feed
+GROUP BY fetched_at, delivery_id HAVING count(*) > 1
+UNION
+SELECT 'fk_order', delivery_id FROM delivery_feed WHERE order_id NOT IN (SELECT object_id FROM order_docs)
+UNION
+SELECT 'fk_courier', delivery_id FROM delivery_feed WHERE courier_id NOT IN (SELECT _id FROM courier_feed)
+"""
+
+LATE_DELIVERIES_SQL = f"""
+WITH feed AS (
+  SELECT *, CASE WHEN regexp_matches(delivery_ts, {_ISO}) THEN try_cast(delivery_ts AS TIMESTAMP) END AS t
+  FROM delivery_feed),
+first AS (
+  SELECT delivery_id, fetched_at AS first_fetched_at, t AS delivery_ts FROM feed
+  QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY fetched_at) = 1)
+SELECT f.delivery_id, f.delivery_ts, f.first_fetched_at, c.cursor_then
+FROM first f
+JOIN (SELECT a.fetched_at, (SELECT max(t) FROM feed b WHERE b.fetched_at < a.fetched_at) AS cursor_then
+      FROM (SELECT DISTINCT fetched_at FROM feed) a) c ON c.fetched_at = f.first_fetched_at
+WHERE f.delivery_ts < c.cursor_then
+"""
+
+ORDER_DELIVERY_ISSUES_SQL = """
+WITH latest AS (
+  SELECT object_id, arg_max(doc, update_ts) AS doc FROM order_docs GROUP BY object_id),
+orders AS (
+  SELECT object_id AS order_id,
+         CASE WHEN json_valid(doc) THEN json_extract_string(doc, '$.final_status') END AS status FROM latest),
+feed AS (SELECT DISTINCT delivery_id, order_id FROM delivery_feed)
+SELECT 'closed_without_delivery' AS issue, order_id AS record_id FROM orders
+WHERE status = 'CLOSED' AND order_id NOT IN (SELECT order_id FROM feed)
+UNION
+SELECT 'delivery_of_unclosed', f.delivery_id FROM feed f JOIN orders o ON o.order_id = f.order_id
+WHERE o.status IS DISTINCT FROM 'CLOSED'
+UNION
+SELECT 'delivery_without_order', delivery_id FROM feed WHERE order_id NOT IN (SELECT order_id FROM orders)
+"""
+
+DELIVERY_UPSERT_SQL = """
+WITH target AS (
+  SELECT * FROM delivery_feed WHERE fetched_at < TIMESTAMP '2023-01-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY fetched_at DESC) = 1),
+batch AS (
+  SELECT * FROM delivery_feed WHERE fetched_at >= TIMESTAMP '2023-01-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY fetched_at DESC) = 1)
+SELECT * FROM batch
+UNION ALL
+SELECT * FROM target WHERE delivery_id NOT IN (SELECT delivery_id FROM batch)
+"""
+
+FIRST_USER_VERSIONS_SQL = """
+SELECT object_id, update_ts, doc FROM user_docs
+QUALIFY row_number() OVER (PARTITION BY object_id ORDER BY update_ts) = 1
+"""
+
+USER_IDS_IN_TWO_LOADS_SQL = """
+WITH firsts AS (SELECT object_id, min(update_ts) AS first_ts FROM user_docs GROUP BY object_id),
+load1 AS (
+  SELECT object_id, row_number() OVER (ORDER BY object_id) AS id FROM firsts
+  WHERE first_ts < TIMESTAMP '2022-07-01 00:00:00'),
+load2 AS (
+  SELECT object_id, (SELECT count(*) FROM load1) + row_number() OVER (ORDER BY object_id) AS id FROM firsts
+  WHERE first_ts >= TIMESTAMP '2022-07-01 00:00:00')
+SELECT object_id AS user_id, CAST(id AS BIGINT) AS id, 1 AS load FROM load1
+UNION ALL
+SELECT object_id, CAST(id AS BIGINT), 2 FROM load2
+"""
+
+OUTBOX_ABOVE_MEDIAN_SQL = """
+WITH ranked AS (SELECT id, row_number() OVER (ORDER BY id) AS rn, count(*) OVER () AS n FROM bonus_outbox)
+SELECT id, event_ts, event_type, event_value FROM bonus_outbox
+WHERE id > (SELECT id FROM ranked WHERE rn = (n + 1) // 2)
+"""
+
+STAGING_CURSORS_SQL = f"""
+SELECT 'bonus_system_ranks_origin_to_stg_workflow' AS workflow_key, 'last_loaded_id' AS cursor_name,
+       CAST(coalesce(max(id), -1) AS VARCHAR) AS cursor_value FROM bonus_ranks
+UNION ALL SELECT 'bonus_system_users_origin_to_stg_workflow', 'last_loaded_id', CAST(coalesce(max(id), -1) AS VARCHAR)
+FROM bonus_users
+UNION ALL SELECT 'bonus_system_outbox_origin_to_stg_workflow', 'last_loaded_id', CAST(coalesce(max(id), -1) AS VARCHAR)
+FROM bonus_outbox
+UNION ALL SELECT 'ordersystem_restaurants_origin_to_stg_workflow', 'last_loaded_ts',
+       strftime(greatest(coalesce(max(update_ts), TIMESTAMP '2022-01-01'), TIMESTAMP '2022-01-01'), '%Y-%m-%d %H:%M:%S.%f')
+FROM restaurant_docs
+UNION ALL SELECT 'ordersystem_users_origin_to_stg_workflow', 'last_loaded_ts',
+       strftime(greatest(coalesce(max(update_ts), TIMESTAMP '2022-01-01'), TIMESTAMP '2022-01-01'), '%Y-%m-%d %H:%M:%S.%f')
+FROM user_docs
+UNION ALL SELECT 'ordersystem_orders_origin_to_stg_workflow', 'last_loaded_ts',
+       strftime(greatest(coalesce(max(update_ts), TIMESTAMP '2022-01-01'), TIMESTAMP '2022-01-01'), '%Y-%m-%d %H:%M:%S.%f')
+FROM order_docs
+UNION ALL SELECT 'api_deliveries_origin_to_stg_workflow', 'last_loaded_ts',
+       strftime(greatest(coalesce(max(CASE WHEN regexp_matches(delivery_ts, {_ISO})
+                THEN try_cast(delivery_ts AS TIMESTAMP) END), TIMESTAMP '2022-01-01'), TIMESTAMP '2022-01-01'),
+                '%Y-%m-%d %H:%M:%S.%f')
+FROM delivery_feed
+"""
+
+LATEST_COURIER_SNAPSHOT_SQL = """
+SELECT _id, name FROM courier_feed WHERE fetched_at = (SELECT max(fetched_at) FROM courier_feed)
+"""
+
+DELIVERIES_SINCE_JUNE_SQL = """
+SELECT order_id, order_ts, delivery_id, courier_id, address, delivery_ts, rate, sum, tip_sum FROM delivery_feed
+WHERE try_cast(delivery_ts AS TIMESTAMP) >= TIMESTAMP '2023-06-01 00:00:00'
+QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY fetched_at DESC) = 1
+"""
+
+STREAMED_FACTS_SQL = SNOWFLAKE_CTES + """
+SELECT f.event_id, CAST(f.position AS INTEGER) AS position, p.product_id AS product_key, o.order_key, f.count,
+       f.price, f.total_sum, f.bonus_payment, f.bonus_grant
+FROM fct_product_sales f JOIN dm_products p ON p.id = f.product_id JOIN dm_orders o ON o.id = f.order_id
+"""

@@ -78,6 +78,16 @@ def courier_ledger_gross_commission(spark: SparkSession, source_dir: str) -> Dat
     return MT.ledger_from_model(loaded_warehouse(spark, source_dir), commission_on="total")
 
 
+def mart_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mart groups held out because a measure came out negative (the marts' check), with why.
+
+    A settlement day whose bonuses exceed 75% of its sales would pay the
+    restaurant a negative reward; it is kept out of the mart and listed here
+    for finance to review instead of failing the whole refresh.
+    """
+    return loaded_warehouse(spark, source_dir).table(MT.MART_REJECTS, S.MART_REJECTS)
+
+
 def _deliveries_by_month(wh: Warehouse) -> DataFrame:
     return MT.deliveries_by_month(M.table(wh, M.DM_DELIVERIES), M.table(wh, M.DM_ORDERS),
                                   M.table(wh, M.DM_TIMESTAMPS))

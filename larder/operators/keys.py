@@ -8,6 +8,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Most distinct keys broadcast to prune a large table down to a batch's keys before a
+# join (a few tens of MB of key text). Beyond it, or when the batch size is unknown, the
+# join shuffles both sides instead.
+BROADCAST_KEY_LIMIT = 2_000_000
+
+
+def restrict_to_keys(big: DataFrame, probe: DataFrame, keys: Sequence[str], probe_rows: int | None) -> DataFrame:
+    """Rows of `big` whose `keys` occur in `probe`, when `probe` is known to be small.
+
+    `probe_rows` bounds the number of distinct probe keys (a batch's row count).
+    Within `BROADCAST_KEY_LIMIT` the probe keys are broadcast and `big` is
+    filtered map-side, so a later join with the batch never shuffles the whole
+    of `big`; otherwise `big` is returned unchanged.
+    """
+    if probe_rows is None or probe_rows > BROADCAST_KEY_LIMIT:
+        return big
+    present = F.col(keys[0]).isNotNull()
+    for k in keys[1:]:
+        present = present & F.col(k).isNotNull()
+    wanted = probe.select(*keys).where(present).distinct()
+    return big.join(F.broadcast(wanted), list(keys), "left_semi")
+
+
 def max_id(df: DataFrame, id_col: str = "id") -> int:
     """Largest assigned id, 0 for an empty table (one value to the driver)."""
     value = df.agg(F.max(id_col)).first()[0]
@@ -40,17 +63,20 @@ def append_surrogate_keys(
 
 def lookup_surrogate(
     df: DataFrame, dim: DataFrame, on: str | Column, natural_key: str, alias: str, pick: str = "min",
-    id_col: str = "id",
+    id_col: str = "id", probe_rows: int | None = None,
 ) -> DataFrame:
     """Left-join one surrogate id per natural key onto `df`; never fans out.
 
     `pick="min"` takes the first id assigned to the key, `"max"` the last one
     (a product listed by two restaurants resolves to the later row). Unmatched
     rows keep a NULL id, for the caller to load, hold as pending or reject.
+    With `probe_rows` (a bound on `df`'s rows) the dimension is first pruned to
+    the keys `df` asks for, so a large dimension is scanned but not shuffled.
     """
     agg = F.min(id_col) if pick == "min" else F.max(id_col)
-    ids = dim.groupBy(natural_key).agg(agg.alias(alias)).withColumnRenamed(natural_key, "_lookup_key")
     left_key = F.col(on) if isinstance(on, str) else on
+    dim = restrict_to_keys(dim, df.select(left_key.alias(natural_key)), [natural_key], probe_rows)
+    ids = dim.groupBy(natural_key).agg(agg.alias(alias)).withColumnRenamed(natural_key, "_lookup_key")
     return df.join(ids, left_key == ids["_lookup_key"], "left").drop("_lookup_key")
 
 

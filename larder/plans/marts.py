@@ -15,12 +15,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder import config as C
 from larder import schemas as S
 from larder.functions.money import dec, money, payout, round_ratio, tier_index, tier_value, trunc2
+from larder.operators.keys import restrict_to_keys
 from larder.operators.merge import merge_update_measures
 from larder.operators.watermark import batch_extent, next_cursor
 from larder.plans import model as M
@@ -182,6 +184,10 @@ def refresh_settlement(wh: Warehouse, count: str = "units", key: str = "surrogat
     Only the (restaurant, day) groups that new facts touch are recomputed, each
     in full from all facts, then merged on the key: measures update, the name
     and mart row id stay, untouched rows are kept. Equal to a full recompute.
+
+    Each step is pruned to what it needs, with the sizes it knows as broadcast
+    bounds: the new facts' orders and times, the touched days' times, the
+    touched restaurants' closed orders, and only then those orders' facts.
     """
     facts = M.table(wh, M.FCT_PRODUCT_SALES)
     saved = wh.cursor(workflow_key)
@@ -190,13 +196,29 @@ def refresh_settlement(wh: Warehouse, count: str = "units", key: str = "surrogat
     hi, n = batch_extent(new, "id")
     if n:
         orders, times = M.table(wh, M.DM_ORDERS), M.table(wh, M.DM_TIMESTAMPS)
-        touched = sales_by_day(new, orders, times).select("rid", "settlement_date").distinct()
-        lines = sales_by_day(facts, orders, times).join(touched, ["rid", "settlement_date"], "left_semi")
+        new_orders = restrict_to_keys(orders, new.select(F.col("order_id").alias("id")), ["id"], n)
+        new_times = restrict_to_keys(times, new_orders.select(F.col("timestamp_id").alias("id")), ["id"], n)
+        touched = sales_by_day(new, new_orders, new_times).select("rid", "settlement_date").distinct()
+        touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
+        groups = touched.count()
+        day_times = restrict_to_keys(times, touched.select(F.col("settlement_date").alias("date")), ["date"], groups)
+        group_orders = restrict_to_keys(orders, touched.select(F.col("rid").alias("restaurant_id")),
+                                        ["restaurant_id"], groups)
+        group_orders = group_orders.join(day_times.select(F.col("id").alias("timestamp_id")), "timestamp_id",
+                                         "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+        group_facts = restrict_to_keys(facts, group_orders.select(F.col("id").alias("order_id")), ["order_id"],
+                                       group_orders.count())
+        lines = sales_by_day(group_facts, group_orders, day_times).join(touched, ["rid", "settlement_date"],
+                                                                         "left_semi")
         rows = settlement_rows(lines, M.table(wh, M.DM_RESTAURANTS), count, key)
         good, rejects = split_checked(rows, S.SETTLEMENT_MEASURES, S.SETTLEMENT_KEY, table)
         _reject_rows(wh, rejects)
         target = wh.table(table, S.SETTLEMENT)
-        wh.replace(table, merge_update_measures(target, good, S.SETTLEMENT_KEY, S.SETTLEMENT_MEASURES))
+        merged = merge_update_measures(target, good, S.SETTLEMENT_KEY, S.SETTLEMENT_MEASURES,
+                                       start=wh.high_id(table))
+        wh.replace(table, merged, id_col="id")
+        group_orders.unpersist()
+        touched.unpersist()
     if n or saved is None:
         wh.save_cursor(workflow_key, "last_loaded_fact_id", str(next_cursor(cursor, hi)))
 
@@ -206,7 +228,9 @@ def refresh_ledger(wh: Warehouse, commission_on: str = "tips", table: str = LEDG
     """Bring the courier ledger up to date with the deliveries added since its cursor.
 
     A new or late delivery can move its courier-month across a tier edge, which
-    reprices every delivery of that month, so touched months are recomputed whole.
+    reprices every delivery of that month, so touched months are recomputed
+    whole: from the touched couriers' deliveries, their orders and those
+    orders' times, each pruned with a known size as its broadcast bound.
     """
     deliveries = M.table(wh, M.DM_DELIVERIES)
     saved = wh.cursor(workflow_key)
@@ -216,13 +240,25 @@ def refresh_ledger(wh: Warehouse, commission_on: str = "tips", table: str = LEDG
     if n:
         orders, times = M.table(wh, M.DM_ORDERS), M.table(wh, M.DM_TIMESTAMPS)
         keys = ["cid", "settlement_year", "settlement_month"]
-        touched = deliveries_by_month(new, orders, times).select(*keys).distinct()
-        month = deliveries_by_month(deliveries, orders, times).join(touched, keys, "left_semi")
+        new_orders = restrict_to_keys(orders, new.select(F.col("order_id").alias("id")), ["id"], n)
+        new_times = restrict_to_keys(times, new_orders.select(F.col("timestamp_id").alias("id")), ["id"], n)
+        touched = deliveries_by_month(new, new_orders, new_times).select(*keys).distinct()
+        touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
+        groups = touched.count()
+        courier_rows = restrict_to_keys(deliveries, touched.select(F.col("cid").alias("courier_id")),
+                                        ["courier_id"], groups).persist(StorageLevel.MEMORY_AND_DISK)
+        rows_n = courier_rows.count()
+        their_orders = restrict_to_keys(orders, courier_rows.select(F.col("order_id").alias("id")), ["id"], rows_n)
+        their_times = restrict_to_keys(times, their_orders.select(F.col("timestamp_id").alias("id")), ["id"], rows_n)
+        month = deliveries_by_month(courier_rows, their_orders, their_times).join(touched, keys, "left_semi")
         rows = ledger_rows(month, M.table(wh, M.DM_COURIERS), commission_on)
         good, rejects = split_checked(rows, S.LEDGER_MEASURES, S.LEDGER_KEY, table)
         _reject_rows(wh, rejects)
         target = wh.table(table, S.LEDGER)
-        wh.replace(table, merge_update_measures(target, good, S.LEDGER_KEY, S.LEDGER_MEASURES))
+        merged = merge_update_measures(target, good, S.LEDGER_KEY, S.LEDGER_MEASURES, start=wh.high_id(table))
+        wh.replace(table, merged, id_col="id")
+        courier_rows.unpersist()
+        touched.unpersist()
     if n or saved is None:
         wh.save_cursor(workflow_key, "last_loaded_delivery_id", str(next_cursor(cursor, hi)))
 

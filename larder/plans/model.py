@@ -62,6 +62,17 @@ class _Delta:
         self.staged = staged
         self.rows = scan_staged_delta(staged, self.cursor) if rows is None else rows
         self.hi, self.n = batch_extent(self.rows, "id")
+        self.waiting = 0
+
+    def count_pending(self, target: str) -> int:
+        """Count the records pending for `target`; they join this run's candidates."""
+        self.waiting = pending_of(self.wh, target).count()
+        return self.waiting
+
+    @property
+    def bound(self) -> int:
+        """Upper bound on the records this run looks at: the delta plus the pending ones."""
+        return self.n + self.waiting
 
     def with_pending(self, target: str, key: str) -> DataFrame:
         """The delta plus the staged rows of records pending for `target` (re-read as staged now)."""
@@ -70,9 +81,6 @@ class _Delta:
         retry = self.staged.join(waiting, key, "left_semi")
         return self.rows.unionByName(retry).dropDuplicates([key])
 
-    def pending_count(self, target: str) -> int:
-        return pending_of(self.wh, target).count()
-
     def done(self) -> None:
         if self.n or not self.known:
             self.wh.save_cursor(self.key, C.CURSOR_ID, str(next_cursor(self.cursor, self.hi)))
@@ -90,9 +98,16 @@ def _reject(marked: DataFrame, target: str, record_id) -> DataFrame:
         F.lit(target).alias("target"), record_id.cast("string").alias("record_id"), "reason")
 
 
-def _append_new(wh: Warehouse, name: str, rows: DataFrame, key, order=None) -> None:
-    fresh = merge_insert_if_absent(table(wh, name), rows, key, id_col="id", id_order=order)
-    wh.append(name, fresh, skip_empty=True)
+def _append_new(wh: Warehouse, name: str, rows: DataFrame, key, bound: int | None, order=None,
+                restrict_on=None) -> None:
+    """Append the rows whose identity is new, numbered after the table's recorded high id.
+
+    `bound` limits the distinct `restrict_on` values (default: the identity) in
+    `rows`, so the table's keys are pruned to the batch before the anti-join.
+    """
+    fresh = merge_insert_if_absent(table(wh, name), rows, key, id_col="id", id_order=order, batch_rows=bound,
+                                   restrict_on=restrict_on, start=wh.high_id(name))
+    wh.append(name, fresh, skip_empty=True, id_col="id")
 
 
 def build_users(wh: Warehouse) -> None:
@@ -106,7 +121,7 @@ def build_users(wh: Warehouse) -> None:
         rows = marked.where(F.col("reason").isNull()).select(
             F.col("p._id").alias("user_id"), F.col("p.name").alias("user_name"),
             F.col("p.login").alias("user_login"), F.col("id").alias("_sid"))
-        _append_new(wh, DM_USERS, reduce_earliest(rows, "user_id", "_sid").drop("_sid"), "user_id")
+        _append_new(wh, DM_USERS, reduce_earliest(rows, "user_id", "_sid").drop("_sid"), "user_id", d.bound)
         marked.unpersist()
     d.done()
 
@@ -125,7 +140,8 @@ def build_restaurants(wh: Warehouse) -> None:
         rows = marked.where(F.col("reason").isNull()).select(
             F.col("p._id").alias("restaurant_id"), F.col("p.name").alias("restaurant_name"),
             "active_from", ntz(C.ACTIVE_TO).alias("active_to"), F.col("id").alias("_sid"))
-        _append_new(wh, DM_RESTAURANTS, reduce_earliest(rows, "restaurant_id", "_sid").drop("_sid"), "restaurant_id")
+        _append_new(wh, DM_RESTAURANTS, reduce_earliest(rows, "restaurant_id", "_sid").drop("_sid"), "restaurant_id",
+                    d.bound)
         marked.unpersist()
     d.done()
 
@@ -139,7 +155,7 @@ def build_products(wh: Warehouse) -> None:
     d = _Delta(wh, wh.table(stg.STG_RESTAURANTS, S.ENVELOPE), C.WF_DM_PRODUCTS)
     if d.n:
         p = parse_payload(d.rows, "object_value", S.RESTAURANT_PAYLOAD).where(~F.col("p_malformed"))
-        loaded = lookup_surrogate(p, table(wh, DM_RESTAURANTS), "p._id", "restaurant_id", "rid")
+        loaded = lookup_surrogate(p, table(wh, DM_RESTAURANTS), "p._id", "restaurant_id", "rid", probe_rows=d.bound)
         lines = explode_lines(loaded.where(F.col("rid").isNotNull()), "p.menu")
         checks = [
             (F.col("item._id").isNotNull(), "missing or null field: menu._id"),
@@ -156,7 +172,7 @@ def build_products(wh: Warehouse) -> None:
             parse_ts_strict("p.update_ts").alias("active_from"), ntz(C.ACTIVE_TO).alias("active_to"),
             "position")
         first = reduce_earliest(rows, ["restaurant_id", "product_id"], "position").drop("position")
-        _append_new(wh, DM_PRODUCTS, first, ["restaurant_id", "product_id"])
+        _append_new(wh, DM_PRODUCTS, first, ["restaurant_id", "product_id"], d.bound, restrict_on=["restaurant_id"])
         marked.unpersist()
     d.done()
 
@@ -176,7 +192,7 @@ def build_timestamps(wh: Warehouse) -> None:
         quarantine(wh, _reject(marked, DM_TIMESTAMPS, F.col("object_id")), known_empty=not bad)
         times = marked.where(F.col("reason").isNull()).select("ts").distinct()
         rows = times.select("ts", *[c.alias(n) for n, c in calendar_parts("ts").items()])
-        _append_new(wh, DM_TIMESTAMPS, rows, "ts")
+        _append_new(wh, DM_TIMESTAMPS, rows, "ts", d.bound)
         marked.unpersist()
     d.done()
 
@@ -189,17 +205,17 @@ def build_orders(wh: Warehouse) -> None:
     """
     target = DM_ORDERS
     d = _Delta(wh, wh.table(stg.STG_ORDERS, S.ENVELOPE), C.WF_DM_ORDERS)
-    if d.n or d.pending_count(target):
+    if d.count_pending(target) or d.n:
         cand = d.with_pending(target, "object_id")
         p = parse_payload(cand, "object_value", S.ORDER_PAYLOAD)
         checks = payload_checks("p", ["_id", "final_status", "date", "restaurant.id", "user.id"])
         marked, bad, good = _persist_counted(p.withColumn("reason", first_reason(checks)))
         quarantine(wh, _reject(marked, target, F.col("object_id")), known_empty=not bad)
         ok = marked.where(F.col("reason").isNull())
-        ok = lookup_surrogate(ok, table(wh, DM_RESTAURANTS), "p.restaurant.id", "restaurant_id", "rid")
-        times = table(wh, DM_TIMESTAMPS).select(F.col("ts").alias("_ts"), F.col("id").alias("tid"))
-        ok = ok.join(times, parse_ts_strict("p.date") == F.col("_ts"), "left").drop("_ts")
-        ok = lookup_surrogate(ok, table(wh, DM_USERS), "p.user.id", "user_id", "uid")
+        ok = lookup_surrogate(ok, table(wh, DM_RESTAURANTS), "p.restaurant.id", "restaurant_id", "rid",
+                              probe_rows=d.bound)
+        ok = lookup_surrogate(ok, table(wh, DM_TIMESTAMPS), parse_ts_strict("p.date"), "ts", "tid", probe_rows=d.bound)
+        ok = lookup_surrogate(ok, table(wh, DM_USERS), "p.user.id", "user_id", "uid", probe_rows=d.bound)
         missing = F.array_compact(F.array(
             F.when(F.col("rid").isNull(), F.lit("restaurant")),
             F.when(F.col("tid").isNull(), F.lit("timestamp")),
@@ -208,7 +224,7 @@ def build_orders(wh: Warehouse) -> None:
         rows = ok.where(F.size("missing") == 0).select(
             F.col("uid").alias("user_id"), F.col("rid").alias("restaurant_id"), F.col("tid").alias("timestamp_id"),
             F.col("p._id").alias("order_key"), F.col("p.final_status").alias("order_status"))
-        _append_new(wh, target, rows, "order_key")
+        _append_new(wh, target, rows, "order_key", d.bound)
         held = ok.where(F.size("missing") > 0).select(F.col("object_id").alias("record_id"),
                                                       F.explode("missing").alias("missing"))
         replace_pending(wh, target, held)
@@ -229,7 +245,7 @@ def build_couriers(wh: Warehouse) -> None:
             F.col("p._id").alias("courier_id"), F.col("p.name").alias("courier_name"),
             cut_to_seconds("update_ts").alias("active_from"), ntz(C.ACTIVE_TO).alias("active_to"),
             F.col("id").alias("_sid"))
-        _append_new(wh, DM_COURIERS, reduce_earliest(rows, "courier_id", "_sid").drop("_sid"), "courier_id")
+        _append_new(wh, DM_COURIERS, reduce_earliest(rows, "courier_id", "_sid").drop("_sid"), "courier_id", d.bound)
         marked.unpersist()
     d.done()
 
@@ -258,14 +274,14 @@ def sales_event_checks(alias: str = "p") -> list:
     return checks
 
 
-def resolve_sales(events: DataFrame, orders: DataFrame, products: DataFrame):
+def resolve_sales(events: DataFrame, orders: DataFrame, products: DataFrame, bound: int | None = None):
     """(lines ready to load, held (record_id, missing)) of well-formed sales events.
 
     An event loads only if its order and every one of its products resolve; a
     product id resolves across restaurants to its highest product id. An event
     with no lines is loaded with no rows once its order resolves.
     """
-    ev = lookup_surrogate(events, orders, "p.order_id", "order_key", "oid")
+    ev = lookup_surrogate(events, orders, "p.order_id", "order_key", "oid", probe_rows=bound)
     lines = explode_lines(ev, "p.product_payments")
     lines = lookup_surrogate(lines, products, "item.product_id", "product_id", "pid", pick="max")
     lines = lines.withColumn("_all", all_resolved_per_group(F.col("pid").isNotNull(), ["id"]))
@@ -302,13 +318,14 @@ def build_product_sales(wh: Warehouse, also: DataFrame | None = None) -> None:
         extra = also.select(*S.OUTBOX.names).where(F.col("event_type") == F.lit(C.SALES_EVENT_TYPE))
         rows = rows.unionByName(extra).dropDuplicates(["id"])
     d = _Delta(wh, staged, C.WF_FCT_SALES, rows=rows)
-    if d.n or d.pending_count(target):
+    if d.count_pending(target) or d.n:
         cand = d.with_pending(target, "id")
         p = parse_payload(cand, "event_value", S.SALES_EVENT)
         marked, bad, good = _persist_counted(p.withColumn("reason", first_reason(sales_event_checks())))
         quarantine(wh, _reject(marked, target, F.col("id")), known_empty=not bad)
-        ready, held = resolve_sales(marked.where(F.col("reason").isNull()), table(wh, DM_ORDERS), table(wh, DM_PRODUCTS))
-        _append_new(wh, target, sales_fact_rows(ready), ["event_id", "position"])
+        ready, held = resolve_sales(marked.where(F.col("reason").isNull()), table(wh, DM_ORDERS),
+                                    table(wh, DM_PRODUCTS), d.bound)
+        _append_new(wh, target, sales_fact_rows(ready), ["event_id", "position"], d.bound, restrict_on=["event_id"])
         replace_pending(wh, target, held)
         marked.unpersist()
     d.done()
@@ -318,7 +335,7 @@ def build_deliveries(wh: Warehouse) -> None:
     """Delivery fact: resolve courier and order; two deliveries of one order give two rows."""
     target = DM_DELIVERIES
     d = _Delta(wh, wh.table(stg.STG_DELIVERIES, S.ENVELOPE), C.WF_DM_DELIVERIES)
-    if d.n or d.pending_count(target):
+    if d.count_pending(target) or d.n:
         cand = d.with_pending(target, "object_id")
         p = parse_payload(cand, "object_value", S.DELIVERY_PAYLOAD)
         ts = parse_ts_iso("p.delivery_ts")
@@ -328,8 +345,8 @@ def build_deliveries(wh: Warehouse) -> None:
         marked, bad, good = _persist_counted(marked)
         quarantine(wh, _reject(marked, target, F.col("object_id")), known_empty=not bad)
         ok = marked.where(F.col("reason").isNull())
-        ok = lookup_surrogate(ok, table(wh, DM_COURIERS), "p.courier_id", "courier_id", "cid")
-        ok = lookup_surrogate(ok, table(wh, DM_ORDERS), "p.order_id", "order_key", "oid")
+        ok = lookup_surrogate(ok, table(wh, DM_COURIERS), "p.courier_id", "courier_id", "cid", probe_rows=d.bound)
+        ok = lookup_surrogate(ok, table(wh, DM_ORDERS), "p.order_id", "order_key", "oid", probe_rows=d.bound)
         missing = F.array_compact(F.array(
             F.when(F.col("cid").isNull(), F.lit("courier")), F.when(F.col("oid").isNull(), F.lit("order"))))
         ok = ok.withColumn("missing", missing).persist(StorageLevel.MEMORY_AND_DISK)
@@ -338,7 +355,7 @@ def build_deliveries(wh: Warehouse) -> None:
             F.col("ts").alias("delivery_ts"), F.col("oid").alias("order_id"), F.col("p.address").alias("address"),
             money(F.col("p.rate")).alias("rate"), money(F.col("p.sum")).alias("sum"),
             money(F.col("p.tip_sum")).alias("tip_sum"))
-        _append_new(wh, target, rows, "delivery_key")
+        _append_new(wh, target, rows, "delivery_key", d.bound)
         held = ok.where(F.size("missing") > 0).select(F.col("object_id").alias("record_id"),
                                                       F.explode("missing").alias("missing"))
         replace_pending(wh, target, held)

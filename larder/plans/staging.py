@@ -68,7 +68,9 @@ def stage_documents(
     if n:
         latest = reduce_latest(batch.select("object_id", "update_ts", "doc"), "object_id", "update_ts")
         envelopes = stage_envelope(latest, "object_id", "doc", "update_ts")
-        wh.replace(table, merge_upsert(wh.table(table, S.ENVELOPE), envelopes, "object_id", id_col="id"))
+        merged = merge_upsert(wh.table(table, S.ENVELOPE), envelopes, "object_id", id_col="id", batch_rows=n,
+                              start=wh.high_id(table))
+        wh.replace(table, merged, id_col="id")
     if n or not known:
         wh.save_cursor(workflow_key, C.CURSOR_TS, format_cursor_ts(next_cursor(cursor, hi)))
     return n
@@ -85,7 +87,7 @@ def stage_ranks(wh: Warehouse, ranks: DataFrame, limit: int | None = None) -> in
             F.lit("bonussystem_ranks").alias("target"), F.col("id").alias("record_id"),
             F.lit("check failed: bonus_percent >= 0").alias("reason")))
         good = batch.where(~negative).select(*S.RANKS.names)
-        wh.replace(STG_RANKS, merge_upsert(wh.table(STG_RANKS, S.RANKS), good, "id"))
+        wh.replace(STG_RANKS, merge_upsert(wh.table(STG_RANKS, S.RANKS), good, "id", batch_rows=n))
     if n or not known:
         wh.save_cursor(C.WF_RANKS, C.CURSOR_ID, str(next_cursor(cursor, hi)))
     return n
@@ -109,7 +111,7 @@ def stage_insert_only(
         recent = wh.table(table, schema)
         if cursor_filter:
             recent = recent.where(F.col("id") > F.lit(cursor))
-        wh.append(table, merge_insert_if_absent(recent, batch.select(*schema.names), "id"))
+        wh.append(table, merge_insert_if_absent(recent, batch.select(*schema.names), "id", batch_rows=n))
     if n or not known:
         wh.save_cursor(workflow_key, C.CURSOR_ID, str(next_cursor(cursor, hi)))
     return n
@@ -137,8 +139,9 @@ def feed_snapshot_envelopes(feed: DataFrame) -> DataFrame:
 def stage_feed_snapshots(wh: Warehouse, feed: DataFrame, table: str) -> None:
     """Stage whole-feed snapshots insert-if-absent: later renames are ignored. No cursor."""
     envelopes = feed_snapshot_envelopes(feed)
-    fresh = merge_insert_if_absent(wh.table(table, S.ENVELOPE), envelopes, "object_id", id_col="id")
-    wh.append(table, fresh, skip_empty=True)
+    fresh = merge_insert_if_absent(wh.table(table, S.ENVELOPE), envelopes, "object_id", id_col="id",
+                                   start=wh.high_id(table))
+    wh.append(table, fresh, skip_empty=True, id_col="id")
 
 
 def delivery_envelopes(rows: DataFrame) -> DataFrame:
@@ -169,7 +172,9 @@ def stage_deliveries(wh: Warehouse, feed: DataFrame, track_landing: bool = True)
     if n:
         latest = reduce_latest(batch, "delivery_id", "fetched_at")
         target = wh.table(STG_DELIVERIES, S.ENVELOPE)
-        wh.replace(STG_DELIVERIES, merge_upsert(target, delivery_envelopes(latest), "object_id", id_col="id"))
+        merged = merge_upsert(target, delivery_envelopes(latest), "object_id", id_col="id", batch_rows=n,
+                              start=wh.high_id(STG_DELIVERIES))
+        wh.replace(STG_DELIVERIES, merged, id_col="id")
     if n or not known:
         wh.save_cursor(C.WF_DELIVERIES, C.CURSOR_TS, format_cursor_ts(next_cursor(cursor, row["hi"])))
     if n and track_landing:

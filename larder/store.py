@@ -28,7 +28,8 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.schemas import STATE_LOG
@@ -127,26 +128,54 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _write(self, name: str, df: DataFrame) -> str:
+    def _write(self, name: str, df: DataFrame, id_col: str | None = None) -> tuple[str, str | None]:
+        """Write a new folder; with `id_col`, its largest id is observed during the same write."""
         path = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
+        observation = None
+        if id_col is not None:
+            observation = Observation(f"largest-{uuid.uuid4().hex[:8]}")
+            df = df.observe(observation, F.max(id_col).alias("largest"))
         df.write.mode("errorifexists").parquet(path)
-        return path
+        if observation is None:
+            return path, None
+        value = observation.get.get("largest")
+        return path, (str(int(value)) if value is not None else None)
 
-    def replace(self, name: str, df: DataFrame) -> None:
-        """Commit `df` as the whole new content of table `name`."""
-        self._commit("replace", name, None, self._write(name, df))
+    def replace(self, name: str, df: DataFrame, id_col: str | None = None) -> None:
+        """Commit `df` as the whole new content of table `name`.
 
-    def append(self, name: str, df: DataFrame, skip_empty: bool = False) -> bool:
+        With `id_col`, the table's largest id is recorded with the commit, so
+        the next id assignment need not scan the table.
+        """
+        path, largest = self._write(name, df, id_col)
+        self._commit("replace", name, largest if largest is not None or id_col is None else "0", path)
+
+    def append(self, name: str, df: DataFrame, skip_empty: bool = False, id_col: str | None = None) -> bool:
         """Commit `df` as one more batch of the insert-only table `name`.
 
         With `skip_empty`, a batch without rows commits nothing (a replay stays a
-        strict no-op); returns whether a batch was committed.
+        strict no-op); returns whether a batch was committed. With `id_col`, the
+        largest id so far is recorded with the commit.
         """
         if skip_empty and df.isEmpty():
             return False
-        self._commit("append", name, None, self._write(name, df))
+        previous = self.high_id(name) if id_col else None
+        path, largest = self._write(name, df, id_col)
+        if id_col is not None:
+            known = [int(v) for v in (largest, previous) if v is not None]
+            largest = str(max(known)) if known else None
+        self._commit("append", name, largest, path)
         return True
 
+    def high_id(self, name: str) -> int | None:
+        """Largest id recorded for a table's current content: 0 before its first
+        write, None when its commits carry no record (then scan the table)."""
+        entries = [e for e in self._entries() if e.name == name and e.kind in ("replace", "append")]
+        if not entries:
+            return 0
+        last = entries[-1]
+        return int(last.field) if last.field is not None else None
+
     # ---- cursors and offsets ----
     def cursor(self, key: str) -> str | None:
         e = self._latest("cursor", key)

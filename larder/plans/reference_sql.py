@@ -438,3 +438,42 @@ SELECT f.event_id, CAST(f.position AS INTEGER) AS position, p.product_id AS prod
        f.price, f.total_sum, f.bonus_payment, f.bonus_grant
 FROM fct_product_sales f JOIN dm_products p ON p.id = f.product_id JOIN dm_orders o ON o.id = f.order_id
 """
+
+
+# ---- analyst views
+JOIN_SALES_SNOWFLAKE_SQL = SNOWFLAKE_CTES + """
+SELECT f.id, o.order_key, o.order_status, r.restaurant_id, r.restaurant_name, t.date, p.product_id,
+       p.product_name, f.count, f.price, f.total_sum, f.bonus_payment, f.bonus_grant
+FROM fct_product_sales f JOIN dm_orders o ON o.id = f.order_id JOIN dm_timestamps t ON t.id = o.timestamp_id
+JOIN dm_restaurants r ON r.id = o.restaurant_id JOIN dm_products p ON p.id = f.product_id
+"""
+
+JOIN_DELIVERIES_SNOWFLAKE_SQL = SNOWFLAKE_CTES + """
+SELECT d.id, d.delivery_key, c.courier_id, c.courier_name, o.order_key, o.order_status,
+       CAST(t.year AS INTEGER) AS settlement_year, CAST(t.month AS INTEGER) AS settlement_month,
+       d.delivery_ts, d.rate, d.sum, d.tip_sum
+FROM dm_deliveries d JOIN dm_orders o ON o.id = d.order_id JOIN dm_timestamps t ON t.id = o.timestamp_id
+JOIN dm_couriers c ON c.id = d.courier_id
+"""
+
+AGG_DAILY_SALES_SQL = SNOWFLAKE_CTES + """
+SELECT r.restaurant_id, r.restaurant_name, s.settlement_date AS date, CAST(count(DISTINCT s.order_id) AS BIGINT) AS orders,
+       CAST(sum(s.count) AS BIGINT) AS units, sum(s.total_sum) AS total_sum, sum(s.bonus_payment) AS bonus_payment,
+       sum(s.bonus_grant) AS bonus_grant
+FROM sales_lines s JOIN dm_restaurants r ON r.id = s.rid
+GROUP BY r.id, r.restaurant_id, r.restaurant_name, s.settlement_date
+"""
+
+LOOKUP_LAST_WINS_SQL = SNOWFLAKE_CTES + """
+SELECT p.product_id, CAST(g.listings AS BIGINT) AS listings, p.id AS resolved_id, r.restaurant_id,
+       p.product_name, p.product_price
+FROM (SELECT product_id, count(*) AS listings, max(id) AS top FROM dm_products GROUP BY product_id) g
+JOIN dm_products p ON p.id = g.top JOIN dm_restaurants r ON r.id = p.restaurant_id
+"""
+
+FILTER_CLOSED_ORDERS_SQL = SNOWFLAKE_CTES + """
+SELECT o.order_key, r.restaurant_id, u.user_id, t.ts AS order_ts
+FROM dm_orders o JOIN dm_timestamps t ON t.id = o.timestamp_id JOIN dm_restaurants r ON r.id = o.restaurant_id
+JOIN dm_users u ON u.id = o.user_id
+WHERE o.order_status = 'CLOSED'
+"""

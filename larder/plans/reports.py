@@ -22,6 +22,7 @@ from larder.operators.merge import merge_insert_if_absent, merge_upsert, reduce_
 from larder.operators.payloads import explode_lines, parse_payload
 from larder.operators.quality import check_rule, duplicate_keys, not_null_rule, orphans, violations
 from larder.operators.watermark import high_water_marks
+from larder.plans import analysis as AN
 from larder.plans import marts as MT
 from larder.plans import model as M
 from larder.plans import staging as stg
@@ -105,6 +106,41 @@ def courier_month_tier(spark: SparkSession, source_dir: str) -> DataFrame:
     return MT.month_tiers(_deliveries_by_month(wh), M.table(wh, M.DM_COURIERS))
 
 
+# ---------------------------------------------------------------- analyst views
+def join_sales_snowflake(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sales fact with its order, order date, the order's restaurant and the product."""
+    wh = loaded_warehouse(spark, source_dir)
+    return AN.sales_lines(M.table(wh, M.FCT_PRODUCT_SALES), M.table(wh, M.DM_ORDERS), M.table(wh, M.DM_TIMESTAMPS),
+                          M.table(wh, M.DM_RESTAURANTS), M.table(wh, M.DM_PRODUCTS))
+
+
+def join_deliveries_snowflake(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every delivery with its courier, its order and the order's year and month."""
+    wh = loaded_warehouse(spark, source_dir)
+    return AN.delivery_lines(M.table(wh, M.DM_DELIVERIES), M.table(wh, M.DM_ORDERS), M.table(wh, M.DM_TIMESTAMPS),
+                             M.table(wh, M.DM_COURIERS))
+
+
+def agg_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Closed orders' sales per restaurant and day: orders, units and unrounded money sums."""
+    wh = loaded_warehouse(spark, source_dir)
+    return AN.daily_sales(M.table(wh, M.FCT_PRODUCT_SALES), M.table(wh, M.DM_ORDERS), M.table(wh, M.DM_TIMESTAMPS),
+                          M.table(wh, M.DM_RESTAURANTS))
+
+
+def lookup_last_wins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product id: its number of listings and the listing its sales resolve to."""
+    wh = loaded_warehouse(spark, source_dir)
+    return AN.product_resolution(M.table(wh, M.DM_PRODUCTS), M.table(wh, M.DM_RESTAURANTS))
+
+
+def filter_closed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose status is exactly CLOSED, with natural restaurant and user ids and order time."""
+    wh = loaded_warehouse(spark, source_dir)
+    return AN.closed_orders(M.table(wh, M.DM_ORDERS), M.table(wh, M.DM_TIMESTAMPS), M.table(wh, M.DM_RESTAURANTS),
+                            M.table(wh, M.DM_USERS))
+
+
 # ---------------------------------------------------------------- model tables
 def _model_table(name: str, drop: tuple[str, ...] = ()):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -256,9 +292,14 @@ def refresh_ledger_incremental(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def warehouse_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All sources from empty state through staging and model into both marts; returns the ledger."""
+    """All sources from empty state through staging and model into both marts; returns the ledger.
+
+    The completed load is exactly the one the reports read, so it becomes the
+    application's shared load of `source_dir` when there is none yet.
+    """
     wh = fresh_warehouse(spark, "e2e")
     run_warehouse(wh, Sources.from_folder(spark, source_dir))
+    _loaded.setdefault((spark.sparkContext.applicationId, source_dir), wh.root)
     return wh.table(MT.LEDGER, S.LEDGER).drop("id")
 
 

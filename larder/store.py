@@ -65,7 +65,15 @@ class Warehouse:
     def _state_path(self) -> str:
         return f"{self.root}/_state"
 
+    def _fs_path(self, path: str):
+        sc = self.spark.sparkContext
+        hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()), hadoop_path
+
     def _load_log(self) -> list[_Entry]:
+        fs, state = self._fs_path(self._state_path)
+        if not fs.exists(state):
+            return []
         try:
             rows = self.spark.read.schema(STATE_LOG).json(self._state_path).collect()
         except AnalysisException:
@@ -73,12 +81,8 @@ class Warehouse:
         return sorted((_Entry(r.seq, r.kind, r.name, r.field, r.value) for r in rows), key=lambda e: e.seq)
 
     def _write_entry(self, entry: _Entry) -> None:
-        sc = self.spark.sparkContext
-        jvm = sc._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path
-        final = hadoop_path(f"{self._state_path}/{entry.seq:012d}.json")
-        temp = hadoop_path(f"{self._state_path}/_tmp-{entry.seq:012d}-{uuid.uuid4().hex[:8]}.json")
-        fs = final.getFileSystem(sc._jsc.hadoopConfiguration())
+        fs, final = self._fs_path(f"{self._state_path}/{entry.seq:012d}.json")
+        _, temp = self._fs_path(f"{self._state_path}/_tmp-{entry.seq:012d}-{uuid.uuid4().hex[:8]}.json")
         line = json.dumps({"seq": entry.seq, "kind": entry.kind, "name": entry.name,
                            "field": entry.field, "value": entry.value}) + "\n"
         out = fs.create(temp, False)

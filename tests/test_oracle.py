@@ -12,7 +12,8 @@ from oracle import assert_same_rows, duckdb_over
 ALL = ["dds_users", "dds_restaurants", "dds_products", "dds_timestamps", "dds_couriers", "dds_orders",
        "dds_product_sales", "dds_deliveries", "restaurant_settlement", "settlement_order_count",
        "settlement_natural_key", "courier_ledger", "courier_ledger_gross_commission", "courier_month_tier",
-       "delivery_payouts"]
+       "delivery_payouts", "join_sales_snowflake", "join_deliveries_snowflake", "agg_daily_sales",
+       "lookup_last_wins", "filter_closed_orders"]
 # In the odd tables one fetch can return a delivery twice with different values, and either may win,
 # so results built on deliveries are checked by their properties instead (test_incremental).
 DETERMINISTIC_ON_ODD = [n for n in ALL if "deliver" not in n and "courier" not in n]

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 # Most distinct keys broadcast to prune a large table down to a batch's keys before a
@@ -37,28 +38,72 @@ def max_id(df: DataFrame, id_col: str = "id") -> int:
     return int(value) if value is not None else 0
 
 
+# Rows numbered by one sort task at most; larger inputs are split into range buckets of
+# about this many rows, numbered bucket by bucket.
+ROWS_PER_BUCKET = 1_000_000
+# Most range buckets (the bucket expression is a balanced comparison tree over them).
+MAX_BUCKETS = 4096
+# Sampled keys per bucket when choosing bucket boundaries.
+SAMPLE_PER_BUCKET = 20
+
+
+def _bucket_of(key: Column, bounds: list, key_type: T.StructType) -> Column:
+    """Index of the range bucket holding `key`: bucket j holds bounds[j-1] <= key < bounds[j]."""
+    literals = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, key_type.fields)])
+                for b in bounds]
+
+    def tree(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(key < literals[mid - 1], tree(lo, mid - 1)).otherwise(tree(mid, hi))
+
+    return tree(0, len(literals))
+
+
 def append_surrogate_keys(
-    df: DataFrame, order_by: Sequence[str | Column], start: int = 0, id_col: str = "id"
+    df: DataFrame, order_by: Sequence[str | Column], start: int = 0, id_col: str = "id",
+    rows_bound: int | None = None,
 ) -> DataFrame:
-    """Number rows start+1, start+2, ... in `order_by` order, without a single-task sort.
-
-    The rows are range-partitioned and sorted by the ordering (a distributed
-    sort), tagged with `monotonically_increasing_id` (partition index in the high
-    bits, row index in the low bits) and checkpointed so the tags are fixed.
-    Then the per-partition row counts - one row per partition, a size bound set
-    by the partitioning rather than the data - become running offsets that are
-    broadcast back. On a first load this equals
-    `row_number() OVER (ORDER BY order_by)`. The ordering must be unique.
+    """Number rows start+1, start+2, ... in `order_by` order; equals `row_number()` over that order.
+
+    Every id is a pure function of the input rows, so a task recomputed after
+    an executor loss gives the same ids (no checkpoint is needed):
+
+    * up to `ROWS_PER_BUCKET` rows (`rows_bound`, when the caller knows a
+      bound, else a count) are numbered by one window over a bounded input;
+    * more rows are split into range buckets whose boundaries come from a
+      sample collected once and fixed as literals in the plan. Each row's bucket
+      is a balanced comparison tree over the boundaries; rows are numbered
+      within their bucket (one task per bucket, about `ROWS_PER_BUCKET` rows)
+      and shifted by the sizes of the buckets before it, a table of one row per
+      bucket that is broadcast.
+
+    The ordering must be unique.
     """
-    tagged = df.orderBy(*order_by).withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_part", F.shiftrightunsigned("_mid", 33)).checkpoint(eager=True)
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(
-        id_col, F.lit(start) + F.col("_before") + (F.col("_mid") - F.col("_first")) + F.lit(1)
-    )
-    return numbered.drop("_mid", "_part", "_n", "_first", "_before")
+    cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    keyed = df.withColumn("_key", F.struct(*[c.alias(f"_k{i}") for i, c in enumerate(cols)]))
+    n = rows_bound if rows_bound is not None and rows_bound <= ROWS_PER_BUCKET else keyed.count()
+    if n <= ROWS_PER_BUCKET:
+        ranked = keyed.withColumn(id_col, F.lit(start) + F.row_number().over(Window.orderBy("_key")))
+        return ranked.drop("_key")
+    buckets = min(MAX_BUCKETS, -(-n // ROWS_PER_BUCKET))
+    fraction = min(1.0, buckets * SAMPLE_PER_BUCKET / n)
+    sample = [r[0] for r in keyed.select("_key").sample(fraction=fraction, seed=17).orderBy("_key").collect()]
+    picks = sorted({len(sample) * i // buckets for i in range(1, buckets)} - {0, len(sample)})
+    bounds = []
+    for i in picks:
+        if not bounds or sample[i] != bounds[-1]:
+            bounds.append(sample[i])
+    key_type = keyed.schema["_key"].dataType
+    bucketed = keyed.withColumn("_b", _bucket_of(F.col("_key"), bounds, key_type))
+    counts = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    ranked = bucketed.withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy("_key")))
+    numbered = ranked.join(F.broadcast(offsets), "_b").withColumn(
+        id_col, F.lit(start) + F.col("_before") + F.col("_rn"))
+    return numbered.drop("_key", "_b", "_rn", "_before")
 
 
 def lookup_surrogate(

@@ -65,7 +65,7 @@ def merge_upsert(
     matched = (batch.drop(id_col) if id_col in batch.columns else batch).join(known, keys, "left")
     old = matched.where(F.col(id_col).isNotNull())
     fresh = matched.where(F.col(id_col).isNull()).drop(id_col)
-    new = append_surrogate_keys(fresh, keys, _start(target, id_col, start), id_col)
+    new = append_surrogate_keys(fresh, keys, _start(target, id_col, start), id_col, rows_bound=batch_rows)
     return kept.unionByName(old.select(*cols)).unionByName(new.select(*cols))
 
 
@@ -87,7 +87,8 @@ def merge_insert_if_absent(
     fresh = batch.join(known, keys, "left_anti").select(*batch.columns)
     if id_col is None:
         return fresh
-    return append_surrogate_keys(fresh, list(id_order or keys), _start(target, id_col, start), id_col)
+    rows_bound = batch_rows if restrict_on is None else None
+    return append_surrogate_keys(fresh, list(id_order or keys), _start(target, id_col, start), id_col, rows_bound)
 
 
 def merge_update_measures(

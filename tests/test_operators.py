@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from larder.operators import keys as keys_module
 from larder.operators.keys import all_resolved_per_group, append_surrogate_keys, lookup_surrogate
 from larder.operators.merge import merge_insert_if_absent, merge_update_measures, merge_upsert, reduce_latest
 from larder.operators.quality import check_rule, duplicate_keys, not_null_rule, orphans, violations
@@ -28,6 +29,16 @@ def test_surrogate_keys_equal_row_number(spark, keys, start):
     assert got == want
 
 
+def test_surrogate_keys_in_range_buckets_equal_row_number(spark, monkeypatch):
+    monkeypatch.setattr(keys_module, "ROWS_PER_BUCKET", 7)
+    data = [(g, k) for g in (None, 1, 2, 3) for k in (None, "a", "b", "c", "d", "e", "f", "g", "h", "i", "j")]
+    df = spark.createDataFrame(data, "g int, k string").repartition(6)
+    got = {(r.g, r.k): r.id for r in append_surrogate_keys(df, ["g", "k"], 100).collect()}
+    order = Window.orderBy(F.col("g").asc_nulls_first(), F.col("k").asc_nulls_first())
+    want = {(r.g, r.k): r.rn + 100 for r in df.select("g", "k", F.row_number().over(order).alias("rn")).collect()}
+    assert got == want and len(got) == len(data)
+
+
 def test_upsert_last_wins_nulls_overwrite_ids_kept(spark):
     target = spark.createDataFrame([(1, "a", 5), (2, "b", 4)], "id long, k string, rate int")
     batch = spark.createDataFrame([("b", None), ("c", 3)], "k string, rate int")

@@ -69,3 +69,23 @@ def parse_cursor_ts(text: str) -> dt.datetime:
 
 def format_cursor_ts(value: dt.datetime) -> str:
     return value.strftime("%Y-%m-%d %H:%M:%S.%f")
+
+
+# Hash buckets for document ids that do not carry a creation time.
+OTHER_ID_BUCKETS = 64
+
+
+def object_id_period(key: str | Column, days: int) -> Column:
+    """Creation period (`days` wide) of a document id, for laying a document table out by age.
+
+    A 24-hex ObjectId starts with its creation time in seconds, so the period
+    counts `days`-wide UTC periods since 1970 (independent of the session time
+    zone). Updates follow creation closely, so a batch of recent changes touches
+    few periods. Any other id goes to one of `OTHER_ID_BUCKETS` negative hash
+    buckets. A pure function of the id: one id always lands in the same bucket.
+    """
+    k = F.col(key) if isinstance(key, str) else key
+    seconds = F.conv(F.substring(k, 1, 8), 16, 10).cast("long")
+    period = F.floor(seconds / F.lit(86400 * days)).cast("int")
+    other = (F.lit(-1) - F.pmod(F.xxhash64(k), F.lit(OTHER_ID_BUCKETS))).cast("int")
+    return F.when(k.rlike("^[0-9a-fA-F]{24}$"), period).otherwise(other)

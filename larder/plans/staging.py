@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder import config as C
 from larder import schemas as S
 from larder.functions.json_text import json_object
-from larder.functions.times import format_cursor_ts, ntz, parse_cursor_ts, parse_ts_iso
+from larder.functions.times import format_cursor_ts, ntz, object_id_period, parse_cursor_ts, parse_ts_iso
 from larder.operators.envelope import stage_envelope
 from larder.operators.merge import merge_insert_if_absent, merge_upsert, reduce_earliest, reduce_latest
 from larder.operators.watermark import batch_extent, next_cursor
@@ -34,6 +35,11 @@ STG_COURIERS = "stg_api_couriers"
 STG_FEED_RESTAURANTS = "stg_api_restaurants"
 STG_DELIVERIES = "stg_api_deliveries"
 
+# Layout of the document tables: folders by the creation period of the document id (not stored
+# in the files). A run rewrites only the periods its batch touches.
+PERIOD_BUCKET = "created_period"
+PERIOD_DAYS = 30
+
 # Fields of a delivery envelope, as fetched.
 DELIVERY_ENVELOPE_FIELDS = tuple(f.name for f in S.DELIVERY_ITEMS.fields)
 
@@ -67,10 +73,14 @@ def stage_documents(
     hi, n = batch_extent(batch, "update_ts")
     if n:
         latest = reduce_latest(batch.select("object_id", "update_ts", "doc"), "object_id", "update_ts")
-        envelopes = stage_envelope(latest, "object_id", "doc", "update_ts")
-        merged = merge_upsert(wh.table(table, S.ENVELOPE), envelopes, "object_id", id_col="id", batch_rows=n,
-                              start=wh.high_id(table))
-        wh.replace(table, merged, id_col="id")
+        envelopes = stage_envelope(latest, "object_id", "doc", "update_ts").withColumn(
+            PERIOD_BUCKET, object_id_period("object_id", PERIOD_DAYS)).persist(StorageLevel.MEMORY_AND_DISK)
+        touched = [r[0] for r in envelopes.select(PERIOD_BUCKET).distinct().collect()]
+        target = wh.table(table, S.ENVELOPE, buckets=touched).withColumn(
+            PERIOD_BUCKET, object_id_period("object_id", PERIOD_DAYS))
+        merged = merge_upsert(target, envelopes, "object_id", id_col="id", batch_rows=n, start=wh.high_id(table))
+        wh.replace_buckets(table, merged, PERIOD_BUCKET, touched, id_col="id")
+        envelopes.unpersist()
     if n or not known:
         wh.save_cursor(workflow_key, C.CURSOR_TS, format_cursor_ts(next_cursor(cursor, hi)))
     return n

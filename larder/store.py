@@ -7,6 +7,8 @@ stands:
 
 * `replace(name, df)` writes a whole new version of a table;
 * `append(name, df)` adds a batch folder to an insert-only table;
+* `replace_buckets(name, df, ...)` rewrites only some hash buckets of an
+  upserted table, so a run costs the buckets its batch touches, not the table;
 * `save_cursor(key, ...)` records a workflow's high-water mark.
 
 A job writes its data first and its cursor last. If it stops in between, the
@@ -25,6 +27,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -111,8 +114,10 @@ class Warehouse:
         return None
 
     # ---- tables ----
-    def _folders(self, name: str) -> list[str]:
+    def _folders(self, name: str, buckets: Sequence[int] | None = None) -> list[str]:
+        """Folders holding a table's current rows (only the listed buckets', if given)."""
         folders: list[str] = []
+        parts: dict[int, str] = {}
         for e in self._entries():
             if e.name != name:
                 continue
@@ -120,14 +125,23 @@ class Warehouse:
                 folders = [e.value]
             elif e.kind == "append":
                 folders.append(e.value)
-        return folders
+            elif e.kind == "buckets":
+                written = json.loads(e.value)
+                for b in written["buckets"]:
+                    parts[b] = f"{written['path']}/{written['column']}={b}"
+        if buckets is not None:
+            return [parts[b] for b in sorted(set(buckets)) if b in parts]
+        return folders + [parts[b] for b in sorted(parts)]
 
     def has(self, name: str) -> bool:
         return bool(self._folders(name))
 
-    def table(self, name: str, schema: T.StructType) -> DataFrame:
-        """The committed rows of a table; empty (with its schema) before the first write."""
-        folders = self._folders(name)
+    def table(self, name: str, schema: T.StructType, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The committed rows of a table; empty (with its schema) before the first write.
+
+        With `buckets`, only those buckets of a table written by `replace_buckets`.
+        """
+        folders = self._folders(name, buckets)
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
@@ -171,10 +185,37 @@ class Warehouse:
         self._commit("append", name, largest, path)
         return True
 
+    def replace_buckets(self, name: str, df: DataFrame, column: str, buckets: Sequence[int],
+                        id_col: str | None = None) -> None:
+        """Commit `df` as the whole new content of the listed hash buckets of table `name`.
+
+        `df` holds rows of those buckets only, with their bucket in `column`
+        (not stored in the files). Other buckets keep their folders. Each bucket
+        is written by one task, so it is one file. A table written this way is
+        only ever written this way.
+        """
+        if any(e.name == name and e.kind in ("replace", "append") for e in self._entries()):
+            raise ValueError(f"{name} is not a bucketed table")
+        previous = self.high_id(name) if id_col else None
+        path = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
+        out = df.repartition(column)
+        observation = None
+        if id_col is not None:
+            observation = Observation(f"largest-{uuid.uuid4().hex[:8]}")
+            out = out.observe(observation, F.max(id_col).alias("largest"))
+        out.write.partitionBy(column).mode("errorifexists").parquet(path)
+        largest = None
+        if observation is not None:
+            value = observation.get.get("largest")
+            known = [int(v) for v in (value, previous) if v is not None]
+            largest = str(max(known)) if known else "0"
+        entry = {"path": path, "column": column, "buckets": sorted(int(b) for b in buckets)}
+        self._commit("buckets", name, largest, json.dumps(entry))
+
     def high_id(self, name: str) -> int | None:
         """Largest id recorded for a table's current content: 0 before its first
         write, None when its commits carry no record (then scan the table)."""
-        entries = [e for e in self._entries() if e.name == name and e.kind in ("replace", "append")]
+        entries = [e for e in self._entries() if e.name == name and e.kind in ("replace", "append", "buckets")]
         if not entries:
             return 0
         last = entries[-1]

@@ -90,3 +90,34 @@ def test_delivery_envelopes_latest_fetch_wins(spark, small):
         if row["sum"] is not None:
             assert abs(value["sum"] - float(row["sum"])) < 1e-9
         assert got[key]["update_ts"] == dt.datetime.fromisoformat(row["delivery_ts"])
+
+
+def test_bucketed_table_rewrites_only_touched_buckets(spark):
+    from pyspark.sql import functions as F
+
+    from larder.functions.times import object_id_period
+    from larder.plans.pipeline import fresh_warehouse
+    from larder.store import Warehouse
+
+    wh = fresh_warehouse(spark, "buckets")
+    first = spark.createDataFrame([(1, "a", 0), (2, "b", 1), (3, "c", 2)], "id long, k string, b int")
+    wh.replace_buckets("t", first, "b", [0, 1, 2], id_col="id")
+    untouched = wh._folders("t", [0, 2])
+    second = spark.createDataFrame([(2, "b2", 1), (4, "d", 3)], "id long, k string, b int")
+    wh.replace_buckets("t", second, "b", [1, 3], id_col="id")
+    reopened = Warehouse(spark, wh.root)
+    got = sorted(tuple(r) for r in reopened.table("t", "id long, k string").collect())
+    assert got == [(1, "a"), (2, "b2"), (3, "c"), (4, "d")]
+    assert reopened._folders("t", [0, 2]) == untouched
+    assert sorted(r.k for r in reopened.table("t", "id long, k string", buckets=[1, 3]).collect()) == ["b2", "d"]
+    assert reopened.high_id("t") == 4
+    reopened.replace("plain", first.drop("b"))
+    with pytest.raises(ValueError):
+        reopened.replace_buckets("plain", first, "b", [0], id_col="id")
+
+    ids = spark.createDataFrame([("61d0aa8c0000210000000001",), ("61d0aa8c0000210000000002",), ("not-an-object-id",)],
+                                "k string")
+    periods = [r.p for r in ids.select(object_id_period("k", 30).alias("p")).collect()]
+    # 0x61d0aa8c seconds is 2022-01-01 19:25 UTC, day 18993 since 1970.
+    assert periods[0] == periods[1] == 18993 // 30 and -64 <= periods[2] <= -1
+    assert ids.select(object_id_period(F.col("k"), 1).alias("p")).first().p == 18993

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,13 +12,16 @@ from pyspark.sql import SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder the cluster names for checkpoints and work tables.
 
-    Reads `spark.checkpoint.dir` (or the context's checkpoint dir). The library
-    never invents a machine-local folder: on a cluster that would not survive the
-    loss of an executor. Callers that run locally set the setting first.
+    Reads `spark.checkpoint.dir` (or the context's checkpoint dir). On a cluster
+    a machine-local folder would not survive the loss of an executor, so a
+    missing setting is an error there. A session on one machine gets a fresh
+    temporary folder.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path and re.match(r"local($|\[)", spark.sparkContext.master):
+            path = tempfile.mkdtemp(prefix="run-")
         if path:
             spark.sparkContext.setCheckpointDir(path)
     if not path:

@@ -25,7 +25,7 @@ STEM_BYTES = 4
 # Words and stems share this many weights by hash.
 WEIGHTS = 1 << 18
 # Labelled documents used for fitting, chosen by hash of their id.
-TRAINING_ROWS = 8_000
+TRAINING_ROWS = 6_000
 
 
 @dataclass(frozen=True)

@@ -35,7 +35,7 @@ from larder.llm.work import read_table, saved, with_arrow_columns
 COORDINATES = 32
 MATCHES = 14
 SIMILAR_PERCENT = 80
-LEADER_ROUNDS = 3
+LEADER_ROUNDS = 2
 
 
 def _shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -87,7 +87,11 @@ def _postings(classes: DataFrame, matches: int) -> DataFrame:
         .where(F.size("pairs") >= matches)
         .select("node", F.explode(F.expr(f"slice(pairs, 1, size(pairs) - {matches - 1})")).alias("p"))
     )
-    return prefix.select("node", "p.pair").join(classes, "node").select("pair", "node", "n_shingles", "signature")
+    # Seven bits of each coordinate are enough to compare signatures here: they can hide no collision.
+    bytes_only = F.transform("signature", lambda v: v.bitwiseAND(F.lit(127).cast("long")).cast("tinyint"))
+    return prefix.select("node", "p.pair").join(classes.withColumn("signature", bytes_only), "node").select(
+        "pair", "node", "n_shingles", "signature"
+    )
 
 
 def _may_match(a: str, b: str, matches: int, percent: int) -> str:
@@ -149,6 +153,24 @@ def _remaining_pairs(postings: DataFrame, groups: DataFrame, matches: int, perce
     )
 
 
+def _no_rows(like: DataFrame, schema: str) -> DataFrame:
+    return like.sparkSession.createDataFrame([], schema)
+
+
+def _sets_of(pairs: DataFrame, known: DataFrame, documents: DataFrame, words: int) -> DataFrame:
+    """node and shingles of the classes in pairs that are not known yet."""
+
+    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+        return [pa.array([s.view(np.int64) for s in _shingle_sets(batch.column(0), words)], pa.list_(pa.int64()))]
+
+    nodes = saved(
+        pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(known, F.col("doc_id") == F.col("node"), "left_anti"),
+        "nodes",
+    )
+    texts = documents.select("doc_id", "text").join(nodes, "doc_id", "left_semi")
+    return saved(with_arrow_columns(texts, "shingles array<long>", compute, ["text"]).select(F.col("doc_id").alias("node"), "shingles"), "shingles")
+
+
 def near_duplicates(
     documents: DataFrame,
     shingle_words: int = 5,
@@ -172,21 +194,18 @@ def near_duplicates(
     )
     postings = saved(_postings(classes.select("node", "n_shingles", "signature"), matches), "postings")
 
-    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        return [pa.array([s.view(np.int64) for s in _shingle_sets(batch.column(0), shingle_words)], pa.list_(pa.int64()))]
-
-    posted = postings.select(F.col("node").alias("doc_id")).distinct()
-    texts = documents.select("doc_id", "text").join(posted, "doc_id", "left_semi")
-    sets = saved(with_arrow_columns(texts, "shingles array<long>", compute, ["text"]).select(F.col("doc_id").alias("node"), "shingles"), "shingles")
-
-    links = rows.sparkSession.createDataFrame([], "a long, b long")
-    groups = rows.sparkSession.createDataFrame([], "node long, component long")
+    links, groups, sets = None, _no_rows(rows, "node long, component long"), _no_rows(rows, "node long, shingles array<long>")
     for turn in range(LEADER_ROUNDS + 1):
-        pairs = (
+        pairs = saved(
             _leader_pairs(postings, groups, turn, matches, percent) if turn < LEADER_ROUNDS
-            else _remaining_pairs(postings, groups, matches, percent)
+            else _remaining_pairs(postings, groups, matches, percent),
+            "pairs",
         )
-        links = links.union(saved(_confirmed(pairs, sets, percent), "links"))
+        if pairs.isEmpty():
+            continue
+        sets = sets.union(_sets_of(pairs, sets, documents, shingle_words))
+        found = saved(_confirmed(pairs, sets, percent), "links")
+        links = found if links is None else links.union(found)
         groups = connected_components(links)
 
     by_class = saved(

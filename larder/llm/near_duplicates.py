@@ -36,6 +36,7 @@ COORDINATES = 32
 MATCHES = 14
 SIMILAR_PERCENT = 80
 LEADER_ROUNDS = 2
+LEADERS_DRAWN = 4
 
 
 def _shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -78,19 +79,23 @@ def sketch(documents: DataFrame, shingle_words: int = 5, coordinates: int = COOR
 
 
 def _postings(classes: DataFrame, matches: int) -> DataFrame:
-    """pair, node, n_shingles, signature: the coordinate values under which a class has to be looked up."""
+    """pair, node, spread, n_shingles, signature: the coordinate values under which a class has to be looked up.
+
+    spread tells how widely the class's values are shared.
+    """
     pairs = classes.select("node", F.explode("signature").alias("pair"))
     shared = pairs.groupBy("pair").agg(F.count("*").alias("posted")).where("posted > 1")
     rarest_first = F.sort_array(F.collect_list(F.struct("posted", "pair")))
     prefix = (
         pairs.join(shared, "pair").groupBy("node").agg(rarest_first.alias("pairs"))
         .where(F.size("pairs") >= matches)
-        .select("node", F.explode(F.expr(f"slice(pairs, 1, size(pairs) - {matches - 1})")).alias("p"))
+        .withColumn("spread", F.aggregate("pairs", F.lit(0).cast("long"), lambda n, p: n + p["posted"]))
+        .select("node", "spread", F.explode(F.expr(f"slice(pairs, 1, size(pairs) - {matches - 1})")).alias("p"))
     )
     # Seven bits of each coordinate are enough to compare signatures here: they can hide no collision.
     bytes_only = F.transform("signature", lambda v: v.bitwiseAND(F.lit(127).cast("long")).cast("tinyint"))
-    return prefix.select("node", "p.pair").join(classes.withColumn("signature", bytes_only), "node").select(
-        "pair", "node", "n_shingles", "signature"
+    return prefix.select("node", "spread", "p.pair").join(classes.withColumn("signature", bytes_only), "node").select(
+        "pair", "node", "spread", "n_shingles", "signature"
     )
 
 
@@ -115,9 +120,15 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _leader_pairs(postings: DataFrame, groups: DataFrame, turn: int, matches: int, percent: int) -> DataFrame:
-    """Each class with the leader of its posting list, where the two are in different groups."""
+    """Each class with the leader of its posting list, where the two are in different groups.
+
+    The first leaders are the classes whose values are shared most widely: in a
+    group of edited copies that is the original, which is closest to all others.
+    Later leaders are drawn by hash, a few different ones for each group.
+    """
     posted = postings.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
-    order = F.struct(F.xxhash64("node", F.lit(turn)), F.col("node"))
+    drawn = F.xxhash64("node", F.pmod("pair", F.lit(LEADERS_DRAWN)), F.lit(turn))
+    order = F.struct(drawn if turn else -F.col("spread"), F.col("node"))
     leaders = saved(
         posted.groupBy("pair").agg(
             F.min_by(F.struct("node", "group", "n_shingles", "signature"), order).alias("leader"), F.min("group").alias("low"), F.max("group").alias("high")

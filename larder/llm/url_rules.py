@@ -27,7 +27,7 @@ PAGE_RULES = [
 
 
 def lower_ascii(text: Column) -> Column:
-    return F.translate(text, F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), F.lit("abcdefghijklmnopqrstuvwxyz"))
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
 def url_parts(url: Column | str) -> tuple[Column, Column]:

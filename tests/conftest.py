@@ -52,10 +52,3 @@ def small(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
     return os.path.join(data_root, "odd")
-
-
-def rows(df, *order):
-    """Collected rows as dicts, sorted for comparison."""
-    out = [r.asDict(recursive=True) for r in df.collect()]
-    keys = order or tuple(df.columns)
-    return sorted(out, key=lambda r: tuple("" if r[k] is None else str(r[k]) for k in keys))

@@ -14,7 +14,7 @@ from larder.plans.bookkeeping import all_pending
 from larder.plans.pipeline import fresh_warehouse, run_warehouse
 from larder.store import Warehouse
 
-from conftest import rows
+from frames import rows
 from golden import golden_sources
 
 

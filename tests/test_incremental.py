@@ -16,7 +16,7 @@ from larder.plans.pipeline import fresh_warehouse, run_until_done, run_warehouse
 from larder.sources.tables import Sources, read_source
 from larder.store import Warehouse
 
-from conftest import rows
+from frames import rows
 
 
 def test_replay_writes_nothing(spark, small):

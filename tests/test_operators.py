@@ -16,7 +16,7 @@ from larder.operators.quality import check_rule, duplicate_keys, not_null_rule,
 from larder.operators.watermark import high_water_marks, next_cursor
 from larder.sources.cursors import bounded_batch, read_in_batches, scan_typed_events
 
-from conftest import rows
+from frames import rows
 
 
 @settings(max_examples=8, deadline=None)

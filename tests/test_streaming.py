@@ -17,7 +17,7 @@ from larder.plans.pipeline import fresh_warehouse
 from larder.streaming import jobs as ST
 from larder.store import Warehouse
 
-from conftest import rows
+from frames import rows
 
 
 def land(folder: str, source: str, table: str, part: int, mask) -> None:

@@ -19,6 +19,17 @@ def unwrap_extended_json(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, _OID, '"$1"'), _DATE, '"$1 $2"')
 
 
+def whole_json(text: Column) -> Column:
+    """The text as a variant if all of it is one JSON value, else NULL.
+
+    The parser stops after the first value. Inside brackets, whatever follows it
+    would have to be a further element or is an error.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def canonical_json(text: Column | str) -> Column:
     """Document text with keys sorted at every depth and non-ASCII kept.
 
@@ -29,7 +40,7 @@ def canonical_json(text: Column | str) -> Column:
     """
     col = F.col(text) if isinstance(text, str) else text
     unwrapped = unwrap_extended_json(col)
-    return F.coalesce(F.to_json(F.try_parse_json(unwrapped)), unwrapped)
+    return F.coalesce(F.to_json(whole_json(unwrapped)), unwrapped)
 
 
 def json_object(*cols: str) -> Column:

@@ -8,21 +8,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.schemas import CORRUPT
+from larder.functions.json_text import whole_json
+
+
+def _as_found(kind: T.DataType) -> T.DataType:
+    """The type with every scalar left as the JSON value that it is."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _as_found(f.dataType), True) for f in kind])
+    return T.ArrayType(_as_found(kind.elementType)) if isinstance(kind, T.ArrayType) else T.VariantType()
+
+
+def _of_type(value: Column, kind: T.DataType) -> Column:
+    """value with each scalar in its wanted type; one of another JSON type becomes NULL.
+
+    Text is never taken for a number nor a number for text, and a whole-number
+    field takes no fraction.
+    """
+    if isinstance(kind, T.StructType):
+        fields = F.struct(*(_of_type(value[f.name], f.dataType).alias(f.name) for f in kind))
+        return F.when(value.isNotNull(), fields)
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda x: _of_type(x, kind.elementType))
+    found = F.schema_of_variant(value)
+    if isinstance(kind, T.StringType):
+        fits = found == "STRING"
+    elif isinstance(kind, T.LongType):
+        fits = found == "BIGINT"
+    else:
+        fits = found.rlike("^(BIGINT|DOUBLE|DECIMAL)")
+    return F.when(fits, F.try_variant_get(value, "$", kind.simpleString()))
 
 
 def parse_payload(df: DataFrame, text_col: str, schema: T.StructType, alias: str = "p") -> DataFrame:
     """Add struct column `alias` parsed from JSON text, plus `<alias>_malformed`.
 
-    Only the schema's fields are materialised. Text that is not JSON, or a field
-    of the wrong type, is caught through the corrupt-record column rather than
-    failing the job.
+    Only the schema's fields are materialised. Malformed means that the text as a
+    whole is not one JSON value. A field of the wrong type is NULL and leaves the
+    other fields, and the other elements of its array, as they are.
     """
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
-    parsed = F.from_json(F.col(text_col), with_corrupt, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    out = df.withColumn(alias, parsed)
-    malformed = F.col(f"{alias}.{CORRUPT}").isNotNull() | F.col(alias).isNull() | F.col(text_col).isNull()
-    return out.withColumn(f"{alias}_malformed", malformed)
+    parsed = F.from_json(F.col(text_col), _as_found(schema), {"mode": "PERMISSIVE"})
+    out = df.withColumn("_found", parsed).withColumn(alias, _of_type(F.col("_found"), schema)).drop("_found")
+    return out.withColumn(f"{alias}_malformed", whole_json(F.col(text_col)).isNull() | F.col(alias).isNull())
 
 
 def first_reason(checks: Sequence[tuple[Column, str]]) -> Column:
@@ -36,19 +62,14 @@ def first_reason(checks: Sequence[tuple[Column, str]]) -> Column:
 
 def required(alias: str, paths: Sequence[str]) -> list[tuple[Column, str]]:
     """Checks that each field path is present and not NULL."""
-    return [(F.col(f"{alias}.{p}").isNotNull(), f"missing or null field: {p}") for p in paths]
+    return [(F.col(f"{alias}.{p}").isNotNull(), f"missing, null or of the wrong type: {p}") for p in paths]
 
 
 def payload_checks(alias: str, paths: Sequence[str]) -> list[tuple[Column, str]]:
     """Not-JSON first, then required fields."""
-    return [(~F.col(f"{alias}_malformed"), "not valid JSON or a field of the wrong type"), *required(alias, paths)]
+    return [(~F.col(f"{alias}_malformed"), "not valid JSON"), *required(alias, paths)]
 
 
 def explode_lines(df: DataFrame, array_col: str, pos: str = "position", item: str = "item") -> DataFrame:
     """One row per array element with its 0-based position; an empty array gives none."""
     return df.select("*", F.posexplode(F.col(array_col)).alias(pos, item))
-
-
-def any_line(array_col: str, pred) -> Column:
-    """True when some element satisfies `pred` (a Column -> Column function)."""
-    return F.exists(F.col(array_col), pred)

@@ -158,9 +158,9 @@ def build_products(wh: Warehouse) -> None:
         loaded = lookup_surrogate(p, table(wh, DM_RESTAURANTS), "p._id", "restaurant_id", "rid", probe_rows=d.bound)
         lines = explode_lines(loaded.where(F.col("rid").isNotNull()), "p.menu")
         checks = [
-            (F.col("item._id").isNotNull(), "missing or null field: menu._id"),
-            (F.col("item.name").isNotNull(), "missing or null field: menu.name"),
-            (F.col("item.price").isNotNull(), "missing or null field: menu.price"),
+            (F.col("item._id").isNotNull(), "missing, null or of the wrong type: menu._id"),
+            (F.col("item.name").isNotNull(), "missing, null or of the wrong type: menu.name"),
+            (F.col("item.price").isNotNull(), "missing, null or of the wrong type: menu.price"),
             (F.col("item.price") >= 0, "check failed: product_price >= 0"),
         ]
         marked, bad, good = _persist_counted(lines.withColumn("reason", first_reason(checks)))
@@ -268,7 +268,7 @@ def sales_event_checks(alias: str = "p") -> list:
     checks = payload_checks(alias, ["user_id", "order_id", "order_date", "product_payments"])
     checks.append((parse_ts_strict(f"{alias}.order_date").isNotNull(), "order_date is not yyyy-MM-dd HH:mm:ss"))
     for f in S.PRODUCT_PAYMENT_FIELDS:
-        checks.append((~F.exists(lines, _field_is_null(f)), f"missing or null field: product_payments.{f}"))
+        checks.append((~F.exists(lines, _field_is_null(f)), f"missing, null or of the wrong type: product_payments.{f}"))
     for f in NON_NEGATIVE_LINE_FIELDS:
         checks.append((~F.exists(lines, _field_is_negative(f)), f"check failed: {f} >= 0"))
     return checks
@@ -369,8 +369,3 @@ BUILDERS = (
     build_restaurants, build_products, build_timestamps, build_users,
     build_orders, build_couriers, build_product_sales, build_deliveries,
 )
-
-
-def run_model(wh: Warehouse) -> None:
-    for build in BUILDERS:
-        build(wh)

@@ -414,7 +414,7 @@ def late_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     before = Window.orderBy("fetched_at").rowsBetween(Window.unboundedPreceding, -1)
     cursor = per_fetch.select(F.col("fetched_at").alias("first_fetched_at"),
                               F.max("_hi").over(before).alias("cursor_then"))
-    return first.join(F.broadcast(cursor), "first_fetched_at").where(F.col("delivery_ts") < F.col("cursor_then")).select(
+    return first.join(cursor, "first_fetched_at").where(F.col("delivery_ts") < F.col("cursor_then")).select(
         "delivery_id", "delivery_ts", "first_fetched_at", "cursor_then")
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 MONEY = T.DecimalType(14, 2)
 # Payload numbers are parsed wide, then stored as money; the store rounds halves away from zero.
 WIDE = T.DecimalType(38, 10)
-CORRUPT = "_corrupt_record"
 
 
 def _fields(*pairs: tuple[str, T.DataType]) -> list[T.StructField]:

@@ -15,14 +15,19 @@ builds one for a real endpoint.
 from __future__ import annotations
 
 import json
+import sys
 import urllib.parse
 import urllib.request
 from decimal import Decimal
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+# Readers are sent to the executors with the job, which need no installed copy of this module.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def http_fetcher(base_url: str, headers: dict[str, str] | None = None, timeout: float = 30.0):
     """Fetcher for an endpoint taking sort_field, sort_direction, limit, offset and extra params."""

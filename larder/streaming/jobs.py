@@ -1,7 +1,7 @@
 """Continuous loads with Structured Streaming.
 
-Each stream reads a landing folder of Parquet files (one table's files, picked
-by a glob), and hands every micro-batch to `foreachBatch`, which runs the same
+Each stream reads one table's Parquet files or part-file folders in a landing
+folder, picked by a glob, and hands every micro-batch to `foreachBatch`, which runs the same
 idempotent staging, model and mart jobs as the scheduled batch loads. The
 stream's checkpoint records which files were consumed, so a restart neither
 skips nor repeats a file; if a micro-batch is replayed after a crash, its
@@ -30,11 +30,11 @@ from larder.store import Warehouse
 
 
 def landed_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream over the Parquet files of `table` landed in `folder` (`<table>*.parquet`)."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream over `table` landed in `folder`: files `<table>*.parquet`, or folders of that name with part files."""
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def run_to_end(stream: DataFrame, handle: Callable[[Warehouse, DataFrame], None], wh: Warehouse,

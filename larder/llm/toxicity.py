@@ -80,40 +80,38 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 100, step: float = 1.0
     toxic = toxic.astype(bool)
     if not len(toxic) or toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros(WEIGHTS, np.float32), 20.0 if len(toxic) and toxic.all() else -20.0)
-    keys, texts_of, sentences = [], [], 0
+    # Blocks of whole texts are gone through one by one, so working memory does not grow with the sample.
+    blocks = []
     for first, data, offsets in text_blocks(texts):
         s = _sentences(data, offsets)
         of = np.repeat(np.arange(len(s.first)), np.diff(np.append(s.first, len(s.buckets))))
-        keys.append(np.unique((of + sentences) * WEIGHTS + s.buckets))
-        texts_of.append(s.text + first)
-        sentences += len(s.first)
-    found, text = np.concatenate(keys), np.concatenate(texts_of)
-    if not sentences:
-        return ToxicityModel(np.zeros(WEIGHTS, np.float32), -20.0)
-    sentence = (found // WEIGHTS).astype(np.int32)
-    used, feature = np.unique((found % WEIGHTS).astype(np.int32), return_inverse=True)
-    begins = np.flatnonzero(np.diff(sentence, prepend=-1))
-    feature, weights, bias = feature.astype(np.int32), np.zeros(len(used)), -10.0
+        found = np.unique(of * WEIGHTS + s.buckets)
+        if len(found):
+            sentence = (found // WEIGHTS).astype(np.int32)
+            begins = np.flatnonzero(np.diff(sentence, prepend=-1))
+            blocks.append(((found % WEIGHTS).astype(np.int32), sentence, begins, s.text, slice(first, first + len(offsets) - 1)))
+    weights, bias = np.zeros(WEIGHTS), -10.0 if blocks else -20.0
     share = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
     penalty = sparsity * 0.5 / toxic.sum()
-    seen, seen_bias = np.zeros(len(used)), 1e-12
-    for _ in range(rounds):
-        z = np.add.reduceat(weights[feature], begins) + bias
-        total = np.bincount(text, np.logaddexp(0, z), len(toxic))
-        slope = np.where(toxic, -1 / np.maximum(np.expm1(np.minimum(total, 50)), 1e-9), 1.0) * share
-        by_sentence = slope[text] / (1 + np.exp(-np.clip(z, -50, 50)))
-        down = np.bincount(feature, by_sentence[sentence], len(used))
+    seen, seen_bias = np.zeros(WEIGHTS), 1e-12
+    for _ in range(rounds if blocks else 0):
+        down, down_bias = np.zeros(WEIGHTS), 0.0
+        for feature, sentence, begins, text, rows in blocks:
+            z = np.add.reduceat(weights[feature], begins) + bias
+            total = np.bincount(text, np.logaddexp(0, z), rows.stop - rows.start)
+            slope = np.where(toxic[rows], -1 / np.maximum(np.expm1(np.minimum(total, 50)), 1e-9), 1.0) * share[rows]
+            by_sentence = slope[text] / (1 + np.exp(-np.clip(z, -50, 50)))
+            down += np.bincount(feature, by_sentence[sentence], WEIGHTS)
+            down_bias += by_sentence.sum()
         if not seen.any():
             seen += (0.05 * np.abs(down).max()) ** 2
         seen += down**2
         rate = step / np.sqrt(seen)
         weights -= rate * down
         weights = np.sign(weights) * np.maximum(np.abs(weights) - rate * penalty, 0)
-        seen_bias = max(seen_bias, by_sentence.sum() ** 2)
-        bias -= 0.1 * step * by_sentence.sum() / np.sqrt(seen_bias)
-    full = np.zeros(WEIGHTS, np.float32)
-    full[used] = weights
-    return ToxicityModel(full, float(bias))
+        seen_bias = max(seen_bias, down_bias**2)
+        bias -= 0.1 * step * down_bias / np.sqrt(seen_bias)
+    return ToxicityModel(weights.astype(np.float32), float(bias))
 
 
 def fit_from_labels(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:

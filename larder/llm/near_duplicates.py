@@ -14,12 +14,13 @@ Two documents are linked when their sets of word shingles overlap by 0.8 or more
    pairing everything with everything.
 4. Within a posting list, all classes are first compared with a few leaders, and
    what links is joined into groups. Only classes still in different groups are
-   then compared with each other. A large group of near copies costs its size,
-   not its square, and no link that would join two groups is lost.
+   then compared with each other, so copies that link to a leader are never
+   paired among themselves, and no link that would join two groups is lost.
+   Copies that stay just below the threshold do have to be tested pair by pair.
 5. Every link is confirmed on the full shingle sets.
 
 With K = 32 and T = 14, a pair of similarity 0.8 is overlooked about once in
-300,000 times, and more alike pairs less often.
+800,000 times, and more alike pairs less often.
 """
 
 from __future__ import annotations

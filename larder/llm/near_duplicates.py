@@ -17,6 +17,8 @@ Two documents are linked when their sets of word shingles overlap by 0.8 or more
    then compared with each other, so copies that link to a leader are never
    paired among themselves, and no link that would join two groups is lost.
    Copies that stay just below the threshold do have to be tested pair by pair.
+   For them, a bitmap of each set bounds how many shingles two sets can share,
+   which rules out most such pairs before the sets themselves are needed.
 5. Every link is confirmed on the full shingle sets.
 
 With K = 32 and T = 14, a pair of similarity 0.8 is overlooked about once in
@@ -38,6 +40,7 @@ MATCHES = 14
 SIMILAR_PERCENT = 80
 LEADER_ROUNDS = 2
 LEADERS_DRAWN = 4
+BITMAP_BITS = 1024
 
 
 def _shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -61,21 +64,33 @@ def _signatures(sets: list[np.ndarray], coordinates: int) -> np.ndarray:
     return out
 
 
+def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
+    """Each set's shingles as bits, in rows of 64-bit values; shingles can share a bit."""
+    marked = np.zeros((len(sets), BITMAP_BITS), bool)
+    for row, shingles in zip(marked, sets):
+        row[shingles % np.uint64(BITMAP_BITS)] = True
+    return np.packbits(marked, axis=1).view(np.int64)
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32), rows.view(np.int64).ravel())
+
+
 def sketch(documents: DataFrame, shingle_words: int = 5, coordinates: int = COORDINATES) -> DataFrame:
-    """doc_id, n_shingles, set_key (equal for equal shingle sets) and signature of each text."""
+    """doc_id, n_shingles, set_key (equal for equal shingle sets), signature and bitmap of each text."""
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         sets = _shingle_sets(batch.column(0), shingle_words)
         sizes = np.array([len(s) for s in sets], np.int64)
         keys = [s.sum(dtype=np.uint64) ^ mix(np.bitwise_xor.reduce(s)[None] + np.uint64(len(s)))[0] if len(s) else np.uint64(0) for s in sets]
-        signatures = _signatures(sets, coordinates)
-        lists = pa.ListArray.from_arrays(
-            np.arange(0, signatures.size + 1, coordinates, dtype=np.int32), signatures.view(np.int64).ravel()
-        )
-        return [pa.array(sizes), pa.array(np.array(keys, np.uint64).view(np.int64)), lists]
+        return [
+            pa.array(sizes), pa.array(np.array(keys, np.uint64).view(np.int64)),
+            _lists(_signatures(sets, coordinates)), _lists(_bitmaps(sets)),
+        ]
 
     return with_arrow_columns(
-        documents.select("doc_id", "text"), "n_shingles long, set_key long, signature array<long>", compute, ["text"]
+        documents.select("doc_id", "text"),
+        "n_shingles long, set_key long, signature array<long>, bitmap array<long>", compute, ["text"],
     ).drop("text")
 
 
@@ -108,6 +123,19 @@ def _may_match(a: str, b: str, matches: int, percent: int) -> str:
     )
 
 
+def _can_share_enough(a: str, b: str, percent: int) -> str:
+    """SQL: the most shingles that two sets can share, by their bitmaps, would make them alike enough.
+
+    Each shared bit stands for one shared shingle, and for more only where the
+    smaller count of shingles hidden behind others allows it.
+    """
+    shared_bits = f"aggregate(zip_with({a}.bitmap, {b}.bitmap, (x, y) -> bit_count(x & y)), 0, (n, x) -> n + x)"
+    return (
+        f"({shared_bits} + least({a}.hidden, {b}.hidden)) * {100 + percent}"
+        f" >= ({a}.n_shingles + {b}.n_shingles) * {percent}"
+    )
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose full shingle sets are alike enough."""
     a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
@@ -142,8 +170,8 @@ def _leader_pairs(postings: DataFrame, groups: DataFrame, turn: int, matches: in
     )
 
 
-def _remaining_pairs(postings: DataFrame, groups: DataFrame, matches: int, percent: int) -> DataFrame:
-    """All pairs of one posting list in different groups.
+def _remaining_pairs(postings: DataFrame, bitmaps: DataFrame, groups: DataFrame, matches: int, percent: int) -> DataFrame:
+    """All pairs of one posting list in different groups that can be alike enough.
 
     One of the two is always outside the list's largest group, so the large
     group is never compared with itself.
@@ -155,12 +183,13 @@ def _remaining_pairs(postings: DataFrame, groups: DataFrame, matches: int, perce
         .where("groups > 1").select("pair", "main"),
         "largest",
     )
-    mixed = saved(posted.join(largest, "pair"), "mixed")
+    hidden = F.col("n_shingles") - F.aggregate("bitmap", F.lit(0), lambda n, x: n + F.bit_count(x))
+    mixed = saved(posted.join(largest, "pair").join(bitmaps, "node").withColumn("hidden", hidden), "mixed")
     outside = mixed.where("group != main")
     return (
         outside.alias("o").join(mixed.alias("m"), F.expr(
             "o.pair = m.pair AND o.group != m.group AND (m.group = m.main OR o.node < m.node)"
-            f" AND {_may_match('o', 'm', matches, percent)}"))
+            f" AND {_may_match('o', 'm', matches, percent)} AND {_can_share_enough('o', 'm', percent)}"))
         .select(F.col("o.node").alias("a"), F.col("m.node").alias("b")).distinct()
     )
 
@@ -201,7 +230,7 @@ def near_duplicates(
     rows = saved(sketch(documents, shingle_words, coordinates), "sketch")
     classes = saved(
         rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key", "n_shingles")
-        .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")),
+        .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"), F.first("bitmap").alias("bitmap")),
         "classes",
     )
     postings = saved(_postings(classes.select("node", "n_shingles", "signature"), matches), "postings")
@@ -210,7 +239,7 @@ def near_duplicates(
     for turn in range(LEADER_ROUNDS + 1):
         pairs = saved(
             _leader_pairs(postings, groups, turn, matches, percent) if turn < LEADER_ROUNDS
-            else _remaining_pairs(postings, groups, matches, percent),
+            else _remaining_pairs(postings, classes.select("node", "bitmap"), groups, matches, percent),
             "pairs",
         )
         if pairs.isEmpty():
@@ -224,7 +253,7 @@ def near_duplicates(
         classes.join(groups, "node", "left").select("set_key", "n_shingles", F.coalesce("component", "node").alias("component_id")),
         "components",
     )
-    found = rows.drop("signature").join(by_class, ["set_key", "n_shingles"], "left")
+    found = rows.drop("signature", "bitmap").join(by_class, ["set_key", "n_shingles"], "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return found.select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")

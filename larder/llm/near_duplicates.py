@@ -17,8 +17,8 @@ Two documents are linked when their sets of word shingles overlap by 0.8 or more
    then compared with each other, so copies that link to a leader are never
    paired among themselves, and no link that would join two groups is lost.
    Copies that stay just below the threshold do have to be tested pair by pair.
-   For them, a bitmap of each set bounds how many shingles two sets can share,
-   which rules out most such pairs before the sets themselves are needed.
+   A bitmap of each set bounds how many shingles two sets can share, which rules
+   out most such pairs before the sets themselves are needed.
 5. Every link is confirmed on the full shingle sets.
 
 With K = 32 and T = 14, a pair of similarity 0.8 is overlooked about once in
@@ -136,6 +136,19 @@ def _can_share_enough(a: str, b: str, percent: int) -> str:
     )
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "ends")
+
+
+def _possible(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) that their bitmaps do not rule out."""
+    needed = saved(bitmaps.join(_ends(pairs), "node", "left_semi"), "bitmaps")
+    return (
+        pairs.join(needed.alias("m"), F.expr("a = m.node")).join(needed.alias("l"), F.expr("b = l.node"))
+        .where(_can_share_enough("m", "l", percent)).select("a", "b")
+    )
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose full shingle sets are alike enough."""
     a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
@@ -183,8 +196,7 @@ def _remaining_pairs(postings: DataFrame, bitmaps: DataFrame, groups: DataFrame,
         .where("groups > 1").select("pair", "main"),
         "largest",
     )
-    hidden = F.col("n_shingles") - F.aggregate("bitmap", F.lit(0), lambda n, x: n + F.bit_count(x))
-    mixed = saved(posted.join(largest, "pair").join(bitmaps, "node").withColumn("hidden", hidden), "mixed")
+    mixed = saved(posted.join(largest, "pair").join(bitmaps.drop("n_shingles"), "node"), "mixed")
     outside = mixed.where("group != main")
     return (
         outside.alias("o").join(mixed.alias("m"), F.expr(
@@ -198,16 +210,13 @@ def _no_rows(like: DataFrame, schema: str) -> DataFrame:
     return like.sparkSession.createDataFrame([], schema)
 
 
-def _sets_of(pairs: DataFrame, known: DataFrame, documents: DataFrame, words: int) -> DataFrame:
-    """node and shingles of the classes in pairs that are not known yet."""
+def _sets_of(ends: DataFrame, known: DataFrame, documents: DataFrame, words: int) -> DataFrame:
+    """node and shingles of those of the classes `ends` that are not known yet."""
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         return [pa.array([s.view(np.int64) for s in _shingle_sets(batch.column(0), words)], pa.list_(pa.int64()))]
 
-    nodes = saved(
-        pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(known, F.col("doc_id") == F.col("node"), "left_anti"),
-        "nodes",
-    )
+    nodes = saved(ends.join(known, "node", "left_anti").withColumnRenamed("node", "doc_id"), "nodes")
     texts = documents.select("doc_id", "text").join(nodes, "doc_id", "left_semi")
     return saved(with_arrow_columns(texts, "shingles array<long>", compute, ["text"]).select(F.col("doc_id").alias("node"), "shingles"), "shingles")
 
@@ -233,19 +242,22 @@ def near_duplicates(
         .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"), F.first("bitmap").alias("bitmap")),
         "classes",
     )
+    hidden = F.col("n_shingles") - F.aggregate("bitmap", F.lit(0), lambda n, x: n + F.bit_count(x))
+    bitmaps = classes.select("node", "n_shingles", "bitmap", hidden.alias("hidden"))
     postings = saved(_postings(classes.select("node", "n_shingles", "signature"), matches), "postings")
 
     links, groups, sets = None, _no_rows(rows, "node long, component long"), _no_rows(rows, "node long, shingles array<long>")
     for turn in range(LEADER_ROUNDS + 1):
-        pairs = saved(
-            _leader_pairs(postings, groups, turn, matches, percent) if turn < LEADER_ROUNDS
-            else _remaining_pairs(postings, classes.select("node", "bitmap"), groups, matches, percent),
-            "pairs",
-        )
+        if turn < LEADER_ROUNDS:
+            pairs = _possible(saved(_leader_pairs(postings, groups, turn, matches, percent), "candidates"), bitmaps, percent)
+        else:
+            pairs = _remaining_pairs(postings, bitmaps, groups, matches, percent)
+        pairs = saved(pairs, "pairs")
         if pairs.isEmpty():
             continue
-        sets = sets.union(_sets_of(pairs, sets, documents, shingle_words))
-        found = saved(_confirmed(pairs, sets, percent), "links")
+        ends = _ends(pairs)
+        sets = sets.union(_sets_of(ends, sets, documents, shingle_words))
+        found = saved(_confirmed(pairs, sets.join(ends, "node", "left_semi"), percent), "links")
         links = found if links is None else links.union(found)
         groups = connected_components(links)
 

@@ -35,11 +35,6 @@ def cut_to_seconds(ts: Column | str) -> Column:
     return F.date_format(t, "yyyy-MM-dd HH:mm:ss").try_cast("timestamp_ntz")
 
 
-def ts_text(ts: Column | str) -> Column:
-    """Full-precision cursor text `yyyy-MM-dd HH:mm:ss.ffffff`."""
-    return F.date_format(_c(ts), "yyyy-MM-dd HH:mm:ss.SSSSSS")
-
-
 def ntz(value: dt.datetime) -> Column:
     """An NTZ literal (Python datetimes would otherwise become zoned timestamps)."""
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
@@ -58,7 +53,7 @@ def calendar_parts(ts: Column | str) -> dict[str, Column]:
 
 
 def parse_cursor_ts(text: str) -> dt.datetime:
-    """Inverse of `ts_text` for cursor values kept as text."""
+    """Inverse of `format_cursor_ts`, with or without a fraction."""
     for fmt in ("%Y-%m-%d %H:%M:%S.%f", "%Y-%m-%d %H:%M:%S"):
         try:
             return dt.datetime.strptime(text, fmt)

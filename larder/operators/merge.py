@@ -93,19 +93,23 @@ def merge_insert_if_absent(
 
 def merge_update_measures(
     target: DataFrame, result: DataFrame, key: Sequence[str], measures: Sequence[str], id_col: str = "id",
-    start: int | None = None,
+    start: int | None = None, recomputed: DataFrame | None = None,
 ) -> DataFrame:
     """New content of a mart after merging a recomputed `result` on its business key.
 
     A key in both keeps its id and descriptive columns (a name stays as first
     written) and takes the new measures; a key only in the target is kept; a key
-    only in the result is inserted with the next id.
+    only in the result is inserted with the next id. `recomputed` names the keys
+    that were computed anew: one of them that `result` lacks no longer belongs
+    in the mart and is removed.
     """
     keys = list(key)
     cols = target.columns
     fresh = result.select(*keys, *measures)
     updated = target.drop(*measures).join(fresh, keys, "inner")
     kept = target.join(fresh.select(*keys), keys, "left_anti").select(*cols)
+    if recomputed is not None:
+        kept = kept.join(recomputed.select(*keys), keys, "left_anti")
     inserted = result.join(target.select(*keys), keys, "left_anti").select(*result.columns)
     if id_col in inserted.columns:
         inserted = inserted.drop(id_col)

@@ -24,12 +24,6 @@ def violations(rules: Sequence[tuple[str, Column]]) -> Column:
     return F.array_sort(F.array_compact(flagged))
 
 
-def split_by_rules(df: DataFrame, rules: Sequence[tuple[str, Column]], out: str = "violations"):
-    """(good rows, bad rows with a `violations` array) for the given rules."""
-    marked = df.withColumn(out, violations(rules))
-    return marked.where(F.size(out) == 0).drop(out), marked.where(F.size(out) > 0)
-
-
 def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys that occur more than once (a broken primary or unique key)."""
     return df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")

@@ -72,11 +72,15 @@ def negative_measure(measures: Sequence[str]) -> Column:
     return F.greatest(*[F.coalesce(F.col(m) < 0, F.lit(False)) for m in measures])
 
 
+def _record_id(key: Sequence[str]) -> Column:
+    return F.concat_ws("/", *[F.col(k).cast("string") for k in key]).alias("record_id")
+
+
 def split_checked(rows: DataFrame, measures: Sequence[str], key: Sequence[str], mart: str):
     """(rows passing the mart's non-negative checks, reject rows (mart, record_id, reason))."""
     bad = negative_measure(measures)
     rejects = rows.where(bad).select(
-        F.lit(mart).alias("mart"), F.concat_ws("/", *[F.col(k).cast("string") for k in key]).alias("record_id"),
+        F.lit(mart).alias("mart"), _record_id(key),
         F.lit("check failed: a measure is negative").alias("reason"))
     return rows.where(~bad), rejects
 
@@ -172,9 +176,23 @@ def ledger_from_model(wh: Warehouse, commission_on: str = "tips") -> DataFrame:
 
 
 # ---------------------------------------------------------------- refresh jobs
-def _reject_rows(wh: Warehouse, rejects: DataFrame) -> None:
-    if not rejects.isEmpty():
-        wh.append(MART_REJECTS, rejects)
+def _rejects_table(mart: str) -> str:
+    return f"{MART_REJECTS}_{mart}"
+
+
+def mart_rejects(wh: Warehouse) -> DataFrame:
+    """(mart, record_id, reason): one row per group that is out of its mart as things stand."""
+    settlement, ledger = (wh.table(_rejects_table(m), S.MART_REJECTS) for m in (SETTLEMENT, LEDGER))
+    return settlement.unionByName(ledger)
+
+
+def _replace_rejects(wh: Warehouse, mart: str, key: Sequence[str], recomputed: DataFrame, rejects: DataFrame) -> None:
+    """Make `rejects` the groups held out among the `recomputed` ones; other held-out groups stay."""
+    name = _rejects_table(mart)
+    if not wh.has(name) and rejects.isEmpty():
+        return
+    others = wh.table(name, S.MART_REJECTS).join(recomputed.select(_record_id(key)), "record_id", "left_anti")
+    wh.replace(name, others.select(*S.MART_REJECTS.names).unionByName(rejects))
 
 
 def refresh_settlement(wh: Warehouse, count: str = "units", key: str = "surrogate",
@@ -183,7 +201,8 @@ def refresh_settlement(wh: Warehouse, count: str = "units", key: str = "surrogat
 
     Only the (restaurant, day) groups that new facts touch are recomputed, each
     in full from all facts, then merged on the key: measures update, the name
-    and mart row id stay, untouched rows are kept. Equal to a full recompute.
+    and mart row id stay, untouched rows are kept, and a day that no longer
+    passes the mart's checks leaves it. Equal to a full recompute.
 
     Each step is pruned to what it needs, with the sizes it knows as broadcast
     bounds: the new facts' orders and times, the touched days' times, the
@@ -210,13 +229,14 @@ def refresh_settlement(wh: Warehouse, count: str = "units", key: str = "surrogat
                                        group_orders.count())
         lines = sales_by_day(group_facts, group_orders, day_times).join(touched, ["rid", "settlement_date"],
                                                                          "left_semi")
-        rows = settlement_rows(lines, M.table(wh, M.DM_RESTAURANTS), count, key)
+        rows = settlement_rows(lines, M.table(wh, M.DM_RESTAURANTS), count, key).persist(StorageLevel.MEMORY_AND_DISK)
         good, rejects = split_checked(rows, S.SETTLEMENT_MEASURES, S.SETTLEMENT_KEY, table)
-        _reject_rows(wh, rejects)
+        _replace_rejects(wh, table, S.SETTLEMENT_KEY, rows, rejects)
         target = wh.table(table, S.SETTLEMENT)
         merged = merge_update_measures(target, good, S.SETTLEMENT_KEY, S.SETTLEMENT_MEASURES,
-                                       start=wh.high_id(table))
+                                       start=wh.high_id(table), recomputed=rows)
         wh.replace(table, merged, id_col="id")
+        rows.unpersist()
         group_orders.unpersist()
         touched.unpersist()
     if n or saved is None:
@@ -224,25 +244,32 @@ def refresh_settlement(wh: Warehouse, count: str = "units", key: str = "surrogat
 
 
 def refresh_ledger(wh: Warehouse, commission_on: str = "tips", table: str = LEDGER,
-                   workflow_key: str = WF_LEDGER) -> None:
+                   workflow_key: str = WF_LEDGER, withdrawn: DataFrame | None = None) -> None:
     """Bring the courier ledger up to date with the deliveries added since its cursor.
 
     A new or late delivery can move its courier-month across a tier edge, which
     reprices every delivery of that month, so touched months are recomputed
     whole: from the touched couriers' deliveries, their orders and those
     orders' times, each pruned with a known size as its broadcast bound.
+    `withdrawn` holds rows taken out of the delivery fact since the last
+    refresh; their months are recomputed too, and one left without deliveries,
+    or failing the mart's checks, leaves the ledger.
     """
     deliveries = M.table(wh, M.DM_DELIVERIES)
     saved = wh.cursor(workflow_key)
     cursor = int(saved) if saved else C.FIRST_ID_CURSOR
     new = deliveries.where(F.col("id") > F.lit(cursor))
     hi, n = batch_extent(new, "id")
-    if n:
+    moved, moved_n = new, n
+    if withdrawn is not None:
+        moved, moved_n = new.unionByName(withdrawn), n + withdrawn.count()
+    if moved_n:
         orders, times = M.table(wh, M.DM_ORDERS), M.table(wh, M.DM_TIMESTAMPS)
+        couriers = M.table(wh, M.DM_COURIERS)
         keys = ["cid", "settlement_year", "settlement_month"]
-        new_orders = restrict_to_keys(orders, new.select(F.col("order_id").alias("id")), ["id"], n)
-        new_times = restrict_to_keys(times, new_orders.select(F.col("timestamp_id").alias("id")), ["id"], n)
-        touched = deliveries_by_month(new, new_orders, new_times).select(*keys).distinct()
+        new_orders = restrict_to_keys(orders, moved.select(F.col("order_id").alias("id")), ["id"], moved_n)
+        new_times = restrict_to_keys(times, new_orders.select(F.col("timestamp_id").alias("id")), ["id"], moved_n)
+        touched = deliveries_by_month(moved, new_orders, new_times).select(*keys).distinct()
         touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
         groups = touched.count()
         courier_rows = restrict_to_keys(deliveries, touched.select(F.col("cid").alias("courier_id")),
@@ -251,18 +278,16 @@ def refresh_ledger(wh: Warehouse, commission_on: str = "tips", table: str = LEDG
         their_orders = restrict_to_keys(orders, courier_rows.select(F.col("order_id").alias("id")), ["id"], rows_n)
         their_times = restrict_to_keys(times, their_orders.select(F.col("timestamp_id").alias("id")), ["id"], rows_n)
         month = deliveries_by_month(courier_rows, their_orders, their_times).join(touched, keys, "left_semi")
-        rows = ledger_rows(month, M.table(wh, M.DM_COURIERS), commission_on)
+        rows = ledger_rows(month, couriers, commission_on).persist(StorageLevel.MEMORY_AND_DISK)
         good, rejects = split_checked(rows, S.LEDGER_MEASURES, S.LEDGER_KEY, table)
-        _reject_rows(wh, rejects)
+        recomputed = touched.join(couriers.select(F.col("id").alias("cid"), "courier_id"), "cid").select(*S.LEDGER_KEY)
+        _replace_rejects(wh, table, S.LEDGER_KEY, recomputed, rejects)
         target = wh.table(table, S.LEDGER)
-        merged = merge_update_measures(target, good, S.LEDGER_KEY, S.LEDGER_MEASURES, start=wh.high_id(table))
+        merged = merge_update_measures(target, good, S.LEDGER_KEY, S.LEDGER_MEASURES, start=wh.high_id(table),
+                                       recomputed=recomputed)
         wh.replace(table, merged, id_col="id")
+        rows.unpersist()
         courier_rows.unpersist()
         touched.unpersist()
     if n or saved is None:
         wh.save_cursor(workflow_key, "last_loaded_delivery_id", str(next_cursor(cursor, hi)))
-
-
-def run_marts(wh: Warehouse) -> None:
-    refresh_settlement(wh)
-    refresh_ledger(wh)

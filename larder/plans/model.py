@@ -17,7 +17,7 @@ from larder import config as C
 from larder import schemas as S
 from larder.functions.money import money
 from larder.functions.times import calendar_parts, cut_to_seconds, ntz, parse_ts_iso, parse_ts_strict
-from larder.operators.keys import all_resolved_per_group, lookup_surrogate
+from larder.operators.keys import all_resolved_per_group, lookup_surrogate, restrict_to_keys
 from larder.operators.merge import merge_insert_if_absent, reduce_earliest
 from larder.operators.payloads import explode_lines, first_reason, parse_payload, payload_checks
 from larder.operators.watermark import batch_extent, next_cursor
@@ -34,6 +34,7 @@ DM_ORDERS = "dm_orders"
 DM_COURIERS = "dm_couriers"
 FCT_PRODUCT_SALES = "fct_product_sales"
 DM_DELIVERIES = "dm_deliveries"
+CORRECTED_DELIVERIES = "dm_deliveries_corrected"
 
 TABLE_SCHEMAS = {
     DM_USERS: S.DM_USERS,
@@ -331,6 +332,48 @@ def build_product_sales(wh: Warehouse, also: DataFrame | None = None) -> None:
     d.done()
 
 
+def note_corrected_deliveries(wh: Warehouse, feed: DataFrame) -> None:
+    """Record the deliveries that a later fetch in `feed` changes, with the fact rows of the older one.
+
+    Runs before `feed` is staged. The record is committed on its own, so a load
+    that stops half-way and is replayed still withdraws these rows and
+    recomputes the courier-months they counted in. A delivery without a fact row
+    is recorded with its key alone.
+    """
+    n = feed.count()
+    changed = stg.latest_deliveries(wh, feed, n).where(F.col("object_value") != F.col("staged_value"))
+    changed = changed.select(F.col("object_id").alias("delivery_key"))
+    loaded = restrict_to_keys(table(wh, DM_DELIVERIES), changed, ["delivery_key"], n)
+    wh.append(CORRECTED_DELIVERIES, changed.join(loaded, "delivery_key", "left").select(*S.DM_DELIVERIES.names),
+              skip_empty=True)
+
+
+def corrected_deliveries(wh: Warehouse) -> DataFrame:
+    """Fact rows of deliveries changed by a later fetch and not yet settled anew."""
+    return wh.table(CORRECTED_DELIVERIES, S.DM_DELIVERIES)
+
+
+def withdraw_corrected_deliveries(wh: Warehouse) -> None:
+    """Take corrected deliveries out of the fact and hold them as pending, so the next build loads them as staged.
+
+    Rewrites the delivery fact, but only when there is a correction.
+    """
+    keys = corrected_deliveries(wh).select("delivery_key").distinct()
+    if keys.isEmpty():
+        return
+    again = keys.select(F.col("delivery_key").alias("record_id"), F.lit("later fetch").alias("missing"))
+    replace_pending(wh, DM_DELIVERIES, pending_of(wh, DM_DELIVERIES).unionByName(again))
+    rest = table(wh, DM_DELIVERIES).join(keys, "delivery_key", "left_anti")
+    wh.replace(DM_DELIVERIES, rest.select(*S.DM_DELIVERIES.names), id_col="id")
+
+
+def forget_corrected_deliveries(wh: Warehouse) -> None:
+    """Clear the record of corrections once the ledger has taken them in."""
+    rows = corrected_deliveries(wh)
+    if not rows.isEmpty():
+        wh.replace(CORRECTED_DELIVERIES, rows.limit(0))
+
+
 def build_deliveries(wh: Warehouse) -> None:
     """Delivery fact: resolve courier and order; two deliveries of one order give two rows."""
     target = DM_DELIVERIES

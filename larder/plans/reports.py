@@ -86,7 +86,7 @@ def mart_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     restaurant a negative reward; it is kept out of the mart and listed here
     for finance to review instead of failing the whole refresh.
     """
-    return loaded_warehouse(spark, source_dir).table(MT.MART_REJECTS, S.MART_REJECTS)
+    return MT.mart_rejects(loaded_warehouse(spark, source_dir))
 
 
 def _deliveries_by_month(wh: Warehouse) -> DataFrame:

@@ -18,6 +18,7 @@ from larder import schemas as S
 from larder.functions.json_text import json_object
 from larder.functions.times import format_cursor_ts, ntz, object_id_period, parse_cursor_ts, parse_ts_iso
 from larder.operators.envelope import stage_envelope
+from larder.operators.keys import restrict_to_keys
 from larder.operators.merge import merge_insert_if_absent, merge_upsert, reduce_earliest, reduce_latest
 from larder.operators.watermark import batch_extent, next_cursor
 from larder.plans.bookkeeping import quarantine
@@ -160,11 +161,28 @@ def delivery_envelopes(rows: DataFrame) -> DataFrame:
         F.col("delivery_id").alias("object_id"),
         json_object(*DELIVERY_ENVELOPE_FIELDS).alias("object_value"),
         parse_ts_iso("delivery_ts").alias("update_ts"),
+        "fetched_at",
     )
 
 
+def latest_deliveries(wh: Warehouse, feed: DataFrame, feed_rows: int) -> DataFrame:
+    """Envelopes of the feed's latest fetch per delivery, less those staged from a later fetch already.
+
+    `staged_value` is the payload each one replaces, NULL for a delivery not yet staged.
+    """
+    latest = delivery_envelopes(reduce_latest(feed, "delivery_id", "fetched_at"))
+    staged = restrict_to_keys(wh.table(STG_DELIVERIES, S.STAGED_DELIVERIES),
+                              feed.select(F.col("delivery_id").alias("object_id")), ["object_id"], feed_rows)
+    staged = staged.select("object_id", F.col("object_value").alias("staged_value"),
+                           F.col("fetched_at").alias("staged_at"))
+    return latest.join(staged, "object_id", "left").where(
+        F.col("staged_at").isNull() | (F.col("fetched_at") >= F.col("staged_at"))).drop("staged_at")
+
+
 def stage_deliveries(wh: Warehouse, feed: DataFrame, track_landing: bool = True) -> int:
-    """Stage landed delivery fetches not yet staged, upserting on delivery_id (latest fetch wins).
+    """Stage landed delivery fetches not yet staged, upserting on delivery_id.
+
+    The latest fetch wins, in whatever order fetches are staged.
 
     The cursor is the greatest delivery_ts read, the `from` bound of the next
     feed request. Landed pages are tracked by their fetch time, so a late
@@ -180,9 +198,9 @@ def stage_deliveries(wh: Warehouse, feed: DataFrame, track_landing: bool = True)
     cursor, known = _ts_cursor(wh, C.WF_DELIVERIES, C.FIRST_DOCUMENT_CURSOR)
     n = int(row["n"])
     if n:
-        latest = reduce_latest(batch, "delivery_id", "fetched_at")
-        target = wh.table(STG_DELIVERIES, S.ENVELOPE)
-        merged = merge_upsert(target, delivery_envelopes(latest), "object_id", id_col="id", batch_rows=n,
+        latest = latest_deliveries(wh, batch, n).drop("staged_value")
+        target = wh.table(STG_DELIVERIES, S.STAGED_DELIVERIES)
+        merged = merge_upsert(target, latest, "object_id", id_col="id", batch_rows=n,
                               start=wh.high_id(STG_DELIVERIES))
         wh.replace(STG_DELIVERIES, merged, id_col="id")
     if n or not known:
@@ -227,10 +245,3 @@ def run_courier_api(wh: Warehouse, src: Sources) -> None:
     stage_feed_snapshots(wh, src.courier_feed, STG_COURIERS)
     stage_feed_snapshots(wh, src.restaurant_feed, STG_FEED_RESTAURANTS)
     stage_deliveries(wh, src.delivery_feed)
-
-
-def run_staging(wh: Warehouse, src: Sources, limit: int | None = None) -> None:
-    """All staging jobs; a bounded `limit` needs repeated runs to drain a backlog."""
-    run_bonus_system(wh, src, limit)
-    run_order_system(wh, src, limit)
-    run_courier_api(wh, src)

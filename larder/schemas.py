@@ -50,6 +50,9 @@ ENVELOPE = T.StructType([
     T.StructField("update_ts", T.TimestampNTZType(), True),
 ])
 
+# Staged deliveries also keep the time of the fetch they came from, so an older fetch never replaces a newer one.
+STAGED_DELIVERIES = T.StructType([*ENVELOPE.fields, T.StructField("fetched_at", T.TimestampNTZType(), True)])
+
 # ---- JSON payloads (fields read by the model builders) ----
 USER_PAYLOAD = struct(("_id", T.StringType()), ("name", T.StringType()), ("login", T.StringType()))
 MENU_ITEM = struct(("_id", T.StringType()), ("name", T.StringType()), ("price", WIDE))

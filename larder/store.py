@@ -162,11 +162,15 @@ class Warehouse:
     def replace(self, name: str, df: DataFrame, id_col: str | None = None) -> None:
         """Commit `df` as the whole new content of table `name`.
 
-        With `id_col`, the table's largest id is recorded with the commit, so
-        the next id assignment need not scan the table.
+        With `id_col`, the largest id the table ever held is recorded with the
+        commit: the next id assignment need not scan the table, and the ids of
+        removed rows are not given out again.
         """
+        previous = self.high_id(name) if id_col else None
         path, largest = self._write(name, df, id_col)
-        self._commit("replace", name, largest if largest is not None or id_col is None else "0", path)
+        if id_col is not None:
+            largest = str(max(int(largest or 0), previous or 0))
+        self._commit("replace", name, largest, path)
 
     def append(self, name: str, df: DataFrame, skip_empty: bool = False, id_col: str | None = None) -> bool:
         """Commit `df` as one more batch of the insert-only table `name`.

@@ -86,9 +86,16 @@ def settlement_batch(wh: Warehouse, batch: DataFrame) -> None:
 
 
 def ledger_batch(wh: Warehouse, batch: DataFrame) -> None:
+    """Settle a batch of fetches; a delivery fetched again with new values replaces its loaded row.
+
+    So the ledger does not depend on how fetches fall into batches, nor on their order.
+    """
+    M.note_corrected_deliveries(wh, batch)
     stg.stage_deliveries(wh, batch, track_landing=False)
+    M.withdraw_corrected_deliveries(wh)
     M.build_deliveries(wh)
-    MT.refresh_ledger(wh)
+    MT.refresh_ledger(wh, withdrawn=M.corrected_deliveries(wh))
+    M.forget_corrected_deliveries(wh)
 
 
 def stream_into(wh: Warehouse, folder: str, table: str, handle, name: str, restarts: int = 1,

@@ -101,6 +101,32 @@ def test_repeated_passages_are_cut_but_at_their_first_place(spark):
     assert got[9].text == "" and got[9].n_removed == 9
 
 
+def plain_words(seed, n):
+    """Made-up words without punctuation."""
+    pick = random.Random(seed)
+    return " ".join(f"w{pick.randrange(10**6)}" for _ in range(n))
+
+
+def test_passages_without_punctuation_are_cut_wherever_they_start(spark):
+    passages = [plain_words(i, 51 + 7 * i) for i in range(30)]
+    short = plain_words("short", 43)
+    rows = [(i, f"{plain_words(f'a{i}', i)} {p} {plain_words(f'b{i}', 40)}") for i, p in enumerate(passages)]
+    rows += [(100 + i, f"{plain_words(f'c{i}', 60)} {p} {plain_words(f'd{i}', i)}") for i, p in enumerate(passages)]
+    rows += [(200, passages[9]), (300, short), (301, short), (400, plain_words("e", 80)), (401, plain_words("e", 80)), (500, "de la " * 900)]
+    texts = dict(rows)
+    data = spark.createDataFrame([(i, t, "x") for i, t in rows], SCHEMA)
+    got = {r.doc_id: r for r in remove_repeated_runs(data).collect()}
+    assert all(got[i].text == texts[i] for i in [*range(30), 300, 301, 400])
+    for i, passage in enumerate(passages):
+        left = got[100 + i].text.split()
+        own = [w for w in texts[100 + i].split() if w not in set(passage.split())]
+        assert [w for w in left if w in set(own)] == own
+        assert len(left) - len(own) <= 14
+    assert len(got[200].text.split()) <= 14
+    assert (got[401].text, got[401].n_sentences, got[401].n_removed) == ("", 1, 1)
+    assert got[500].text.split() == ["de", "la"]
+
+
 def test_documents_that_only_repeat_go(spark):
     data = spark.createDataFrame([(1, sentences("e", 9), "x"), (2, sentences("e", 9), "x"), (3, None, "x")], SCHEMA)
     assert sorted(r.doc_id for r in cut_repeated_passages(spark, data, "").collect()) == [1, 3]

@@ -24,6 +24,8 @@ SENTENCE_ENDS = b".!?\n"
 STEM_BYTES = 4
 # Words and stems share this many weights by hash.
 WEIGHTS = 1 << 18
+# Sentences less likely toxic than this do not add up: thousands of them would make any long text toxic.
+LEAST_DOUBT = 0.1
 # Labelled documents used for fitting, chosen by hash of their id.
 TRAINING_ROWS = 6_000
 
@@ -69,6 +71,14 @@ def _logits(s: _Sentences, weights: np.ndarray, bias: float) -> np.ndarray:
     return np.bincount(found // WEIGHTS, weights[found % WEIGHTS], len(s.first)) + bias
 
 
+def _totals(z: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
+    """-log of the chance that a text is clean, for n texts: of its doubtful sentences, or else of its worst one."""
+    each = np.logaddexp(0, z)
+    worst = np.zeros(n)
+    np.maximum.at(worst, text, each)
+    return np.maximum(worst, np.bincount(text, np.where(each >= -np.log1p(-LEAST_DOUBT), each, 0), n))
+
+
 def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 100, step: float = 1.0, sparsity: float = 0.5) -> ToxicityModel:
     """Fit sentence weights to document labels by proximal Adagrad on the noisy-or likelihood.
 
@@ -130,9 +140,10 @@ def score_documents(documents: DataFrame, model: ToxicityModel, least: float = 0
     """documents with `score`, the probability that the text is toxic, and `offending`.
 
     `offending` lists the sentences that alone reach `least`. Whole texts are
-    scored. A null or empty text, or one without words, has score 0 and no
-    offending sentence. Every row is kept, repeated ones too; columns already
-    called `score` or `offending` are replaced.
+    scored, and harmless sentences do not raise the score, however many they are.
+    A null or empty text, or one without words, has score 0 and no offending
+    sentence. Every row is kept, repeated ones too; columns already called
+    `score` or `offending` are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast((model.weights, model.bias))
 
@@ -142,7 +153,7 @@ def score_documents(documents: DataFrame, model: ToxicityModel, least: float = 0
         for _, data, offsets in text_blocks(batch.column(0)):
             s = _sentences(data, offsets)
             z = _logits(s, weights, bias)
-            scores.append(-np.expm1(-np.bincount(s.text, np.logaddexp(0, z), len(offsets) - 1)))
+            scores.append(-np.expm1(-_totals(z, s.text, len(offsets) - 1)))
             hits: list[list[str]] = [[] for _ in offsets[1:]]
             for i in np.flatnonzero(1 / (1 + np.exp(-np.clip(z, -50, 50))) >= least):
                 hits[s.text[i]].append(data[s.start[i] : s.end[i]].tobytes().decode("utf-8", "replace"))

@@ -43,6 +43,15 @@ def test_toxicity_of_odd_texts(spark):
     assert toxicity.score_documents(data.limit(0), model).count() == 0
 
 
+def test_long_harmless_texts_stay_clean(spark):
+    train = made_up_labels()
+    model = toxicity.fit(pa.array([t for t, _ in train]), np.array([y for _, y in train]))
+    rows = [(1, "unseen words. "), (2, "unseen words. " * 60_000), (3, "unseen words. " * 60_000 + "blarg snurf.")]
+    data = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.score for r in toxicity.score_documents(data, model).collect()}
+    assert 0 < got[1] == got[2] < 0.01 and got[3] > 0.5
+
+
 def test_toxicity_without_labels_says_clean():
     for texts, labels in (([], []), (["a", "b"], [0, 0]), ([None, "."], [1, 0])):
         model = toxicity.fit(pa.array(texts, pa.string()), np.array(labels, int))

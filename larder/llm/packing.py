@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -25,51 +24,59 @@ END_ID = 0
 
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
-# Text between white space (as Unicode lists it), with one blank before it; else white space up to the last of a run.
-_BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f" ?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+")
-# Chunks whose ids a task remembers, and the longest one that it does.
-_REMEMBERED = 1 << 18
-_REMEMBERED_CHARS = 64
+# Where byte-level BPE files split a text before they join bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces sent on together.
 _ROWS = 4096
 
 
+def _byte_symbols() -> dict[str, int]:
+    """The character that stands for each byte in a byte-level file: itself if it prints, else the next one from 256 on."""
+    prints = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in prints]
+    return {chr(b): b for b in prints} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def _as_ranks(settings: dict):
+    """The same tokenizer for tiktoken, which is about four times as fast; None if it can't be one.
+
+    It must be plain byte-level BPE whose ids follow the order in which bytes are joined.
+    """
+    import tiktoken
+
+    splits, model = settings.get("pre_tokenizer") or {}, settings["model"]
+    special = {t["content"]: t["id"] for t in settings.get("added_tokens", [])}
+    plain = (
+        splits.get("type") == "ByteLevel" and splits.get("use_regex", True) and not splits.get("add_prefix_space")
+        and not settings.get("normalizer") and model.get("type") == "BPE" and not model.get("ignore_merges")
+        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in settings.get("added_tokens", []))
+    )
+    if not plain:
+        return None
+    joined = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+    if [model["vocab"][m] for m in joined] != list(range(256, 256 + len(joined))):
+        return None
+    symbols = _byte_symbols()
+    ranks = {bytes(symbols[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
 def encoder(tokenizer: bytes) -> Callable[[str], bytes]:
-    """A function from a text to its ids, as little-endian 32-bit numbers, without special tokens.
+    """A function from a text to its ids, as little-endian 32-bit numbers.
 
-    tokenizer is the content of a tokenizers file. Byte-level tokenizers never join
-    characters across the chunks above, so each distinct chunk is encoded once,
-    however often it comes, and a text of any length takes little memory.
+    tokenizer is the content of a tokenizers file, and the ids are those that the library
+    tokenizers gives: without special tokens around the text, but special strings in it count.
     """
     import numpy as np
     import tokenizers
 
+    ranks = _as_ranks(json.loads(tokenizer))
+    if ranks is not None:
+        return lambda text: ranks.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
     loaded = tokenizers.Tokenizer.from_buffer(tokenizer)
     loaded.no_truncation()
     loaded.no_padding()
-    settings = json.loads(tokenizer)
-    splits = settings.get("pre_tokenizer") or {}
-    by_chunk = (splits.get("type") == "ByteLevel" and splits.get("use_regex", True) and not splits.get("add_prefix_space")
-                and not settings.get("normalizer"))
-
-    def encode(text: str) -> bytes:
-        return np.array(loaded.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    if not by_chunk:
-        return encode
-
-    class Known(dict):
-        def __missing__(self, chunk: str) -> bytes:
-            ids = encode(chunk)
-            if len(chunk) <= _REMEMBERED_CHARS:
-                if len(self) >= _REMEMBERED:
-                    self.clear()
-                self[chunk] = ids
-            return ids
-
-    known = Known()
-    return lambda text: b"".join(map(known.__getitem__, _CHUNK.findall(text)))
+    return lambda text: np.array(loaded.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 def cuts(tokens: int, capacity: int = CAPACITY) -> list[int]:

@@ -23,7 +23,9 @@ def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
 
 
-def test_encoding_by_chunks_equals_the_whole_text(tokenizer):
+@pytest.mark.parametrize("name", [packing.TOKENIZER_FILE, "word_bpe_49k.json"])
+def test_ids_are_those_of_the_tokenizers_library(tokenizer, name):
+    tokenizer = os.path.join(os.path.dirname(tokenizer), name)
     with open(tokenizer, "rb") as file:
         encode = packing.encoder(file.read())
     whole = tokenizers.Tokenizer.from_file(tokenizer)

@@ -27,6 +27,8 @@ With K = 32 and T = 14, a pair of similarity 0.8 is overlooked about once in
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -43,13 +45,12 @@ LEADERS_DRAWN = 4
 BITMAP_BITS = 1024
 
 
-def _shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
-    sets = []
+def _shingle_sets(texts: pa.Array, words: int) -> Iterator[list[np.ndarray]]:
+    """Shingles of each text, one block of texts after the other."""
     for _, data, offsets in text_blocks(texts):
         starts, ends, by_text = word_spans(data, offsets, BLANKS)
         hashes = span_hashes(data, starts, ends)
-        sets += [shingle_hashes(hashes[a:b], words) for a, b in zip(by_text[:-1], by_text[1:])]
-    return sets
+        yield [shingle_hashes(hashes[a:b], words) for a, b in zip(by_text[:-1], by_text[1:])]
 
 
 def _signatures(sets: list[np.ndarray], coordinates: int) -> np.ndarray:
@@ -80,12 +81,15 @@ def sketch(documents: DataFrame, shingle_words: int = 5, coordinates: int = COOR
     """doc_id, n_shingles, set_key (equal for equal shingle sets), signature and bitmap of each text."""
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        sets = _shingle_sets(batch.column(0), shingle_words)
-        sizes = np.array([len(s) for s in sets], np.int64)
-        keys = [s.sum(dtype=np.uint64) ^ mix(np.bitwise_xor.reduce(s)[None] + np.uint64(len(s)))[0] if len(s) else np.uint64(0) for s in sets]
+        sizes, keys, signatures, bitmaps = [], [], [], []
+        for sets in _shingle_sets(batch.column(0), shingle_words):
+            sizes += [len(s) for s in sets]
+            keys += [s.sum(dtype=np.uint64) ^ mix(np.bitwise_xor.reduce(s)[None] + np.uint64(len(s)))[0] if len(s) else np.uint64(0) for s in sets]
+            signatures.append(_signatures(sets, coordinates))
+            bitmaps.append(_bitmaps(sets))
         return [
-            pa.array(sizes), pa.array(np.array(keys, np.uint64).view(np.int64)),
-            _lists(_signatures(sets, coordinates)), _lists(_bitmaps(sets)),
+            pa.array(np.array(sizes, np.int64)), pa.array(np.array(keys, np.uint64).view(np.int64)),
+            _lists(np.concatenate(signatures)), _lists(np.concatenate(bitmaps)),
         ]
 
     return with_arrow_columns(
@@ -214,7 +218,8 @@ def _sets_of(ends: DataFrame, known: DataFrame, documents: DataFrame, words: int
     """node and shingles of those of the classes `ends` that are not known yet."""
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        return [pa.array([s.view(np.int64) for s in _shingle_sets(batch.column(0), words)], pa.list_(pa.int64()))]
+        blocks = [pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())) for sets in _shingle_sets(batch.column(0), words)]
+        return [pa.concat_arrays(blocks)]
 
     nodes = saved(ends.join(known, "node", "left_anti").withColumnRenamed("node", "doc_id"), "nodes")
     texts = documents.select("doc_id", "text").join(nodes, "doc_id", "left_semi")

@@ -69,6 +69,7 @@ WF_DM_PRODUCTS = "dds_dm_products_workflow"
 WF_DM_TIMESTAMPS = "dds_dm_timestamps_workflow"
 WF_DM_USERS = "dds_dm_users_workflow"
 WF_DM_ORDERS = "dds_dm_orders_workflow"
+WF_ORDER_STATUS = "dds_order_status_workflow"
 WF_DM_COURIERS = "dds_dm_couriers_workflow"
 WF_FCT_SALES = "dds_fct_product_sales_workflow"
 WF_DM_DELIVERIES = "dds_dm_deliveries_workflow"

@@ -22,12 +22,14 @@ def unwrap_extended_json(text: Column) -> Column:
 def whole_json(text: Column) -> Column:
     """The text as a variant if all of it is one JSON value, else NULL.
 
-    The parser stops after the first value. Inside brackets, whatever follows it
-    would have to be a further element or is an error.
+    The parser stops after the first value and ignores what follows. So the text is
+    read as the first of two elements, of which the second is its own hash: whatever
+    the text holds, it cannot close the list and supply that number itself.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    alone = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
-    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    alone = F.try_variant_get(pair, "$[1]", "bigint") == mark
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def canonical_json(text: Column | str) -> Column:

@@ -52,6 +52,12 @@ def calendar_parts(ts: Column | str) -> dict[str, Column]:
     }
 
 
+def year_month(ts: Column | str) -> Column:
+    """Month of a time or date as the number yyyymm; 0 for NULL."""
+    t = _c(ts)
+    return F.coalesce(F.year(t) * 100 + F.month(t), F.lit(0)).cast("int")
+
+
 def parse_cursor_ts(text: str) -> dt.datetime:
     """Inverse of `format_cursor_ts`, with or without a fraction."""
     for fmt in ("%Y-%m-%d %H:%M:%S.%f", "%Y-%m-%d %H:%M:%S"):

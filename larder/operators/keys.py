@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from larder.session import saved_rows
 
 # Most distinct keys broadcast to prune a large table down to a batch's keys before a
 # join (a few tens of MB of key text). Beyond it, or when the batch size is unknown, the
@@ -38,90 +38,51 @@ def max_id(df: DataFrame, id_col: str = "id") -> int:
     return int(value) if value is not None else 0
 
 
-# Rows numbered by one sort task at most; larger inputs are split into range buckets of
-# about this many rows, numbered bucket by bucket.
-ROWS_PER_BUCKET = 1_000_000
-# Most range buckets (the bucket expression is a balanced comparison tree over them).
-MAX_BUCKETS = 4096
-# Sampled keys per bucket when choosing bucket boundaries.
-SAMPLE_PER_BUCKET = 20
-
-
-def _bucket_of(key: Column, bounds: list, key_type: T.StructType) -> Column:
-    """Index of the range bucket holding `key`: bucket j holds bounds[j-1] <= key < bounds[j]."""
-    literals = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, key_type.fields)])
-                for b in bounds]
-
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key < literals[mid - 1], tree(lo, mid - 1)).otherwise(tree(mid, hi))
-
-    return tree(0, len(literals))
-
-
-def append_surrogate_keys(
-    df: DataFrame, order_by: Sequence[str | Column], start: int = 0, id_col: str = "id",
-    rows_bound: int | None = None,
-) -> DataFrame:
+def append_surrogate_keys(df: DataFrame, order_by: Sequence[str | Column], start: int = 0, id_col: str = "id") -> DataFrame:
     """Number rows start+1, start+2, ... in `order_by` order; equals `row_number()` over that order.
 
-    Every id is a pure function of the input rows, so a task recomputed after
-    an executor loss gives the same ids (no checkpoint is needed):
-
-    * up to `ROWS_PER_BUCKET` rows (`rows_bound`, when the caller knows a
-      bound, else a count) are numbered by one window over a bounded input;
-    * more rows are split into range buckets whose boundaries come from a
-      sample collected once and fixed as literals in the plan. Each row's bucket
-      is a balanced comparison tree over the boundaries; rows are numbered
-      within their bucket (one task per bucket, about `ROWS_PER_BUCKET` rows)
-      and shifted by the sizes of the buckets before it, a table of one row per
-      bucket that is broadcast.
+    Spark deals the rows by ranges of the order to its tasks, each sorts its own, and
+    the result is saved with each row's place in its range. The ranges' sizes, a
+    table of one row for each, then shift these places. No task sees more than its
+    range, and a lost one is read again from the saved rows, so ids never change.
 
     The ordering must be unique.
     """
-    cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    keyed = df.withColumn("_key", F.struct(*[c.alias(f"_k{i}") for i, c in enumerate(cols)]))
-    n = rows_bound if rows_bound is not None and rows_bound <= ROWS_PER_BUCKET else keyed.count()
-    if n <= ROWS_PER_BUCKET:
-        ranked = keyed.withColumn(id_col, F.lit(start) + F.row_number().over(Window.orderBy("_key")))
-        return ranked.drop("_key")
-    buckets = min(MAX_BUCKETS, -(-n // ROWS_PER_BUCKET))
-    fraction = min(1.0, buckets * SAMPLE_PER_BUCKET / n)
-    sample = [r[0] for r in keyed.select("_key").sample(fraction=fraction, seed=17).orderBy("_key").collect()]
-    picks = sorted({len(sample) * i // buckets for i in range(1, buckets)} - {0, len(sample)})
-    bounds = []
-    for i in picks:
-        if not bounds or sample[i] != bounds[-1]:
-            bounds.append(sample[i])
-    key_type = keyed.schema["_key"].dataType
-    bucketed = keyed.withColumn("_b", _bucket_of(F.col("_key"), bounds, key_type))
-    counts = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    ranked = bucketed.withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy("_key")))
-    numbered = ranked.join(F.broadcast(offsets), "_b").withColumn(
-        id_col, F.lit(start) + F.col("_before") + F.col("_rn"))
-    return numbered.drop("_key", "_b", "_rn", "_before")
+    keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    sort = {f"_k{i}": key for i, key in enumerate(keys)}
+    ranged = df.withColumns(sort).repartitionByRange(*sort).sortWithinPartitions(*sort).drop(*sort)
+    # The upper half of this number is the range, the lower one the place in it.
+    placed = saved_rows(ranged.withColumn("_place", F.monotonically_increasing_id()), "numbered")
+    placed = placed.withColumn("_range", F.shiftright("_place", 33))
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    place = F.col("_place") - F.shiftleft("_range", 33)
+    return placed.join(F.broadcast(shifts), "_range").withColumn(
+        id_col, F.lit(start) + F.col("_before") + place + 1).drop("_place", "_range", "_before")
 
 
 def lookup_surrogate(
-    df: DataFrame, dim: DataFrame, on: str | Column, natural_key: str, alias: str, pick: str = "min",
+    df: DataFrame, dim: DataFrame, on: str | Column, natural_key: str, alias: str, pick: str | None = None,
     id_col: str = "id", probe_rows: int | None = None,
 ) -> DataFrame:
     """Left-join one surrogate id per natural key onto `df`; never fans out.
 
-    `pick="min"` takes the first id assigned to the key, `"max"` the last one
-    (a product listed by two restaurants resolves to the later row). Unmatched
-    rows keep a NULL id, for the caller to load, hold as pending or reject.
-    With `probe_rows` (a bound on `df`'s rows) the dimension is first pruned to
-    the keys `df` asks for, so a large dimension is scanned but not shuffled.
+    A dimension that has each natural key once is joined as it is, which lets Spark
+    split a key that holds many rows of `df`. Where a key can repeat, `pick="min"`
+    takes the first id assigned to it and `"max"` the last one (a product listed by
+    two restaurants resolves to the later row). Unmatched rows keep a NULL id, for
+    the caller to load, hold as pending or reject. With `probe_rows` (a bound on
+    `df`'s rows) the dimension is first pruned to the keys `df` asks for, so a
+    large dimension is scanned but not shuffled.
     """
-    agg = F.min(id_col) if pick == "min" else F.max(id_col)
     left_key = F.col(on) if isinstance(on, str) else on
     dim = restrict_to_keys(dim, df.select(left_key.alias(natural_key)), [natural_key], probe_rows)
-    ids = dim.groupBy(natural_key).agg(agg.alias(alias)).withColumnRenamed(natural_key, "_lookup_key")
+    if pick is None:
+        ids = dim.select(F.col(natural_key).alias("_lookup_key"), F.col(id_col).alias(alias))
+    else:
+        agg = F.min(id_col) if pick == "min" else F.max(id_col)
+        ids = dim.groupBy(F.col(natural_key).alias("_lookup_key")).agg(agg.alias(alias))
     return df.join(ids, left_key == ids["_lookup_key"], "left").drop("_lookup_key")
 
 

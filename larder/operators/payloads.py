@@ -11,24 +11,16 @@ from pyspark.sql import types as T
 from larder.functions.json_text import whole_json
 
 
-def _as_found(kind: T.DataType) -> T.DataType:
-    """The type with every scalar left as the JSON value that it is."""
-    if isinstance(kind, T.StructType):
-        return T.StructType([T.StructField(f.name, _as_found(f.dataType), True) for f in kind])
-    return T.ArrayType(_as_found(kind.elementType)) if isinstance(kind, T.ArrayType) else T.VariantType()
-
-
-def _of_type(value: Column, kind: T.DataType) -> Column:
-    """value with each scalar in its wanted type; one of another JSON type becomes NULL.
+def read_as(value: Column, kind: T.DataType) -> Column:
+    """A variant as a column of the wanted type; a scalar of another JSON type becomes NULL.
 
     Text is never taken for a number nor a number for text, and a whole-number
-    field takes no fraction.
+    field takes no fraction. An element of an array that is no object has NULL fields.
     """
     if isinstance(kind, T.StructType):
-        fields = F.struct(*(_of_type(value[f.name], f.dataType).alias(f.name) for f in kind))
-        return F.when(value.isNotNull(), fields)
+        return F.struct(*(read_as(member(value, f.name), f.dataType).alias(f.name) for f in kind))
     if isinstance(kind, T.ArrayType):
-        return F.transform(value, lambda x: _of_type(x, kind.elementType))
+        return F.transform(elements(value), lambda x: read_as(x, kind.elementType))
     found = F.schema_of_variant(value)
     if isinstance(kind, T.StringType):
         fits = found == "STRING"
@@ -39,6 +31,21 @@ def _of_type(value: Column, kind: T.DataType) -> Column:
     return F.when(fits, F.try_variant_get(value, "$", kind.simpleString()))
 
 
+def member(value: Column, name: str) -> Column:
+    """A member of a JSON object, as a variant; NULL if there is none."""
+    return F.try_variant_get(value, f"$['{name}']", "variant")
+
+
+def elements(value: Column) -> Column:
+    """The elements of a JSON array, as variants; NULL for any other value."""
+    return F.when(F.schema_of_variant(value).startswith("ARRAY"), F.try_variant_get(value, "$", "array<variant>"))
+
+
+def is_present(value: Column) -> Column:
+    """Whether a member is there and not JSON null, whatever its type."""
+    return F.coalesce(F.schema_of_variant(value) != "VOID", F.lit(False))
+
+
 def parse_payload(df: DataFrame, text_col: str, schema: T.StructType, alias: str = "p") -> DataFrame:
     """Add struct column `alias` parsed from JSON text, plus `<alias>_malformed`.
 
@@ -46,9 +53,9 @@ def parse_payload(df: DataFrame, text_col: str, schema: T.StructType, alias: str
     whole is not one JSON value. A field of the wrong type is NULL and leaves the
     other fields, and the other elements of its array, as they are.
     """
-    parsed = F.from_json(F.col(text_col), _as_found(schema), {"mode": "PERMISSIVE"})
-    out = df.withColumn("_found", parsed).withColumn(alias, _of_type(F.col("_found"), schema)).drop("_found")
-    return out.withColumn(f"{alias}_malformed", whole_json(F.col(text_col)).isNull() | F.col(alias).isNull())
+    out = df.withColumn("_json", whole_json(F.col(text_col)))
+    return out.withColumn(alias, read_as(F.col("_json"), schema)).withColumn(
+        f"{alias}_malformed", F.col("_json").isNull()).drop("_json")
 
 
 def first_reason(checks: Sequence[tuple[Column, str]]) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder import config as C
@@ -14,6 +14,7 @@ from larder.sources.tables import read_source
 RANK_EVENT = S.struct(("user_id", S.T.LongType()), ("rank_id", S.T.LongType()))
 PAYMENT = S.struct(("product_cost", S.WIDE), ("bonus_payment", S.WIDE))
 PAYMENT_EVENT = S.struct(("order_id", S.T.StringType()), ("product_payments", S.T.ArrayType(PAYMENT)))
+BALANCE_EVENT = S.struct(("user_id", S.T.LongType()), ("balance", S.WIDE))
 ORDER_AMOUNTS = S.struct(("final_status", S.T.StringType()), ("cost", S.WIDE), ("bonus_payment", S.WIDE))
 
 
@@ -69,6 +70,33 @@ def order_bonus_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
     return both.select("order_id", F.inline(issues)).select("issue", "order_id", "order_amount", "event_amount")
 
 
+def month_end_balances(events: DataFrame) -> DataFrame:
+    """Users and the sum of their balances at each month's end, from (user_id, balance, event_ts, id).
+
+    A balance stands until the user's next event. So each user adds to the sum only what
+    changes, in the months that have an event of that user, and the months' changes add up.
+    """
+    month = F.trunc("event_ts", "month").alias("month")
+    last = events.groupBy("user_id", month).agg(F.max(F.struct("event_ts", "id", "balance"))["balance"].alias("balance"))
+    before = F.lag("balance").over(Window.partitionBy("user_id").orderBy("month"))
+    changes = last.select("month", (F.col("balance") - F.coalesce(before, F.lit(0))).alias("change"), before.isNull().cast("int").alias("is_new"))
+    by_month = changes.groupBy("month").agg(
+        F.sum("change").alias("change"), F.sum("is_new").alias("new_users"), F.count(F.lit(1)).alias("users_updated"))
+    # From here on, one row for each month.
+    months = by_month.agg(F.expr("explode(sequence(min(month), max(month), INTERVAL 1 MONTH))").alias("month"))
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return months.join(by_month, "month", "left").select(
+        "month", F.sum("new_users").over(so_far).alias("users"), F.coalesce("users_updated", F.lit(0)).alias("users_updated"),
+        F.sum("change").over(so_far).cast("decimal(18,2)").alias("balance_sum"))
+
+
+def bonus_liability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bonus money owed to users at each month's end."""
+    outbox = read_source(spark, source_dir, "bonus_outbox").where(F.col("event_type") == "user_balance")
+    events = parse_payload(outbox, "event_value", BALANCE_EVENT).where("p.user_id IS NOT NULL AND p.balance IS NOT NULL")
+    return month_end_balances(events.select("p.user_id", "p.balance", "event_ts", "id"))
+
+
 # The same reports stated in DuckDB SQL, to compare with.
 RANK_OF_BONUS_USERS_SQL = """
 WITH e AS (SELECT id, event_ts, CASE WHEN json_valid(event_value) THEN event_value::JSON END AS v
@@ -96,3 +124,12 @@ UNION ALL SELECT 'event_without_order', order_id, NULL, c::DECIMAL(14,2) FROM j
 UNION ALL SELECT 'cost_differs', order_id, cost::DECIMAL(14,2), c::DECIMAL(14,2) FROM j WHERE closed AND c <> cost
 UNION ALL SELECT 'bonus_payment_differs', order_id, paid::DECIMAL(14,2), b::DECIMAL(14,2) FROM j WHERE closed AND b <> paid
 """
+
+BONUS_LIABILITY_SQL = """
+WITH e AS (SELECT id, event_ts, CASE WHEN json_valid(event_value) THEN event_value::JSON END AS v FROM bonus_outbox WHERE event_type = 'user_balance'),
+b AS (SELECT (v->>'user_id')::BIGINT AS u, (v->>'balance')::DECIMAL(28, 10) AS b, event_ts, id, date_trunc('month', event_ts)::DATE AS m FROM e
+      WHERE json_type(v, '$.user_id') IN ('UBIGINT', 'BIGINT') AND json_type(v, '$.balance') IN ('UBIGINT', 'BIGINT', 'DOUBLE')),
+m AS (SELECT unnest(generate_series((SELECT min(m) FROM b), (SELECT max(m) FROM b), INTERVAL 1 MONTH))::DATE AS month),
+k AS (SELECT month, u, arg_max(b.b, (event_ts, id)) AS b, bool_or(b.m = month) AS now FROM m JOIN b ON b.m <= month GROUP BY 1, 2)
+SELECT month, count(*) AS users, count(*) FILTER (now) AS users_updated, sum(b)::DECIMAL(18, 2) AS balance_sum FROM k GROUP BY 1
+"""

@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 from larder import config as C
 from larder import schemas as S
 from larder.functions.money import dec, money, payout, round_ratio, tier_index, tier_value, trunc2
+from larder.functions.times import year_month
 from larder.operators.keys import restrict_to_keys
 from larder.operators.merge import merge_update_measures
 from larder.operators.watermark import batch_extent, next_cursor
 from larder.plans import model as M
+from larder.plans import staging as stg
 from larder.store import Warehouse
 
 SETTLEMENT = "cdm_settlement_report"
@@ -33,6 +35,8 @@ LEDGER = "cdm_courier_ledger"
 MART_REJECTS = "cdm_rejects"
 WF_SETTLEMENT = "cdm_settlement_report_workflow"
 WF_LEDGER = "cdm_courier_ledger_workflow"
+MONTH = stg.MONTH
+MART_SCHEMAS = {SETTLEMENT: S.SETTLEMENT, LEDGER: S.LEDGER}
 
 
 # ---------------------------------------------------------------- settlement
@@ -195,68 +199,78 @@ def _replace_rejects(wh: Warehouse, mart: str, key: Sequence[str], recomputed: D
     wh.replace(name, others.select(*S.MART_REJECTS.names).unionByName(rejects))
 
 
-def refresh_settlement(wh: Warehouse, count: str = "units", key: str = "surrogate",
-                       table: str = SETTLEMENT, workflow_key: str = WF_SETTLEMENT) -> None:
-    """Bring the settlement mart up to date with the facts added since its cursor.
+def _write_months(wh: Warehouse, table: str, touched: DataFrame, month: Column, merge) -> None:
+    """Merge into the months of mart `table` that the `touched` groups lie in, and write only those."""
+    months = [r[0] for r in touched.select(month).distinct().collect()]
+    merged = merge(wh.table(table, MART_SCHEMAS[table], months))
+    wh.replace_parts(table, merged.withColumn(MONTH, month), MONTH, months, id_col="id")
 
-    Only the (restaurant, day) groups that new facts touch are recomputed, each
+
+def refresh_settlement(wh: Warehouse) -> None:
+    """Bring the settlement mart up to date with new facts and with orders whose status has changed.
+
+    Only the (restaurant, day) groups that these touch are recomputed, each
     in full from all facts, then merged on the key: measures update, the name
-    and mart row id stay, untouched rows are kept, and a day that no longer
-    passes the mart's checks leaves it. Equal to a full recompute.
+    and mart row id stay, and untouched rows are kept. A day that has no closed
+    sales any more, or no longer passes the mart's checks, leaves it. Equal to a
+    full recompute; only the touched months are written.
 
     Each step is pruned to what it needs, with the sizes it knows as broadcast
     bounds: the new facts' orders and times, the touched days' times, the
     touched restaurants' closed orders, and only then those orders' facts.
     """
     facts = M.table(wh, M.FCT_PRODUCT_SALES)
-    saved = wh.cursor(workflow_key)
+    saved = wh.cursor(WF_SETTLEMENT)
     cursor = int(saved) if saved else C.FIRST_ID_CURSOR
     new = facts.where(F.col("id") > F.lit(cursor))
     hi, n = batch_extent(new, "id")
-    if n:
+    moved = wh.table(M.ORDERS_TO_RESETTLE, S.DM_ORDERS)
+    moved_n = moved.count()
+    if n or moved_n:
         orders, times = M.table(wh, M.DM_ORDERS), M.table(wh, M.DM_TIMESTAMPS)
         new_orders = restrict_to_keys(orders, new.select(F.col("order_id").alias("id")), ["id"], n)
-        new_times = restrict_to_keys(times, new_orders.select(F.col("timestamp_id").alias("id")), ["id"], n)
-        touched = sales_by_day(new, new_orders, new_times).select("rid", "settlement_date").distinct()
+        groups = new_orders.select("restaurant_id", "timestamp_id").unionByName(moved.select("restaurant_id", "timestamp_id"))
+        new_times = restrict_to_keys(times, groups.select(F.col("timestamp_id").alias("id")), ["id"], n + moved_n)
+        touched = groups.join(new_times.select(F.col("id").alias("timestamp_id"), "date"), "timestamp_id").select(
+            F.col("restaurant_id").alias("rid"), F.col("date").alias("settlement_date")).distinct()
         touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
-        groups = touched.count()
-        day_times = restrict_to_keys(times, touched.select(F.col("settlement_date").alias("date")), ["date"], groups)
+        groups_n = touched.count()
+        day_times = restrict_to_keys(times, touched.select(F.col("settlement_date").alias("date")), ["date"], groups_n)
         group_orders = restrict_to_keys(orders, touched.select(F.col("rid").alias("restaurant_id")),
-                                        ["restaurant_id"], groups)
+                                        ["restaurant_id"], groups_n)
         group_orders = group_orders.join(day_times.select(F.col("id").alias("timestamp_id")), "timestamp_id",
                                          "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
         group_facts = restrict_to_keys(facts, group_orders.select(F.col("id").alias("order_id")), ["order_id"],
                                        group_orders.count())
         lines = sales_by_day(group_facts, group_orders, day_times).join(touched, ["rid", "settlement_date"],
                                                                          "left_semi")
-        rows = settlement_rows(lines, M.table(wh, M.DM_RESTAURANTS), count, key).persist(StorageLevel.MEMORY_AND_DISK)
-        good, rejects = split_checked(rows, S.SETTLEMENT_MEASURES, S.SETTLEMENT_KEY, table)
-        _replace_rejects(wh, table, S.SETTLEMENT_KEY, rows, rejects)
-        target = wh.table(table, S.SETTLEMENT)
-        merged = merge_update_measures(target, good, S.SETTLEMENT_KEY, S.SETTLEMENT_MEASURES,
-                                       start=wh.high_id(table), recomputed=rows)
-        wh.replace(table, merged, id_col="id")
+        rows = settlement_rows(lines, M.table(wh, M.DM_RESTAURANTS)).persist(StorageLevel.MEMORY_AND_DISK)
+        good, rejects = split_checked(rows, S.SETTLEMENT_MEASURES, S.SETTLEMENT_KEY, SETTLEMENT)
+        recomputed = touched.select(F.col("rid").cast("string").alias("restaurant_id"), "settlement_date")
+        _replace_rejects(wh, SETTLEMENT, S.SETTLEMENT_KEY, recomputed, rejects)
+        _write_months(wh, SETTLEMENT, touched, year_month("settlement_date"), lambda target: merge_update_measures(
+            target, good, S.SETTLEMENT_KEY, S.SETTLEMENT_MEASURES, start=wh.high_id(SETTLEMENT), recomputed=recomputed))
+        if moved_n:
+            wh.replace(M.ORDERS_TO_RESETTLE, moved.limit(0))
         rows.unpersist()
         group_orders.unpersist()
         touched.unpersist()
     if n or saved is None:
-        wh.save_cursor(workflow_key, "last_loaded_fact_id", str(next_cursor(cursor, hi)))
+        wh.save_cursor(WF_SETTLEMENT, "last_loaded_fact_id", str(next_cursor(cursor, hi)))
 
 
-def refresh_ledger(wh: Warehouse, commission_on: str = "tips", table: str = LEDGER,
-                   workflow_key: str = WF_LEDGER, withdrawn: DataFrame | None = None) -> None:
+def refresh_ledger(wh: Warehouse, withdrawn: DataFrame | None = None) -> None:
     """Bring the courier ledger up to date with the deliveries added since its cursor.
 
     A new or late delivery can move its courier-month across a tier edge, which
     reprices every delivery of that month, so touched months are recomputed
-    whole: from the touched couriers' deliveries, their orders and those
-    orders' times, each pruned with a known size as its broadcast bound.
+    whole, from the months of the delivery fact that they lie in.
     `withdrawn` holds rows taken out of the delivery fact since the last
     refresh; their months are recomputed too, and one left without deliveries,
     or failing the mart's checks, leaves the ledger.
     """
     deliveries = M.table(wh, M.DM_DELIVERIES)
-    saved = wh.cursor(workflow_key)
+    saved = wh.cursor(WF_LEDGER)
     cursor = int(saved) if saved else C.FIRST_ID_CURSOR
     new = deliveries.where(F.col("id") > F.lit(cursor))
     hi, n = batch_extent(new, "id")
@@ -264,30 +278,25 @@ def refresh_ledger(wh: Warehouse, commission_on: str = "tips", table: str = LEDG
     if withdrawn is not None:
         moved, moved_n = new.unionByName(withdrawn), n + withdrawn.count()
     if moved_n:
-        orders, times = M.table(wh, M.DM_ORDERS), M.table(wh, M.DM_TIMESTAMPS)
         couriers = M.table(wh, M.DM_COURIERS)
         keys = ["cid", "settlement_year", "settlement_month"]
-        new_orders = restrict_to_keys(orders, moved.select(F.col("order_id").alias("id")), ["id"], moved_n)
-        new_times = restrict_to_keys(times, new_orders.select(F.col("timestamp_id").alias("id")), ["id"], moved_n)
-        touched = deliveries_by_month(moved, new_orders, new_times).select(*keys).distinct()
+        year, month_of_year = F.floor(F.col(MONTH) / 100).cast("int"), (F.col(MONTH) % 100).cast("int")
+        touched = M.with_order_month(wh, moved, moved_n).select(
+            F.col("courier_id").alias("cid"), year.alias("settlement_year"), month_of_year.alias("settlement_month")).distinct()
         touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
-        groups = touched.count()
-        courier_rows = restrict_to_keys(deliveries, touched.select(F.col("cid").alias("courier_id")),
-                                        ["courier_id"], groups).persist(StorageLevel.MEMORY_AND_DISK)
-        rows_n = courier_rows.count()
-        their_orders = restrict_to_keys(orders, courier_rows.select(F.col("order_id").alias("id")), ["id"], rows_n)
-        their_times = restrict_to_keys(times, their_orders.select(F.col("timestamp_id").alias("id")), ["id"], rows_n)
-        month = deliveries_by_month(courier_rows, their_orders, their_times).join(touched, keys, "left_semi")
-        rows = ledger_rows(month, couriers, commission_on).persist(StorageLevel.MEMORY_AND_DISK)
-        good, rejects = split_checked(rows, S.LEDGER_MEASURES, S.LEDGER_KEY, table)
+        month = F.col("settlement_year") * 100 + F.col("settlement_month")
+        months = [r[0] for r in touched.select(month).distinct().collect()]
+        # The fact is stored by these months, so nothing else of a courier's history is read.
+        held = restrict_to_keys(wh.table(M.DM_DELIVERIES, S.DM_DELIVERIES, months),
+                                touched.select(F.col("cid").alias("courier_id")), ["courier_id"], touched.count())
+        deliveries_of = deliveries_by_month(held, M.table(wh, M.DM_ORDERS), M.table(wh, M.DM_TIMESTAMPS)).join(touched, keys, "left_semi")
+        rows = ledger_rows(deliveries_of, couriers).persist(StorageLevel.MEMORY_AND_DISK)
+        good, rejects = split_checked(rows, S.LEDGER_MEASURES, S.LEDGER_KEY, LEDGER)
         recomputed = touched.join(couriers.select(F.col("id").alias("cid"), "courier_id"), "cid").select(*S.LEDGER_KEY)
-        _replace_rejects(wh, table, S.LEDGER_KEY, recomputed, rejects)
-        target = wh.table(table, S.LEDGER)
-        merged = merge_update_measures(target, good, S.LEDGER_KEY, S.LEDGER_MEASURES, start=wh.high_id(table),
-                                       recomputed=recomputed)
-        wh.replace(table, merged, id_col="id")
+        _replace_rejects(wh, LEDGER, S.LEDGER_KEY, recomputed, rejects)
+        _write_months(wh, LEDGER, touched, month.cast("int"), lambda target: merge_update_measures(
+            target, good, S.LEDGER_KEY, S.LEDGER_MEASURES, start=wh.high_id(LEDGER), recomputed=recomputed))
         rows.unpersist()
-        courier_rows.unpersist()
         touched.unpersist()
     if n or saved is None:
-        wh.save_cursor(workflow_key, "last_loaded_delivery_id", str(next_cursor(cursor, hi)))
+        wh.save_cursor(WF_LEDGER, "last_loaded_delivery_id", str(next_cursor(cursor, hi)))

@@ -9,6 +9,8 @@ with the next surrogate ids, and saves its cursor last.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,9 @@ from pyspark.sql import functions as F
 from larder import config as C
 from larder import schemas as S
 from larder.functions.money import money
-from larder.functions.times import calendar_parts, cut_to_seconds, ntz, parse_ts_iso, parse_ts_strict
+from larder.functions.times import (
+    calendar_parts, cut_to_seconds, ntz, object_id_period, parse_ts_iso, parse_ts_strict, year_month,
+)
 from larder.operators.keys import all_resolved_per_group, lookup_surrogate, restrict_to_keys
 from larder.operators.merge import merge_insert_if_absent, reduce_earliest
 from larder.operators.payloads import explode_lines, first_reason, parse_payload, payload_checks
@@ -35,6 +39,7 @@ DM_COURIERS = "dm_couriers"
 FCT_PRODUCT_SALES = "fct_product_sales"
 DM_DELIVERIES = "dm_deliveries"
 CORRECTED_DELIVERIES = "dm_deliveries_corrected"
+ORDERS_TO_RESETTLE = "dm_orders_to_resettle"
 
 TABLE_SCHEMAS = {
     DM_USERS: S.DM_USERS,
@@ -55,13 +60,15 @@ def table(wh: Warehouse, name: str) -> DataFrame:
 class _Delta:
     """Staged rows past a builder's cursor, plus the cursor bookkeeping."""
 
-    def __init__(self, wh: Warehouse, staged: DataFrame, workflow_key: str, rows: DataFrame | None = None):
+    def __init__(self, wh: Warehouse, staged: DataFrame, workflow_key: str, rows: DataFrame | None = None,
+                 also: DataFrame | None = None):
         self.wh, self.key = wh, workflow_key
         saved = wh.cursor(workflow_key)
         self.cursor = int(saved) if saved else C.FIRST_ID_CURSOR
         self.known = saved is not None
-        self.staged = staged
         self.rows = scan_staged_delta(staged, self.cursor) if rows is None else rows
+        if also is not None:
+            self.rows = self.rows.unionByName(also.select(*staged.columns)).dropDuplicates(["id"])
         self.hi, self.n = batch_extent(self.rows, "id")
         self.waiting = 0
 
@@ -75,18 +82,34 @@ class _Delta:
         """Upper bound on the records this run looks at: the delta plus the pending ones."""
         return self.n + self.waiting
 
-    def with_pending(self, target: str, key: str) -> DataFrame:
-        """The delta plus the staged rows of records pending for `target` (re-read as staged now)."""
-        key_type = self.staged.schema[key].dataType
-        waiting = pending_of(self.wh, target).select(F.col("record_id").cast(key_type).alias(key)).distinct()
-        retry = self.staged.join(waiting, key, "left_semi")
-        return self.rows.unionByName(retry).dropDuplicates([key])
+    def with_pending(self, target: str, key: str, staged: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The delta plus the staged rows of records pending for `target` (re-read as staged now).
+
+        `staged` takes the waiting records (record_id) and returns the staged rows of
+        the folders that hold them, so a retry does not read the whole staging table.
+        """
+        waiting = pending_of(self.wh, target).select("record_id").distinct()
+        if not self.waiting:
+            return self.rows
+        rows = staged(waiting).select(*self.rows.columns)
+        again = waiting.select(F.col("record_id").cast(rows.schema[key].dataType).alias(key))
+        return self.rows.unionByName(rows.join(again, key, "left_semi")).dropDuplicates([key])
 
     def done(self) -> None:
         if self.n or not self.known:
             self.wh.save_cursor(self.key, C.CURSOR_ID, str(next_cursor(self.cursor, self.hi)))
 
 
+def _staged_orders(wh: Warehouse, records: DataFrame, id_col: str = "record_id") -> DataFrame:
+    """Staged orders of the creation periods of some order ids."""
+    return wh.table(stg.STG_ORDERS, S.STAGED_DOCUMENTS, stg.periods_of(records, id_col))
+
+
+def orders_of(wh: Warehouse, records: DataFrame, id_col: str) -> DataFrame:
+    """Loaded orders of the creation periods of some order ids."""
+    return wh.table(DM_ORDERS, S.DM_ORDERS, stg.periods_of(records, id_col))
+
+
 def _persist_counted(marked: DataFrame) -> tuple[DataFrame, int, int]:
     """Persist parsed rows and count (rejected, accepted) in the same pass that fills the cache."""
     marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
@@ -108,7 +131,12 @@ def _append_new(wh: Warehouse, name: str, rows: DataFrame, key, bound: int | Non
     """
     fresh = merge_insert_if_absent(table(wh, name), rows, key, id_col="id", id_order=order, batch_rows=bound,
                                    restrict_on=restrict_on, start=wh.high_id(name))
-    wh.append(name, fresh, skip_empty=True, id_col="id")
+    if name == DM_ORDERS:
+        wh.append_parts(name, fresh.withColumn(stg.PERIOD, object_id_period("order_key", stg.PERIOD_DAYS)), stg.PERIOD, id_col="id")
+    elif name == DM_DELIVERIES:
+        wh.append_parts(name, with_order_month(wh, fresh, bound), stg.MONTH, id_col="id")
+    else:
+        wh.append(name, fresh, skip_empty=True, id_col="id")
 
 
 def build_users(wh: Warehouse) -> None:
@@ -178,9 +206,12 @@ def build_products(wh: Warehouse) -> None:
     d.done()
 
 
-def build_timestamps(wh: Warehouse) -> None:
-    """Calendar dimension: one row per distinct valid order time, whatever the order's status."""
-    d = _Delta(wh, wh.table(stg.STG_ORDERS, S.ENVELOPE), C.WF_DM_TIMESTAMPS)
+def build_timestamps(wh: Warehouse, also: DataFrame | None = None) -> None:
+    """Calendar dimension: one row per distinct valid order time, whatever the order's status.
+
+    `also` adds staged orders to read besides those past the cursor.
+    """
+    d = _Delta(wh, wh.table(stg.STG_ORDERS, S.ENVELOPE), C.WF_DM_TIMESTAMPS, also=also)
     if d.n:
         p = parse_payload(d.rows, "object_value", S.ORDER_DATE_PAYLOAD)
         ts = parse_ts_strict("p.date")
@@ -198,19 +229,26 @@ def build_timestamps(wh: Warehouse) -> None:
     d.done()
 
 
-def build_orders(wh: Warehouse) -> None:
+def judged_orders(staged: DataFrame) -> DataFrame:
+    """Staged orders with their payload `p` and the reason why it cannot be loaded, if there is one."""
+    p = parse_payload(staged, "object_value", S.ORDER_PAYLOAD)
+    checks = payload_checks("p", ["_id", "final_status", "date", "restaurant.id", "user.id"])
+    checks.append((parse_ts_strict("p.date").isNotNull(), "date is not yyyy-MM-dd HH:mm:ss"))
+    return p.withColumn("reason", first_reason(checks))
+
+
+def build_orders(wh: Warehouse, also: DataFrame | None = None) -> None:
     """Order dimension: resolve restaurant, time and user; hold the rest as pending.
 
     Pending orders are re-read from staging each run, so the version loaded is
-    the one staged when the last parent arrives.
+    the one staged when the last parent arrives. `also` adds staged orders to read
+    besides those past the cursor.
     """
     target = DM_ORDERS
-    d = _Delta(wh, wh.table(stg.STG_ORDERS, S.ENVELOPE), C.WF_DM_ORDERS)
+    d = _Delta(wh, wh.table(stg.STG_ORDERS, S.ENVELOPE), C.WF_DM_ORDERS, also=also)
     if d.count_pending(target) or d.n:
-        cand = d.with_pending(target, "object_id")
-        p = parse_payload(cand, "object_value", S.ORDER_PAYLOAD)
-        checks = payload_checks("p", ["_id", "final_status", "date", "restaurant.id", "user.id"])
-        marked, bad, good = _persist_counted(p.withColumn("reason", first_reason(checks)))
+        cand = d.with_pending(target, "object_id", lambda waiting: _staged_orders(wh, waiting))
+        marked, bad, good = _persist_counted(judged_orders(cand))
         quarantine(wh, _reject(marked, target, F.col("object_id")), known_empty=not bad)
         ok = marked.where(F.col("reason").isNull())
         ok = lookup_surrogate(ok, table(wh, DM_RESTAURANTS), "p.restaurant.id", "restaurant_id", "rid",
@@ -234,6 +272,27 @@ def build_orders(wh: Warehouse) -> None:
     d.done()
 
 
+def carry_order_status(wh: Warehouse, changed: DataFrame) -> None:
+    """Give loaded orders the status of their newest staged version, `changed`; all else stays.
+
+    A version that the order builder would reject changes nothing. Orders whose status
+    moves are noted in `ORDERS_TO_RESETTLE` first, so that their restaurant days are
+    settled anew even if the run stops in between. Only the creation periods of
+    these orders are rewritten.
+    """
+    news = judged_orders(changed).where(F.col("reason").isNull()).select(
+        F.col("p._id").alias("order_key"), F.col("p.final_status").alias("new_status"))
+    loaded = orders_of(wh, changed, "object_id").join(news, "order_key")
+    moved = loaded.where(F.col("order_status") != F.col("new_status")).persist(StorageLevel.MEMORY_AND_DISK)
+    if wh.append(ORDERS_TO_RESETTLE, moved.select(*S.DM_ORDERS.names), skip_empty=True):
+        periods = stg.periods_of(moved, "order_key")
+        orders = wh.table(DM_ORDERS, S.DM_ORDERS, periods).join(moved.select("order_key", "new_status"), "order_key", "left")
+        orders = orders.withColumn("order_status", F.coalesce("new_status", "order_status")).select(
+            *S.DM_ORDERS.names, object_id_period("order_key", stg.PERIOD_DAYS).alias(stg.PERIOD))
+        wh.replace_parts(DM_ORDERS, orders, stg.PERIOD, periods, id_col="id")
+    moved.unpersist()
+
+
 def build_couriers(wh: Warehouse) -> None:
     """Courier dimension from staged snapshots, active from the load time cut to seconds."""
     d = _Delta(wh, wh.table(stg.STG_COURIERS, S.ENVELOPE), C.WF_DM_COURIERS)
@@ -275,6 +334,11 @@ def sales_event_checks(alias: str = "p") -> list:
     return checks
 
 
+def judged_events(events: DataFrame) -> DataFrame:
+    """Outbox events with their payload `p` and the reason why they cannot be loaded, if there is one."""
+    return parse_payload(events, "event_value", S.SALES_EVENT).withColumn("reason", first_reason(sales_event_checks()))
+
+
 def resolve_sales(events: DataFrame, orders: DataFrame, products: DataFrame, bound: int | None = None):
     """(lines ready to load, held (record_id, missing)) of well-formed sales events.
 
@@ -320,9 +384,9 @@ def build_product_sales(wh: Warehouse, also: DataFrame | None = None) -> None:
         rows = rows.unionByName(extra).dropDuplicates(["id"])
     d = _Delta(wh, staged, C.WF_FCT_SALES, rows=rows)
     if d.count_pending(target) or d.n:
-        cand = d.with_pending(target, "id")
-        p = parse_payload(cand, "event_value", S.SALES_EVENT)
-        marked, bad, good = _persist_counted(p.withColumn("reason", first_reason(sales_event_checks())))
+        cand = d.with_pending(target, "id", lambda waiting: wh.table(
+            stg.STG_EVENTS, S.OUTBOX, stg.id_blocks_of(waiting, "record_id")))
+        marked, bad, good = _persist_counted(judged_events(cand))
         quarantine(wh, _reject(marked, target, F.col("id")), known_empty=not bad)
         ready, held = resolve_sales(marked.where(F.col("reason").isNull()), table(wh, DM_ORDERS),
                                     table(wh, DM_PRODUCTS), d.bound)
@@ -332,6 +396,14 @@ def build_product_sales(wh: Warehouse, also: DataFrame | None = None) -> None:
     d.done()
 
 
+def with_order_month(wh: Warehouse, rows: DataFrame, bound: int | None) -> DataFrame:
+    """rows (with order_id) and the month of their order, in which their courier is paid."""
+    orders = restrict_to_keys(table(wh, DM_ORDERS), rows.select(F.col("order_id").alias("id")), ["id"], bound)
+    times = table(wh, DM_TIMESTAMPS).select(F.col("id").alias("timestamp_id"), year_month("ts").alias(stg.MONTH))
+    months = orders.select(F.col("id").alias("order_id"), "timestamp_id").join(times, "timestamp_id").drop("timestamp_id")
+    return rows.join(months, "order_id").select(*rows.columns, stg.MONTH)
+
+
 def note_corrected_deliveries(wh: Warehouse, feed: DataFrame) -> None:
     """Record the deliveries that a later fetch in `feed` changes, with the fact rows of the older one.
 
@@ -341,7 +413,8 @@ def note_corrected_deliveries(wh: Warehouse, feed: DataFrame) -> None:
     is recorded with its key alone.
     """
     n = feed.count()
-    changed = stg.latest_deliveries(wh, feed, n).where(F.col("object_value") != F.col("staged_value"))
+    months = stg.delivery_months(wh, feed, n)
+    changed = stg.latest_deliveries(wh, feed, n, months).where(F.col("object_value") != F.col("staged_value"))
     changed = changed.select(F.col("object_id").alias("delivery_key"))
     loaded = restrict_to_keys(table(wh, DM_DELIVERIES), changed, ["delivery_key"], n)
     wh.append(CORRECTED_DELIVERIES, changed.join(loaded, "delivery_key", "left").select(*S.DM_DELIVERIES.names),
@@ -356,15 +429,18 @@ def corrected_deliveries(wh: Warehouse) -> DataFrame:
 def withdraw_corrected_deliveries(wh: Warehouse) -> None:
     """Take corrected deliveries out of the fact and hold them as pending, so the next build loads them as staged.
 
-    Rewrites the delivery fact, but only when there is a correction.
+    Only the months of their orders are rewritten.
     """
-    keys = corrected_deliveries(wh).select("delivery_key").distinct()
+    corrected = corrected_deliveries(wh)
+    keys = corrected.select("delivery_key").distinct()
     if keys.isEmpty():
         return
     again = keys.select(F.col("delivery_key").alias("record_id"), F.lit("later fetch").alias("missing"))
     replace_pending(wh, DM_DELIVERIES, pending_of(wh, DM_DELIVERIES).unionByName(again))
-    rest = table(wh, DM_DELIVERIES).join(keys, "delivery_key", "left_anti")
-    wh.replace(DM_DELIVERIES, rest.select(*S.DM_DELIVERIES.names), id_col="id")
+    dated = with_order_month(wh, corrected.where(F.col("order_id").isNotNull()), corrected.count())
+    for month in [r[0] for r in dated.select(stg.MONTH).distinct().collect()]:
+        rest = wh.table(DM_DELIVERIES, S.DM_DELIVERIES, [month]).join(keys, "delivery_key", "left_anti")
+        wh.replace_parts(DM_DELIVERIES, rest.select(*S.DM_DELIVERIES.names, F.lit(month).alias(stg.MONTH)), stg.MONTH, [month], id_col="id")
 
 
 def forget_corrected_deliveries(wh: Warehouse) -> None:
@@ -377,9 +453,11 @@ def forget_corrected_deliveries(wh: Warehouse) -> None:
 def build_deliveries(wh: Warehouse) -> None:
     """Delivery fact: resolve courier and order; two deliveries of one order give two rows."""
     target = DM_DELIVERIES
-    d = _Delta(wh, wh.table(stg.STG_DELIVERIES, S.ENVELOPE), C.WF_DM_DELIVERIES)
+    staged = wh.table(stg.STG_DELIVERIES, S.ENVELOPE)
+    d = _Delta(wh, staged, C.WF_DM_DELIVERIES)
     if d.count_pending(target) or d.n:
-        cand = d.with_pending(target, "object_id")
+        cand = d.with_pending(target, "object_id", lambda waiting: wh.table(
+            stg.STG_DELIVERIES, S.ENVELOPE, stg.delivery_months(wh, waiting, d.waiting, "record_id")))
         p = parse_payload(cand, "object_value", S.DELIVERY_PAYLOAD)
         ts = parse_ts_iso("p.delivery_ts")
         fields = ["delivery_id", "order_id", "courier_id", "delivery_ts", "address", "rate", "sum", "tip_sum"]

@@ -9,6 +9,7 @@ cursor, so a stop anywhere leaves a state the rerun absorbs.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -67,8 +68,12 @@ def run_marts(wh: Warehouse, parallel: bool = True) -> None:
     run_wave([lambda: MT.refresh_settlement(wh), lambda: MT.refresh_ledger(wh)], parallel)
 
 
-def run_warehouse(wh: Warehouse, src: Sources, parallel: bool = True) -> Warehouse:
-    """One scheduled run: every staging job, the eight builders, both marts."""
+def run_warehouse(wh: Warehouse, src: Sources, parallel: bool = True, run_time: dt.datetime | None = None) -> Warehouse:
+    """One scheduled run: every staging job, the eight builders, both marts.
+
+    With `run_time`, records held back for a parent note how long they have waited.
+    """
+    wh.run_time = run_time
     run_wave(staging_wave(wh, src), parallel)
     run_model(wh, parallel)
     run_marts(wh, parallel)

@@ -10,24 +10,28 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder import config as C
 from larder import schemas as S
+from larder.functions.json_text import whole_json
 from larder.functions.times import ntz, parse_ts_iso
 from larder.operators.envelope import stage_envelope
 from larder.operators.keys import append_surrogate_keys
 from larder.operators.merge import merge_insert_if_absent, merge_upsert, reduce_earliest, reduce_latest
-from larder.operators.payloads import explode_lines, parse_payload
-from larder.operators.quality import check_rule, duplicate_keys, not_null_rule, orphans, violations
+from larder.operators.payloads import elements, is_present, member, parse_payload, read_as
+from larder.operators.quality import check_rule, duplicate_keys, orphans, violations
 from larder.operators.watermark import high_water_marks
 from larder.plans import analysis as AN
+from larder.plans import corrections
 from larder.plans import marts as MT
 from larder.plans import model as M
 from larder.plans import staging as stg
-from larder.plans.bookkeeping import QUARANTINE, all_pending, pending_of
-from larder.plans.pipeline import fresh_warehouse, run_until_done, run_warehouse
+from larder.plans.bookkeeping import QUARANTINE, all_pending, pending_of, waiting_records
+from larder.plans.pipeline import (
+    fresh_warehouse, run_model, run_until_done, run_warehouse, run_wave, staging_wave,
+)
 from larder.session import new_work_folder
 from larder.sources.cursors import bounded_batch, read_in_batches, scan_staged_delta, scan_ts_cursor, scan_typed_events
 from larder.sources.tables import Sources, read_source
@@ -141,6 +145,12 @@ def filter_closed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
                             M.table(wh, M.DM_USERS))
 
 
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Of the users who first ordered in a month, how many ordered again in each later month, and for how much."""
+    wh = loaded_warehouse(spark, source_dir)
+    return AN.customer_retention(M.table(wh, M.FCT_PRODUCT_SALES), M.table(wh, M.DM_ORDERS), M.table(wh, M.DM_TIMESTAMPS))
+
+
 # ---------------------------------------------------------------- model tables
 def _model_table(name: str, drop: tuple[str, ...] = ()):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -279,6 +289,41 @@ def retry_late_parents(spark: SparkSession, source_dir: str) -> DataFrame:
         "order_key", "missing", "order_status")
 
 
+def replay_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records repaired after a full run because only a fraction of a second kept them out, and what then loads with them."""
+    wh = loaded_warehouse(spark, source_dir).branch(new_work_folder(spark, "replay"))
+    return corrections.replay_quarantine(wh)
+
+
+# When the runs take place over which `pending_age` follows waiting records.
+FOLLOWED_RUNS = (dt.datetime(2022, 7, 1), dt.datetime(2023, 1, 1), dt.datetime(2023, 7, 1), dt.datetime(2024, 1, 1))
+
+
+def pending_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records still held back after four runs, with the runs and days that each has waited for its parent.
+
+    A long wait points to a parent that will never arrive. The last run sees everything.
+    """
+    src = Sources.from_folder(spark, source_dir)
+    wh = fresh_warehouse(spark, "ages")
+    for run_time in FOLLOWED_RUNS:
+        seen = src if run_time == FOLLOWED_RUNS[-1] else src.seen_before(run_time)
+        wh.run_time = run_time
+        run_wave(staging_wave(wh, seen))
+        run_model(wh)
+    return waiting_records(wh).select(
+        "target", "record_id", "missing", "runs", "waiting_since",
+        F.date_diff(ntz(FOLLOWED_RUNS[-1]), "waiting_since").alias("waited_days"))
+
+
+def settle_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restaurant days whose settlement changes once the orders' later versions are known.
+
+    The first load knows only the earliest version of each order.
+    """
+    return corrections.settle_in_two_loads(fresh_warehouse(spark, "status"), Sources.from_folder(spark, source_dir))
+
+
 def refresh_settlement_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """The settlement mart after a full first run and an incremental second run."""
     _, wh = _two_runs(spark, source_dir, "settle2")
@@ -360,31 +405,34 @@ def stage_envelope_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage_envelope(read_source(spark, source_dir, "order_docs"), "object_id", "doc", "update_ts")
 
 
-def _valid_sales_events(spark: SparkSession, source_dir: str) -> DataFrame:
+def _sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(event_id, position, item) of every product_payments element of the bonus transactions that are valid JSON."""
     outbox = read_source(spark, source_dir, "bonus_outbox").where(F.col("event_type") == C.SALES_EVENT_TYPE)
-    return parse_payload(outbox, "event_value", S.SALES_EVENT).where(~F.col("p_malformed"))
+    lines = outbox.select("id", elements(member(whole_json(F.col("event_value")), "product_payments")).alias("lines"))
+    return lines.select(F.col("id").alias("event_id"), F.posexplode("lines").alias("position", "item"))
+
+
+def _line_field(name: str, kind) -> Column:
+    return read_as(member(F.col("item"), name), kind)
 
 
 def json_explode(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per product_payments line of each well-formed bonus transaction."""
-    lines = explode_lines(_valid_sales_events(spark, source_dir), "p.product_payments")
-    return lines.select(
-        F.col("id").alias("event_id"), F.col("position").cast("int"), F.col("item.product_id").alias("product_id"),
-        F.col("item.quantity").cast("int").alias("quantity"),
-        F.col("item.product_cost").cast("decimal(14,2)").alias("product_cost"))
+    """One row per product_payments line of each bonus transaction; what a line lacks is null."""
+    return _sales_lines(spark, source_dir).select(
+        "event_id", "position", _line_field("product_id", S.T.StringType()).alias("product_id"),
+        _line_field("quantity", S.T.LongType()).cast("int").alias("quantity"),
+        _line_field("product_cost", S.WIDE).cast(S.MONEY).alias("product_cost"))
 
 
 def sales_line_rules() -> list:
-    rules = [not_null_rule(F.col(f"item.{f}"), f"not_null:{f}") for f in S.PRODUCT_PAYMENT_FIELDS]
-    rules += [check_rule(F.col(f"item.{f}") >= 0, f"check:{f} >= 0") for f in M.NON_NEGATIVE_LINE_FIELDS]
+    rules = [(f"not_null:{f}", is_present(member(F.col("item"), f))) for f in S.PRODUCT_PAYMENT_FIELDS]
+    rules += [check_rule(_line_field(f, S.WIDE) >= 0, f"check:{f} >= 0") for f in M.NON_NEGATIVE_LINE_FIELDS]
     return rules
 
 
 def check_row_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales lines breaking a not-null or non-negative rule, with the sorted rule names."""
-    lines = explode_lines(_valid_sales_events(spark, source_dir), "p.product_payments")
-    marked = lines.select(F.col("id").alias("event_id"), F.col("position").cast("int"),
-                          violations(sales_line_rules()).alias("violations"))
+    marked = _sales_lines(spark, source_dir).select("event_id", "position", violations(sales_line_rules()).alias("violations"))
     return marked.where(F.size("violations") > 0)
 
 

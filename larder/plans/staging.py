@@ -10,19 +10,22 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder import config as C
 from larder import schemas as S
 from larder.functions.json_text import json_object
-from larder.functions.times import format_cursor_ts, ntz, object_id_period, parse_cursor_ts, parse_ts_iso
+from larder.functions.times import format_cursor_ts, ntz, object_id_period, parse_cursor_ts, parse_ts_iso, year_month
 from larder.operators.envelope import stage_envelope
 from larder.operators.keys import restrict_to_keys
 from larder.operators.merge import merge_insert_if_absent, merge_upsert, reduce_earliest, reduce_latest
+from larder.operators.payloads import parse_payload
 from larder.operators.watermark import batch_extent, next_cursor
 from larder.plans.bookkeeping import quarantine
+from larder.session import saved_rows
 from larder.sources.cursors import scan_id_cursor, scan_ts_cursor
+from larder.sources.paged import read_paged_feed
 from larder.sources.tables import Sources
 from larder.store import Warehouse
 
@@ -38,13 +41,33 @@ STG_DELIVERIES = "stg_api_deliveries"
 
 # Layout of the document tables: folders by the creation period of the document id (not stored
 # in the files). A run rewrites only the periods its batch touches.
-PERIOD_BUCKET = "created_period"
+PERIOD = "created_period"
 PERIOD_DAYS = 30
+# The outbox is laid out in folders of so many neighbouring event ids.
+ID_BLOCK = "id_block"
+IDS_IN_BLOCK = 1_000_000
+
+# Deliveries, their facts and both marts are laid out by month, yyyymm.
+MONTH = "month"
 
 # Fields of a delivery envelope, as fetched.
 DELIVERY_ENVELOPE_FIELDS = tuple(f.name for f in S.DELIVERY_ITEMS.fields)
 
 
+def periods_of(rows: DataFrame, id_col: str) -> list[int]:
+    """Creation periods of the document ids in `rows`: as many values as periods, not rows."""
+    return [r[0] for r in rows.select(object_id_period(id_col, PERIOD_DAYS)).distinct().collect() if r[0] is not None]
+
+
+def id_blocks_of(rows: DataFrame, id_col: str) -> list[int]:
+    """Outbox folders that hold the event ids in `rows`."""
+    return [r[0] for r in rows.select(id_block(id_col)).distinct().collect() if r[0] is not None]
+
+
+def id_block(id_col: str) -> Column:
+    return F.floor(F.col(id_col).cast("long") / IDS_IN_BLOCK).cast("long")
+
+
 def _ts_cursor(wh: Warehouse, key: str, default: dt.datetime) -> tuple[dt.datetime, bool]:
     saved = wh.cursor(key)
     return (parse_cursor_ts(saved) if saved else default), saved is not None
@@ -74,19 +97,32 @@ def stage_documents(
     hi, n = batch_extent(batch, "update_ts")
     if n:
         latest = reduce_latest(batch.select("object_id", "update_ts", "doc"), "object_id", "update_ts")
-        envelopes = stage_envelope(latest, "object_id", "doc", "update_ts").withColumn(
-            PERIOD_BUCKET, object_id_period("object_id", PERIOD_DAYS)).persist(StorageLevel.MEMORY_AND_DISK)
-        touched = [r[0] for r in envelopes.select(PERIOD_BUCKET).distinct().collect()]
-        target = wh.table(table, S.ENVELOPE, buckets=touched).withColumn(
-            PERIOD_BUCKET, object_id_period("object_id", PERIOD_DAYS))
+        envelopes = stage_envelope(latest, "object_id", "doc", "update_ts").withColumns({
+            "staged_in": F.lit(wh.state_version() + 1).cast("long"),
+            PERIOD: object_id_period("object_id", PERIOD_DAYS)}).persist(StorageLevel.MEMORY_AND_DISK)
+        touched = periods_of(envelopes, "object_id")
+        target = wh.table(table, S.STAGED_DOCUMENTS, touched).withColumn(
+            PERIOD, object_id_period("object_id", PERIOD_DAYS))
         merged = merge_upsert(target, envelopes, "object_id", id_col="id", batch_rows=n, start=wh.high_id(table))
-        wh.replace_buckets(table, merged, PERIOD_BUCKET, touched, id_col="id")
+        wh.replace_parts(table, merged, PERIOD, touched, id_col="id")
         envelopes.unpersist()
     if n or not known:
         wh.save_cursor(workflow_key, C.CURSOR_TS, format_cursor_ts(next_cursor(cursor, hi)))
     return n
 
 
+def stage_newer_orders(wh: Warehouse, docs: DataFrame) -> None:
+    """Upsert order versions whatever their order of arrival: only those newer than the staged one count.
+
+    Versions may come late, with an update_ts that the cursor has passed already.
+    """
+    staged = wh.table(STG_ORDERS, S.ENVELOPE, periods_of(docs, "object_id")).select(
+        "object_id", F.col("update_ts").alias("_staged_ts"))
+    newer = docs.join(staged, "object_id", "left").where(
+        F.col("_staged_ts").isNull() | (F.col("update_ts") > F.col("_staged_ts"))).drop("_staged_ts")
+    stage_documents(wh, newer, STG_ORDERS, C.WF_ORDERS, cursor_filter=False)
+
+
 def stage_ranks(wh: Warehouse, ranks: DataFrame, limit: int | None = None) -> int:
     """Stage ranks past the id cursor, upserting on id; a negative bonus_percent is quarantined."""
     cursor, known = _id_cursor(wh, C.WF_RANKS)
@@ -122,7 +158,8 @@ def stage_insert_only(
         recent = wh.table(table, schema)
         if cursor_filter:
             recent = recent.where(F.col("id") > F.lit(cursor))
-        wh.append(table, merge_insert_if_absent(recent, batch.select(*schema.names), "id", batch_rows=n))
+        fresh = merge_insert_if_absent(recent, batch.select(*schema.names), "id", batch_rows=n)
+        wh.append_parts(table, fresh.withColumn(ID_BLOCK, id_block("id")), ID_BLOCK)
     if n or not known:
         wh.save_cursor(workflow_key, C.CURSOR_ID, str(next_cursor(cursor, hi)))
     return n
@@ -165,13 +202,23 @@ def delivery_envelopes(rows: DataFrame) -> DataFrame:
     )
 
 
-def latest_deliveries(wh: Warehouse, feed: DataFrame, feed_rows: int) -> DataFrame:
+def delivery_months(wh: Warehouse, deliveries: DataFrame, rows: int | None, id_col: str = "delivery_id") -> list[int]:
+    """Folders of staging that hold some deliveries already: only ids and times are read to find them."""
+    staged = wh.table(STG_DELIVERIES, S.ENVELOPE).select("object_id", "update_ts")
+    held = restrict_to_keys(staged, deliveries.select(F.col(id_col).alias("object_id")), ["object_id"], rows)
+    if held is staged:      # too many ids to look up one by one
+        held = staged.join(deliveries.select(F.col(id_col).alias("object_id")), "object_id", "left_semi")
+    return [r[0] for r in held.select(year_month("update_ts")).distinct().collect()]
+
+
+def latest_deliveries(wh: Warehouse, feed: DataFrame, feed_rows: int, months: list[int]) -> DataFrame:
     """Envelopes of the feed's latest fetch per delivery, less those staged from a later fetch already.
 
-    `staged_value` is the payload each one replaces, NULL for a delivery not yet staged.
+    `months` are the folders that hold its deliveries. `staged_value` is the payload
+    each one replaces, NULL for a delivery not yet staged.
     """
     latest = delivery_envelopes(reduce_latest(feed, "delivery_id", "fetched_at"))
-    staged = restrict_to_keys(wh.table(STG_DELIVERIES, S.STAGED_DELIVERIES),
+    staged = restrict_to_keys(wh.table(STG_DELIVERIES, S.STAGED_DELIVERIES, months),
                               feed.select(F.col("delivery_id").alias("object_id")), ["object_id"], feed_rows)
     staged = staged.select("object_id", F.col("object_value").alias("staged_value"),
                            F.col("fetched_at").alias("staged_at"))
@@ -182,7 +229,8 @@ def latest_deliveries(wh: Warehouse, feed: DataFrame, feed_rows: int) -> DataFra
 def stage_deliveries(wh: Warehouse, feed: DataFrame, track_landing: bool = True) -> int:
     """Stage landed delivery fetches not yet staged, upserting on delivery_id.
 
-    The latest fetch wins, in whatever order fetches are staged.
+    The latest fetch wins, in whatever order fetches are staged. Staging is laid out
+    by the month of delivery, and only months that the batch touches are rewritten.
 
     The cursor is the greatest delivery_ts read, the `from` bound of the next
     feed request. Landed pages are tracked by their fetch time, so a late
@@ -198,11 +246,13 @@ def stage_deliveries(wh: Warehouse, feed: DataFrame, track_landing: bool = True)
     cursor, known = _ts_cursor(wh, C.WF_DELIVERIES, C.FIRST_DOCUMENT_CURSOR)
     n = int(row["n"])
     if n:
-        latest = latest_deliveries(wh, batch, n).drop("staged_value")
-        target = wh.table(STG_DELIVERIES, S.STAGED_DELIVERIES)
-        merged = merge_upsert(target, latest, "object_id", id_col="id", batch_rows=n,
-                              start=wh.high_id(STG_DELIVERIES))
-        wh.replace(STG_DELIVERIES, merged, id_col="id")
+        held = delivery_months(wh, batch, n)
+        latest = latest_deliveries(wh, batch, n, held).drop("staged_value").persist(StorageLevel.MEMORY_AND_DISK)
+        touched = sorted({*held, *(r[0] for r in latest.select(year_month("update_ts")).distinct().collect())})
+        merged = merge_upsert(wh.table(STG_DELIVERIES, S.STAGED_DELIVERIES, touched), latest, "object_id", id_col="id",
+                              batch_rows=n, start=wh.high_id(STG_DELIVERIES))
+        wh.replace_parts(STG_DELIVERIES, merged.withColumn(MONTH, year_month("update_ts")), MONTH, touched, id_col="id")
+        latest.unpersist()
     if n or not known:
         wh.save_cursor(C.WF_DELIVERIES, C.CURSOR_TS, format_cursor_ts(next_cursor(cursor, row["hi"])))
     if n and track_landing:
@@ -224,9 +274,28 @@ def feed_bound(wh: Warehouse, as_of: dt.datetime, lookback_days: int = C.DELIVER
     return start.strftime("%Y-%m-%d %H:%M:%S")
 
 
-def stage_fetched_deliveries(wh: Warehouse, fetched: DataFrame, fetched_at: dt.datetime) -> int:
-    """Stage one read of the paged delivery feed (rows without a fetch time), stamped as fetched now."""
-    return stage_deliveries(wh, fetched.withColumn("fetched_at", ntz(fetched_at)), track_landing=False)
+def stage_delivery_feed(wh: Warehouse, fetch, run_time: dt.datetime) -> int:
+    """Read the paged delivery feed from its bound on, and stage what it served; returns the number of rows.
+
+    `fetch` is a page fetcher (see `sources.paged`). The pages are read once, into a
+    folder of their own, before anything is staged: if one fails, staging and cursor
+    stay as they were. A run that is served nothing changes nothing.
+    """
+    feed = read_paged_feed(wh.spark, fetch, S.DELIVERY_ITEMS, "delivery_id", page_size=C.PAGE_SIZE,
+                           params={"from": feed_bound(wh, run_time)}, name="larder_delivery_feed")
+    fetched = saved_rows(feed, "fetched")
+    if fetched.isEmpty():
+        return 0
+    return stage_deliveries(wh, fetched.withColumn("fetched_at", ntz(run_time)), track_landing=False)
+
+
+def staged_delivery_fields(wh: Warehouse) -> DataFrame:
+    """Staged deliveries with the fields of their payload as columns, delivery_ts parsed."""
+    p = parse_payload(wh.table(STG_DELIVERIES, S.ENVELOPE), "object_value", S.DELIVERY_FIELDS_PAYLOAD)
+    return p.select(
+        F.col("object_id").alias("delivery_id"), "p.order_id", "p.courier_id", "p.order_ts",
+        F.col("update_ts").alias("delivery_ts"), "p.address", F.col("p.rate").cast("int").alias("rate"),
+        F.col("p.sum").cast(S.MONEY).alias("sum"), F.col("p.tip_sum").cast(S.MONEY).alias("tip_sum"))
 
 
 def run_bonus_system(wh: Warehouse, src: Sources, limit: int | None = None) -> None:

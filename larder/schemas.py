@@ -50,6 +50,8 @@ ENVELOPE = T.StructType([
     T.StructField("update_ts", T.TimestampNTZType(), True),
 ])
 
+# Staged documents also keep the commit that wrote them, so a job finds those that changed since its last run.
+STAGED_DOCUMENTS = T.StructType([*ENVELOPE.fields, T.StructField("staged_in", T.LongType(), True)])
 # Staged deliveries also keep the time of the fetch they came from, so an older fetch never replaces a newer one.
 STAGED_DELIVERIES = T.StructType([*ENVELOPE.fields, T.StructField("fetched_at", T.TimestampNTZType(), True)])
 
@@ -80,6 +82,11 @@ DELIVERY_PAYLOAD = struct(
     ("delivery_ts", T.StringType()), ("address", T.StringType()),
     ("rate", WIDE), ("sum", WIDE), ("tip_sum", WIDE),
 )
+# All fields of a staged delivery.
+DELIVERY_FIELDS_PAYLOAD = struct(
+    ("order_id", T.StringType()), ("courier_id", T.StringType()), ("order_ts", T.StringType()),
+    ("address", T.StringType()), ("rate", WIDE), ("sum", WIDE), ("tip_sum", WIDE),
+)
 
 # ---- model (snowflake) ----
 DM_USERS = struct(("id", T.LongType()), ("user_id", T.StringType()), ("user_name", T.StringType()),
@@ -117,7 +124,11 @@ DM_DELIVERIES = struct(
     ("delivery_ts", T.TimestampNTZType()), ("order_id", T.LongType()), ("address", T.StringType()),
     ("rate", MONEY), ("sum", MONEY), ("tip_sum", MONEY),
 )
-PENDING = struct(("target", T.StringType()), ("record_id", T.StringType()), ("missing", T.StringType()))
+# A waiting record also keeps since when it waits for that parent, the number of runs that left it waiting, and the last.
+PENDING = struct(
+    ("target", T.StringType()), ("record_id", T.StringType()), ("missing", T.StringType()),
+    ("waiting_since", T.TimestampNTZType()), ("runs", T.IntegerType()), ("last_run", T.TimestampNTZType()),
+)
 QUARANTINE = struct(("target", T.StringType()), ("record_id", T.StringType()), ("reason", T.StringType()))
 
 # ---- marts ----
@@ -147,8 +158,8 @@ LEDGER_KEY = ("courier_id", "settlement_year", "settlement_month")
 MART_REJECTS = struct(("mart", T.StringType()), ("record_id", T.StringType()), ("reason", T.StringType()))
 
 # ---- state ----
-STATE_LOG = struct(
-    ("seq", T.LongType()), ("kind", T.StringType()), ("name", T.StringType()),
-    ("field", T.StringType()), ("value", T.StringType()),
+PAGE_LOG = struct(
+    ("fetched_at", T.TimestampNTZType()), ("page", T.IntegerType()), ("items", T.IntegerType()),
+    ("first_delivery_id", T.StringType()), ("last_delivery_id", T.StringType()),
 )
 CURSORS = struct(("workflow_key", T.StringType()), ("cursor_name", T.StringType()), ("cursor_value", T.StringType()))

@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -35,3 +35,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint dir, unique to this call."""
     return f"{checkpoint_dir(spark)}/larder-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def saved_rows(df: DataFrame, label: str = "rows") -> DataFrame:
+    """df written to a fresh work folder and read back, for rows that must not be computed twice."""
+    folder = new_work_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -43,7 +43,7 @@ def http_fetcher(base_url: str, headers: dict[str, str] | None = None, timeout:
     return fetch
 
 
-def _convert(value, data_type: T.DataType):
+def convert(value, data_type: T.DataType):
     if value is None:
         return None
     if isinstance(data_type, T.DecimalType):
@@ -72,7 +72,7 @@ class _PagedReader(DataSourceReader):
             if not items:
                 return
             for item in items:
-                yield tuple(_convert(item.get(name), dt) for name, dt in fields)
+                yield tuple(convert(item.get(name), dt) for name, dt in fields)
             page += self.readers
 
 

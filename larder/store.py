@@ -1,163 +1,162 @@
-"""Warehouse storage: Parquet tables in versioned folders, and a state log.
+"""Warehouse storage: Parquet tables in new folders, and one small file that says which are current.
 
 Plain Parquet has no MERGE, and Spark refuses to overwrite a path it is
-reading. So every write goes to a new folder, and a small append-only state
-log records which folders make up each table and where each workflow's cursor
-stands:
+reading. So every write goes to a new folder. The state file names the folders
+of each table, and where each workflow's cursor stands:
 
 * `replace(name, df)` writes a whole new version of a table;
-* `append(name, df)` adds a batch folder to an insert-only table;
-* `replace_buckets(name, df, ...)` rewrites only some hash buckets of an
-  upserted table, so a run costs the buckets its batch touches, not the table;
+* `append(name, df)` adds a batch of rows;
+* `replace_parts(name, df, ...)` and `append_parts(name, df, ...)` do the same to
+  single parts of a table that is stored in parts (a month of orders, say), so a
+  run costs what it touches, not the table;
 * `save_cursor(key, ...)` records a workflow's high-water mark.
 
 A job writes its data first and its cursor last. If it stops in between, the
 data is visible and the cursor is old, so the rerun reads the same batch again
 and the merges (upsert, insert-if-absent on identity) absorb it: no duplicates.
-The log is tiny (one row per commit) and is the only thing read to the driver.
-Each entry is one small JSON file, written through the Hadoop FileSystem of
-the warehouse path under a temporary name and renamed into place, so a reader
-never sees half an entry; a commit costs a file write, not a Spark job.
-One load per warehouse at a time is assumed, as for the scheduled jobs it
-serves; within a load, independent jobs may commit from several threads.
+
+Each commit writes the whole state as a new numbered file, under a temporary name
+and then renamed, so a reader never sees half of it. Opening a warehouse reads the
+latest one, however many commits there were. One load per warehouse at a time is
+assumed; within a load, independent jobs may commit from several threads.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import threading
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.schemas import STATE_LOG
+# The only part of a table that is not stored in parts.
+WHOLE = ""
 
 
 class RunInterrupted(RuntimeError):
     """Raised on request between a data commit and its cursor commit."""
 
 
-@dataclass(frozen=True)
-class _Entry:
-    seq: int
-    kind: str
-    name: str
-    field: str | None
-    value: str | None
-
-
 class Warehouse:
     """Tables and cursors of one warehouse under `root` (any Hadoop-style path)."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._log: list[_Entry] = self._load_log()
-        self._seq = max((e.seq for e in self._log), default=0)
         self._lock = threading.RLock()
+        self._written: list[str] = []
+        self._state = {"version": 0, "tables": {}, "cursors": {}, "offsets": {}}
+        self._open()
+        # When the current run takes place, for records that note how long they wait; None: not noted.
+        self.run_time: dt.datetime | None = None
         # Workflow keys whose next cursor save raises RunInterrupted instead.
         self.interrupt_before_cursor: set[str] = set()
 
-    # ---- state log ----
-    @property
-    def _state_path(self) -> str:
-        return f"{self.root}/_state"
-
-    def _fs_path(self, path: str):
+    # ---- state ----
+    def _path(self, path: str):
         sc = self.spark.sparkContext
         hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
         return hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()), hadoop_path
 
-    def _load_log(self) -> list[_Entry]:
-        fs, state = self._fs_path(self._state_path)
-        if not fs.exists(state):
-            return []
-        try:
-            rows = self.spark.read.schema(STATE_LOG).json(self._state_path).collect()
-        except AnalysisException:
-            return []
-        return sorted((_Entry(r.seq, r.kind, r.name, r.field, r.value) for r in rows), key=lambda e: e.seq)
-
-    def _write_entry(self, entry: _Entry) -> None:
-        fs, final = self._fs_path(f"{self._state_path}/{entry.seq:012d}.json")
-        _, temp = self._fs_path(f"{self._state_path}/_tmp-{entry.seq:012d}-{uuid.uuid4().hex[:8]}.json")
-        line = json.dumps({"seq": entry.seq, "kind": entry.kind, "name": entry.name,
-                           "field": entry.field, "value": entry.value}) + "\n"
+    def _names(self, folder: str) -> list[str]:
+        fs, path = self._path(folder)
+        return [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+
+    def _open(self) -> None:
+        files = [n for n in self._names(f"{self.root}/_state") if n[0].isdigit()]
+        if files:
+            fs, path = self._path(f"{self.root}/_state/{max(files)}")
+            stream = fs.open(path)
+            try:
+                self._state = json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            finally:
+                stream.close()
+
+    def _commit(self) -> None:
+        """Write the state as it stands. Of the files this object wrote, the last two stay."""
+        self._state["version"] += 1
+        final_name = f"{self.root}/_state/{self._state['version']:012d}.json"
+        fs, final = self._path(final_name)
+        _, temp = self._path(f"{self.root}/_state/_tmp-{uuid.uuid4().hex}.json")
         out = fs.create(temp, False)
         try:
-            out.write(bytearray(line.encode("utf-8")))
+            out.write(bytearray(json.dumps(self._state).encode("utf-8")))
         finally:
             out.close()
-        if not fs.rename(temp, final):
-            raise RuntimeError(f"could not commit state entry {entry.seq}: another writer?")
+        if fs.exists(final) or not fs.rename(temp, final):
+            raise RuntimeError(f"could not commit state {self._state['version']}: another writer?")
+        self._written.append(final_name)
+        if len(self._written) > 2:
+            fs.delete(self._path(self._written.pop(0))[1], False)
+
+    def state_version(self) -> int:
+        """Number of the last commit: unchanged means nothing was written."""
+        with self._lock:
+            return self._state["version"]
+
+    def branch(self, root: str) -> Warehouse:
+        """A new warehouse that starts from this one's state; what either writes, the other does not see.
 
-    def _commit(self, kind: str, name: str, field: str | None, value: str | None) -> None:
+        Written folders never change, so both read the same ones.
+        """
+        other = Warehouse(self.spark, root)
         with self._lock:
-            entry = _Entry(self._seq + 1, kind, name, field, value)
-            self._write_entry(entry)
-            self._seq = entry.seq
-            self._log.append(entry)
+            other._state = json.loads(json.dumps(self._state))
+        other._commit()
+        return other
 
-    def _entries(self) -> list[_Entry]:
+    # ---- reading ----
+    def _parts(self, name: str) -> dict[str, list[str]]:
         with self._lock:
-            return list(self._log)
-
-    def _latest(self, kind: str, name: str) -> _Entry | None:
-        for e in reversed(self._entries()):
-            if e.kind == kind and e.name == name:
-                return e
-        return None
-
-    # ---- tables ----
-    def _folders(self, name: str, buckets: Sequence[int] | None = None) -> list[str]:
-        """Folders holding a table's current rows (only the listed buckets', if given)."""
-        folders: list[str] = []
-        parts: dict[int, str] = {}
-        for e in self._entries():
-            if e.name != name:
-                continue
-            if e.kind == "replace":
-                folders = [e.value]
-            elif e.kind == "append":
-                folders.append(e.value)
-            elif e.kind == "buckets":
-                written = json.loads(e.value)
-                for b in written["buckets"]:
-                    parts[b] = f"{written['path']}/{written['column']}={b}"
-        if buckets is not None:
-            return [parts[b] for b in sorted(set(buckets)) if b in parts]
-        return folders + [parts[b] for b in sorted(parts)]
+            return {part: list(folders) for part, folders in self._state["tables"].get(name, {}).get("parts", {}).items()}
 
-    def has(self, name: str) -> bool:
-        return bool(self._folders(name))
+    def folders(self, name: str, parts: Iterable[object] | None = None) -> list[str]:
+        """Folders of a table's current rows (only the given parts', if any are given)."""
+        held = self._parts(name)
+        chosen = sorted(held) if parts is None else sorted({str(p) for p in parts} & set(held))
+        return [folder for part in chosen for folder in held[part]]
 
-    def table(self, name: str, schema: T.StructType, buckets: Sequence[int] | None = None) -> DataFrame:
-        """The committed rows of a table; empty (with its schema) before the first write.
+    def has(self, name: str) -> bool:
+        return bool(self._parts(name))
 
-        With `buckets`, only those buckets of a table written by `replace_buckets`.
-        """
-        folders = self._folders(name, buckets)
+    def table(self, name: str, schema: T.StructType | str, parts: Iterable[object] | None = None) -> DataFrame:
+        """The committed rows of a table, or of some of its parts; empty (with its schema) before the first write."""
+        folders = self.folders(name, parts)
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _write(self, name: str, df: DataFrame, id_col: str | None = None) -> tuple[str, str | None]:
+    def high_id(self, name: str) -> int | None:
+        """Largest id a table ever held: 0 before its first write, None if its writes did not record it."""
+        with self._lock:
+            table = self._state["tables"].get(name)
+            return table["high_id"] if table else 0
+
+    # ---- writing ----
+    def _write(self, name: str, df: DataFrame, id_col: str | None, part_col: str | None = None) -> tuple[str, int | None]:
         """Write a new folder; with `id_col`, its largest id is observed during the same write."""
-        path = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
-        observation = None
-        if id_col is not None:
-            observation = Observation(f"largest-{uuid.uuid4().hex[:8]}")
+        folder = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
+        observation = Observation(f"largest-{uuid.uuid4().hex[:8]}") if id_col else None
+        if observation:
             df = df.observe(observation, F.max(id_col).alias("largest"))
-        df.write.mode("errorifexists").parquet(path)
-        if observation is None:
-            return path, None
-        value = observation.get.get("largest")
-        return path, (str(int(value)) if value is not None else None)
+        if part_col:
+            # Spark splits a part that is large into several files and writes small ones together.
+            df.hint("rebalance", F.col(part_col)).write.partitionBy(part_col).parquet(folder)
+        else:
+            df.write.parquet(folder)
+        return folder, int(observation.get.get("largest") or 0) if observation else None
+
+    def _record(self, name: str, new: dict[str, list[str]], kept: dict[str, list[str]], high: int | None) -> None:
+        with self._lock:
+            known = self.high_id(name)
+            high = None if high is None or known is None else max(high, known)
+            self._state["tables"][name] = {"high_id": high, "parts": {
+                part: kept.get(part, []) + new.get(part, []) for part in {**kept, **new}}}
+            self._commit()
 
     def replace(self, name: str, df: DataFrame, id_col: str | None = None) -> None:
         """Commit `df` as the whole new content of table `name`.
@@ -166,93 +165,68 @@ class Warehouse:
         commit: the next id assignment need not scan the table, and the ids of
         removed rows are not given out again.
         """
-        previous = self.high_id(name) if id_col else None
-        path, largest = self._write(name, df, id_col)
-        if id_col is not None:
-            largest = str(max(int(largest or 0), previous or 0))
-        self._commit("replace", name, largest, path)
+        folder, high = self._write(name, df, id_col)
+        self._record(name, {WHOLE: [folder]}, {}, high)
 
     def append(self, name: str, df: DataFrame, skip_empty: bool = False, id_col: str | None = None) -> bool:
-        """Commit `df` as one more batch of the insert-only table `name`.
+        """Commit `df` as one more batch of table `name`; returns whether there was one.
 
-        With `skip_empty`, a batch without rows commits nothing (a replay stays a
-        strict no-op); returns whether a batch was committed. With `id_col`, the
-        largest id so far is recorded with the commit.
+        With `skip_empty`, a batch without rows commits nothing (a replay stays a strict no-op).
         """
         if skip_empty and df.isEmpty():
             return False
-        previous = self.high_id(name) if id_col else None
-        path, largest = self._write(name, df, id_col)
-        if id_col is not None:
-            known = [int(v) for v in (largest, previous) if v is not None]
-            largest = str(max(known)) if known else None
-        self._commit("append", name, largest, path)
+        folder, high = self._write(name, df, id_col)
+        self._record(name, {WHOLE: [folder]}, self._parts(name), high)
         return True
 
-    def replace_buckets(self, name: str, df: DataFrame, column: str, buckets: Sequence[int],
-                        id_col: str | None = None) -> None:
-        """Commit `df` as the whole new content of the listed hash buckets of table `name`.
+    def _write_parts(self, name: str, df: DataFrame, column: str, id_col: str | None) -> tuple[dict[str, list[str]], int | None]:
+        if WHOLE in self._parts(name):
+            raise ValueError(f"{name} is not stored in parts")
+        folder, high = self._write(name, df, id_col, column)
+        return {n.split("=", 1)[1]: [f"{folder}/{n}"] for n in self._names(folder) if n.startswith(f"{column}=")}, high
+
+    def replace_parts(self, name: str, df: DataFrame, column: str, parts: Iterable[object], id_col: str | None = None) -> None:
+        """Commit `df` as the whole new content of the listed parts of table `name`.
 
-        `df` holds rows of those buckets only, with their bucket in `column`
-        (not stored in the files). Other buckets keep their folders. Each bucket
-        is written by one task, so it is one file. A table written this way is
-        only ever written this way.
+        `df` holds rows of those parts only, with their part in `column` (not stored in
+        the files). Other parts keep their folders; a listed part without rows goes.
         """
-        if any(e.name == name and e.kind in ("replace", "append") for e in self._entries()):
-            raise ValueError(f"{name} is not a bucketed table")
-        previous = self.high_id(name) if id_col else None
-        path = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
-        out = df.repartition(column)
-        observation = None
-        if id_col is not None:
-            observation = Observation(f"largest-{uuid.uuid4().hex[:8]}")
-            out = out.observe(observation, F.max(id_col).alias("largest"))
-        out.write.partitionBy(column).mode("errorifexists").parquet(path)
-        largest = None
-        if observation is not None:
-            value = observation.get.get("largest")
-            known = [int(v) for v in (value, previous) if v is not None]
-            largest = str(max(known)) if known else "0"
-        entry = {"path": path, "column": column, "buckets": sorted(int(b) for b in buckets)}
-        self._commit("buckets", name, largest, json.dumps(entry))
+        new, high = self._write_parts(name, df, column, id_col)
+        gone = {str(p) for p in parts}
+        self._record(name, new, {p: f for p, f in self._parts(name).items() if p not in gone}, high)
 
-    def high_id(self, name: str) -> int | None:
-        """Largest id recorded for a table's current content: 0 before its first
-        write, None when its commits carry no record (then scan the table)."""
-        entries = [e for e in self._entries() if e.name == name and e.kind in ("replace", "append", "buckets")]
-        if not entries:
-            return 0
-        last = entries[-1]
-        return int(last.field) if last.field is not None else None
+    def append_parts(self, name: str, df: DataFrame, column: str, id_col: str | None = None) -> bool:
+        """Commit `df` as more rows of the parts that it names in `column`; one without rows commits nothing."""
+        if df.isEmpty():
+            return False
+        new, high = self._write_parts(name, df, column, id_col)
+        self._record(name, new, self._parts(name), high)
+        return True
 
     # ---- cursors and offsets ----
     def cursor(self, key: str) -> str | None:
-        e = self._latest("cursor", key)
-        return e.value if e else None
+        with self._lock:
+            return self._state["cursors"].get(key, (None, None))[1]
 
     def save_cursor(self, key: str, cursor_name: str, value: str) -> None:
         if key in self.interrupt_before_cursor:
             self.interrupt_before_cursor.discard(key)
             raise RunInterrupted(f"stopped before saving the cursor of {key}")
-        self._commit("cursor", key, cursor_name, value)
+        with self._lock:
+            self._state["cursors"][key] = [cursor_name, value]
+            self._commit()
 
     def cursors(self) -> list[tuple[str, str, str]]:
         """(workflow_key, cursor_name, cursor_value) of every saved cursor."""
-        latest: dict[str, _Entry] = {}
-        for e in self._entries():
-            if e.kind == "cursor":
-                latest[e.name] = e
-        return [(k, e.field, e.value) for k, e in sorted(latest.items())]
+        with self._lock:
+            return [(key, name, value) for key, (name, value) in sorted(self._state["cursors"].items())]
 
     def offset(self, key: str) -> str | None:
         """Landing position of a source read as landed pages (not a cursor of the source)."""
-        e = self._latest("offset", key)
-        return e.value if e else None
+        with self._lock:
+            return self._state["offsets"].get(key)
 
     def save_offset(self, key: str, value: str) -> None:
-        self._commit("offset", key, None, value)
-
-    def state_version(self) -> int:
-        """Sequence number of the last commit: unchanged means nothing was written."""
         with self._lock:
-            return self._seq
+            self._state["offsets"][key] = value
+            self._commit()

@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from larder import config as C
 from larder import schemas as S
+from larder.operators.merge import merge_insert_if_absent
 from larder.plans import marts as MT
 from larder.plans import model as M
 from larder.plans import staging as stg
 from larder.plans.pipeline import fresh_warehouse
+from larder.sources.page_stream import page_stream
 from larder.sources.tables import SOURCE_SCHEMAS, Sources
 from larder.store import Warehouse
 
@@ -58,19 +60,6 @@ def stage_outbox_batch(wh: Warehouse, batch: DataFrame) -> None:
     stg.stage_outbox(wh, batch, cursor_filter=False)
 
 
-def stage_order_docs_batch(wh: Warehouse, batch: DataFrame) -> None:
-    """Upsert a batch of order versions, keeping only versions newer than the staged one.
-
-    A file landing late may carry versions older than the staged ones; the
-    guard keeps the newest version whatever the arrival order.
-    """
-    staged = wh.table(stg.STG_ORDERS, S.ENVELOPE).select("object_id", F.col("update_ts").alias("_staged_ts"))
-    newer = batch.join(staged, "object_id", "left").where(
-        F.col("_staged_ts").isNull() | (F.col("update_ts") > F.col("_staged_ts"))).drop("_staged_ts")
-    stg.stage_documents(wh, newer, stg.STG_ORDERS, C.WF_ORDERS, first_cursor=C.FIRST_DOCUMENT_CURSOR,
-                        cursor_filter=False)
-
-
 def stage_deliveries_batch(wh: Warehouse, batch: DataFrame) -> None:
     stg.stage_deliveries(wh, batch, track_landing=False)
 
@@ -98,6 +87,25 @@ def ledger_batch(wh: Warehouse, batch: DataFrame) -> None:
     M.forget_corrected_deliveries(wh)
 
 
+PAGE_LOG = "delivery_page_log"
+
+
+def delivery_pages_batch(wh: Warehouse, pages: DataFrame) -> None:
+    """Stage a batch of feed pages and log each of them once, also if the batch is repeated."""
+    pages = pages.withColumn("fetched_at", F.col("reading").cast("timestamp_ntz"))
+    log = pages.groupBy("fetched_at", "page").agg(
+        F.count(F.lit(1)).cast("int").alias("items"), F.min("delivery_id").alias("first_delivery_id"),
+        F.max("delivery_id").alias("last_delivery_id"))
+    stg.stage_deliveries(wh, pages.select(*S.DELIVERY_FEED.names), track_landing=False)
+    wh.append(PAGE_LOG, merge_insert_if_absent(wh.table(PAGE_LOG, S.PAGE_LOG), log, ["fetched_at", "page"]), skip_empty=True)
+
+
+def follow_delivery_pages(wh: Warehouse, feed) -> DataFrame:
+    """Stage and log all pages that the feed has and that no earlier call has read; returns the whole log."""
+    run_to_end(page_stream(wh.spark, feed, S.DELIVERY_ITEMS), delivery_pages_batch, wh, "delivery-pages")
+    return wh.table(PAGE_LOG, S.PAGE_LOG)
+
+
 def stream_into(wh: Warehouse, folder: str, table: str, handle, name: str, restarts: int = 1,
                 files_per_batch: int | None = 1) -> Warehouse:
     """Run the stream to the end, then restart it `restarts` times from its checkpoint."""
@@ -144,7 +152,7 @@ def stream_stage_outbox(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_stage_order_docs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage order document versions as a checkpointed stream, upserting by document id."""
-    wh = stream_into(fresh_warehouse(spark, "s-orders"), source_dir, "order_docs", stage_order_docs_batch, "orders")
+    wh = stream_into(fresh_warehouse(spark, "s-orders"), source_dir, "order_docs", stg.stage_newer_orders, "orders")
     return wh.table(stg.STG_ORDERS, S.ENVELOPE)
 
 

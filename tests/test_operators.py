@@ -9,7 +9,6 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from larder.operators import keys as keys_module
 from larder.operators.keys import all_resolved_per_group, append_surrogate_keys, lookup_surrogate
 from larder.operators.merge import merge_insert_if_absent, merge_update_measures, merge_upsert, reduce_latest
 from larder.operators.quality import check_rule, duplicate_keys, not_null_rule, orphans, violations
@@ -29,8 +28,7 @@ def test_surrogate_keys_equal_row_number(spark, keys, start):
     assert got == want
 
 
-def test_surrogate_keys_in_range_buckets_equal_row_number(spark, monkeypatch):
-    monkeypatch.setattr(keys_module, "ROWS_PER_BUCKET", 7)
+def test_surrogate_keys_over_several_columns_with_nulls(spark):
     data = [(g, k) for g in (None, 1, 2, 3) for k in (None, "a", "b", "c", "d", "e", "f", "g", "h", "i", "j")]
     df = spark.createDataFrame(data, "g int, k string").repartition(6)
     got = {(r.g, r.k): r.id for r in append_surrogate_keys(df, ["g", "k"], 100).collect()}
@@ -39,6 +37,35 @@ def test_surrogate_keys_in_range_buckets_equal_row_number(spark, monkeypatch):
     assert got == want and len(got) == len(data)
 
 
+def test_numbering_is_dense_and_ordered_over_many_tasks(spark):
+    rows_in = spark.range(20_000).repartition(8).select((F.col("id") * 7 % 20_011).alias("k"))
+    numbered = append_surrogate_keys(rows_in, ["k"])
+    assert numbered.where("id > 0").agg(F.min("id"), F.max("id"), F.countDistinct("id")).first() == (1, 20_000, 20_000)
+    assert numbered.join(numbered.select(F.col("k").alias("k2"), (F.col("id") + 1).alias("id")), "id").where("k <= k2").isEmpty()
+
+
+def test_a_hot_key_is_split_in_a_lookup(spark):
+    """Most rows ask for one key; Spark must be free to share them out."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        facts = spark.range(0, 60_000, 1, 8).select(
+            F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(F.lit(7)).cast("string").alias("pk"), F.uuid().alias("filler"))
+        dim = spark.range(60_000).select(F.col("id"), F.col("id").cast("string").alias("k"))
+        found = lookup_surrogate(facts, dim, "pk", "k", "found")
+        assert found.select(F.sum("found"), F.count("filler")).first()[1] == 60_000
+        rows_out = found.where(F.length("filler") > 0)
+        rows_out.collect()
+        assert "skew=true" in rows_out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_upsert_last_wins_nulls_overwrite_ids_kept(spark):
     target = spark.createDataFrame([(1, "a", 5), (2, "b", 4)], "id long, k string, rate int")
     batch = spark.createDataFrame([("b", None), ("c", 3)], "k string, rate int")

@@ -7,10 +7,12 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from larder import schemas as S
 from larder.functions.json_text import canonical_json
 from larder.operators.payloads import parse_payload
+from larder.plans import reports as R
 from larder.streaming import jobs as ST
 
 
@@ -40,7 +42,13 @@ def test_odd_fields_of_an_event_keep_its_lines(spark):
     assert [(x["product_id"], x["quantity"]) for x in p["product_payments"]] == [("p", None), (None, 2)]
 
 
-@pytest.mark.parametrize("text", ['{"_id": "a"', '{"_id": "a"} x', '{"_id": "a"}, {"_id": "b"}', "", None, "not json"])
+def test_an_element_that_is_no_object_leaves_the_others(spark):
+    text = '{"user_id":1,"order_id":"o","order_date":"d","product_payments":[{"product_cost":5},7,null]}'
+    malformed, p = parsed(spark, text, S.SALES_EVENT)
+    assert not malformed and [x["product_cost"] and int(x["product_cost"]) for x in p["product_payments"]] == [5, None, None]
+
+
+@pytest.mark.parametrize("text", ['{"_id":"a"}] junk', '{"_id":"a"}, 1] x', '{"_id": "a"', '{"_id": "a"} x', '{"_id": "a"}, {"_id": "b"}', "", None, "not json"])
 def test_only_whole_json_counts(spark, text):
     assert parsed(spark, text, S.USER_PAYLOAD)[0] is True
     frame = spark.createDataFrame([(text,)], "t string")
@@ -54,3 +62,23 @@ def test_streams_read_tables_stored_as_part_files(spark, small):
     assert ST.stream_stage_outbox(spark, landing).count() == whole.count()
     shutil.copy(f"{small}/bonus_outbox.parquet", os.path.join(landing, "bonus_outbox-2.parquet"))
     assert ST.stream_stage_outbox(spark, landing).count() == whole.count()
+
+
+def bonus_outbox(spark, *lines):
+    """A landed folder with one bonus transaction of the given lines, made up for the test."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    text = '{"user_id":1,"order_id":"o","order_date":"2022-02-02 10:00:00","product_payments":[%s]}' % ",".join(lines)
+    data = spark.sql("SELECT 1L AS id, TIMESTAMP_NTZ '2022-02-02' AS event_ts, 'bonus_transaction' AS event_type").withColumn("event_value", F.lit(text))
+    data.write.parquet(f"{folder}/bonus_outbox.parquet")
+    return folder
+
+
+def test_every_line_of_an_event_is_listed_and_checked(spark):
+    whole = '{"product_id":"p","product_name":"n","price":1,"quantity":1.5,"product_cost":2,"bonus_payment":0,"bonus_grant":-1}'
+    folder = bonus_outbox(spark, whole, "7", '{"product_cost":3.25}')
+    lines = R.json_explode(spark, folder).orderBy("position").collect()
+    assert [(r.position, r.product_id, r.quantity, r.product_cost and float(r.product_cost)) for r in lines] == [
+        (0, "p", None, 2.0), (1, None, None, None), (2, None, None, 3.25)]
+    broken = {r.position: r.violations for r in R.check_row_constraints(spark, folder).collect()}
+    assert broken[0] == ["check:bonus_grant >= 0"]      # a quantity of 1.5 is there
+    assert len(broken[1]) == 7 and "not_null:product_cost" not in broken[2] and len(broken[2]) == 6

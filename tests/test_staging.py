@@ -92,28 +92,64 @@ def test_delivery_envelopes_latest_fetch_wins(spark, small):
         assert got[key]["update_ts"] == dt.datetime.fromisoformat(row["delivery_ts"])
 
 
-def test_bucketed_table_rewrites_only_touched_buckets(spark):
-    from pyspark.sql import functions as F
-
-    from larder.functions.times import object_id_period
+def test_table_in_parts_rewrites_only_touched_parts(spark):
     from larder.plans.pipeline import fresh_warehouse
     from larder.store import Warehouse
 
-    wh = fresh_warehouse(spark, "buckets")
+    wh = fresh_warehouse(spark, "parts")
     first = spark.createDataFrame([(1, "a", 0), (2, "b", 1), (3, "c", 2)], "id long, k string, b int")
-    wh.replace_buckets("t", first, "b", [0, 1, 2], id_col="id")
-    untouched = wh._folders("t", [0, 2])
+    wh.replace_parts("t", first, "b", [0, 1, 2], id_col="id")
+    untouched = wh.folders("t", [0, 2])
     second = spark.createDataFrame([(2, "b2", 1), (4, "d", 3)], "id long, k string, b int")
-    wh.replace_buckets("t", second, "b", [1, 3], id_col="id")
+    wh.replace_parts("t", second, "b", [1, 3], id_col="id")
+    wh.append_parts("t", spark.createDataFrame([(5, "b3", 1)], "id long, k string, b int"), "b", id_col="id")
     reopened = Warehouse(spark, wh.root)
     got = sorted(tuple(r) for r in reopened.table("t", "id long, k string").collect())
-    assert got == [(1, "a"), (2, "b2"), (3, "c"), (4, "d")]
-    assert reopened._folders("t", [0, 2]) == untouched
-    assert sorted(r.k for r in reopened.table("t", "id long, k string", buckets=[1, 3]).collect()) == ["b2", "d"]
-    assert reopened.high_id("t") == 4
+    assert got == [(1, "a"), (2, "b2"), (3, "c"), (4, "d"), (5, "b3")]
+    assert reopened.folders("t", [0, 2]) == untouched
+    assert sorted(r.k for r in reopened.table("t", "id long, k string", [1, 3]).collect()) == ["b2", "b3", "d"]
+    assert reopened.high_id("t") == 5
+    reopened.replace_parts("t", second.limit(0), "b", [3])
+    assert reopened.table("t", "id long, k string", [3]).isEmpty() and reopened.table("t", "id long, k string").count() == 4
     reopened.replace("plain", first.drop("b"))
     with pytest.raises(ValueError):
-        reopened.replace_buckets("plain", first, "b", [0], id_col="id")
+        reopened.replace_parts("plain", first, "b", [0], id_col="id")
+
+
+def test_opening_a_warehouse_reads_one_state_file(spark):
+    import os
+
+    from larder.plans.pipeline import fresh_warehouse
+    from larder.store import Warehouse
+
+    wh = fresh_warehouse(spark, "many-commits")
+    for i in range(30):
+        wh.save_cursor("job", "last", str(i))
+    assert len(os.listdir(f"{wh.root}/_state".removeprefix("file:"))) <= 4      # with their checksums
+    reopened = Warehouse(spark, wh.root)
+    assert (reopened.cursor("job"), reopened.state_version()) == ("29", 30)
+
+
+def test_large_period_is_written_as_several_files(spark):
+    import glob
+
+    from larder.plans.pipeline import fresh_warehouse
+
+    wh = fresh_warehouse(spark, "large-part")
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    try:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64KB")
+        rows = spark.range(0, 40_000, 1, 8).selectExpr("id", "uuid() AS k", "0 AS b")
+        wh.append_parts("t", rows, "b")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    assert len(glob.glob(wh.folders("t")[0].removeprefix("file:") + "/*.parquet")) > 1
+
+
+def test_document_ids_give_their_creation_period(spark):
+    from pyspark.sql import functions as F
+
+    from larder.functions.times import object_id_period
 
     ids = spark.createDataFrame([("61d0aa8c0000210000000001",), ("61d0aa8c0000210000000002",), ("not-an-object-id",)],
                                 "k string")

@@ -52,14 +52,14 @@ def append_surrogate_keys(df: DataFrame, order_by: Sequence[str | Column], start
     sort = {f"_k{i}": key for i, key in enumerate(keys)}
     ranged = df.withColumns(sort).repartitionByRange(*sort).sortWithinPartitions(*sort).drop(*sort)
     # The upper half of this number is the range, the lower one the place in it.
-    placed = saved_rows(ranged.withColumn("_place", F.monotonically_increasing_id()), "numbered")
-    placed = placed.withColumn("_range", F.shiftright("_place", 33))
+    placed = saved_rows(ranged.withColumn("_in_range", F.monotonically_increasing_id()), "numbered")
+    placed = placed.withColumn("_range", F.shiftright("_in_range", 33))
     sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     shifts = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    place = F.col("_place") - F.shiftleft("_range", 33)
+    place = F.col("_in_range") - F.shiftleft("_range", 33)
     return placed.join(F.broadcast(shifts), "_range").withColumn(
-        id_col, F.lit(start) + F.col("_before") + place + 1).drop("_place", "_range", "_before")
+        id_col, F.lit(start) + F.col("_before") + place + 1).drop("_in_range", "_range", "_before")
 
 
 def lookup_surrogate(

@@ -43,6 +43,10 @@ def source_rates(documents: DataFrame, weights: DataFrame | None = None, flatten
     )
 
 
+# Largest mean of one draw; its table of probabilities has about three times as many entries.
+LARGEST_RATE = 64
+
+
 def _steps(rate: Column) -> Column:
     """Cumulative Poisson probabilities P(X <= k) for k = 0, 1, ... far into the tail.
 
@@ -73,14 +77,20 @@ def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
     rates does not list is left out.
     """
     columns = [c for c in documents.columns if c.lower() != "copy"]
+    # A large rate is the sum of several smaller ones, each drawn for itself.
+    draws = F.ceil(F.col("rate") / LARGEST_RATE).cast("int")
     steps = saved(
-        rates.where("rate > 0").select(F.col("source").alias("_source"), _steps(F.col("rate")).alias("_steps")), "rates"
+        rates.where("rate > 0").select(F.col("source").alias("_source"), draws.alias("_draws"), _steps(F.col("rate") / draws).alias("_steps")), "rates"
     )
-    # 53 bits of a hash as a number from 0 up to, but never, 1.
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) / F.lit(float(1 << 53))
-    counted = documents.select(*columns, draw.alias("_draw")).join(
+
+    def drawn(turn: Column) -> Column:
+        """Copies of one draw. 53 bits of a hash are a number from 0 up to, but never, 1."""
+        bits = F.when(turn == 0, F.col("_hash")).otherwise(F.xxhash64("_hash", turn))
+        return F.size(F.filter("_steps", lambda p: p <= F.shiftrightunsigned(bits, 11) / F.lit(float(1 << 53))))
+
+    counted = documents.select(*columns, F.xxhash64("doc_id", "text", F.lit(seed)).alias("_hash")).join(
         steps, F.col("source").eqNullSafe(F.col("_source"))
-    ).withColumn("_copies", F.size(F.filter("_steps", lambda p: p <= F.col("_draw"))))
+    ).withColumn("_copies", F.aggregate(F.sequence(F.lit(0), F.col("_draws") - 1), F.lit(0), lambda n, turn: n + drawn(turn)))
     copies = counted.where("_copies > 0").select(
         *columns, F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("copy")
     )

@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from larder.llm.textwords import BLANKS, run_hashes, span_hashes, text_blocks, word_spans
 from larder.llm.work import read_table, saved, with_arrow_columns
 
-# A sentence ends after a word that ends in one of these, and at a line's end. Commas
-# count, since some prose has sentences longer than the passages to be found.
-SENTENCE_ENDS = b".!?;:,"
+# A sentence ends after a word that ends in one of these, and at a line's end.
+SENTENCE_ENDS = b".!?"
 # Consecutive sentences in a run, and the fewest words that a run must hold.
 RUN_SENTENCES = 3
 RUN_WORDS = 12

@@ -7,10 +7,10 @@ text that is missing is encoded once, and its count is appended for the next run
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from larder.llm.work import read_table, saved, with_arrow_columns
@@ -23,33 +23,25 @@ CACHE_SCHEMA = "text_digest binary, tokenizer_digest string, n_tokens long"
 _BATCH = 256
 
 
-def load_tokenizer(path: str):
+def load_tokenizer(name: str, content: bytes):
     """A function from a list of texts to their numbers of tokens.
 
     `.model` files are read by sentencepiece, `.json` files by tokenizers. No
     begin, end or other special tokens are added, and nothing is cut or padded.
     """
-    if path.endswith(".model"):
+    if name.endswith(".model"):
         import sentencepiece
 
-        pieces = sentencepiece.SentencePieceProcessor(model_file=path)
+        pieces = sentencepiece.SentencePieceProcessor(model_proto=content)
         return lambda texts: [len(ids) for ids in pieces.encode(texts, num_threads=1)]
     import tokenizers
 
-    tokenizer = tokenizers.Tokenizer.from_file(path)
+    tokenizer = tokenizers.Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return lambda texts: [len(e.ids) for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
-def tokenizer_digest(path: str) -> str:
-    """Names a tokenizer's version by its file's content."""
-    import hashlib
-
-    with open(path, "rb") as file:
-        return hashlib.sha256(file.read()).hexdigest()
-
-
 def count_tokens(documents: DataFrame, tokenizer: str, cache: str) -> DataFrame:
     """documents with n_tokens, the number of tokens of the whole text.
 
@@ -61,15 +53,17 @@ def count_tokens(documents: DataFrame, tokenizer: str, cache: str) -> DataFrame:
     row is kept, repeated ones too, and a column n_tokens is replaced.
     """
     spark = documents.sparkSession
-    version = tokenizer_digest(tokenizer)
-    spark.sparkContext.addFile(tokenizer)
-    name = os.path.basename(tokenizer)
+    with open(tokenizer, "rb") as file:
+        content = file.read()
+    # A tokenizer's version is named by its file's content.
+    version = hashlib.sha256(content).hexdigest()
+    shared = spark.sparkContext.broadcast(content)
     texts = F.coalesce("text", F.lit(""))
     digest = F.unhex(F.sha2(texts, 256))
 
     def encode(batch: pa.RecordBatch, loaded={}) -> list[pa.Array]:
         if not loaded:
-            loaded["count"] = load_tokenizer(SparkFiles.get(name))
+            loaded["count"] = load_tokenizer(tokenizer, shared.value)
         column, counts = batch.column(0), []
         for at in range(0, len(column), _BATCH):
             counts += loaded["count"](column.slice(at, _BATCH).to_pylist())

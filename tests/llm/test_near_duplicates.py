@@ -130,3 +130,10 @@ def test_passages_without_punctuation_are_cut_wherever_they_start(spark):
 def test_documents_that_only_repeat_go(spark):
     data = spark.createDataFrame([(1, sentences("e", 9), "x"), (2, sentences("e", 9), "x"), (3, None, "x")], SCHEMA)
     assert sorted(r.doc_id for r in cut_repeated_passages(spark, data, "").collect()) == [1, 3]
+
+
+def test_one_common_line_leaves_texts_alone(spark):
+    """A line that many texts share is no passage, however many commas it has."""
+    line = "By using this site, you agree to our terms, our rules, and our use of cookies, now and later."
+    data = spark.createDataFrame([(i, f"{sentences(f's{i}', 4)}\n{line}\n{sentences(f't{i}', 4)}", "x") for i in range(20)], SCHEMA)
+    assert {r.text for r in remove_repeated_runs(data).collect()} == {r.text for r in data.collect()}

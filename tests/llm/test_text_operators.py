@@ -6,10 +6,13 @@ import math
 import os
 import random
 import re
+import shutil
 import tempfile
 
 import numpy as np
 import pytest
+import sentencepiece
+import tokenizers
 from pyspark.sql import functions as F
 
 from larder.llm import chat_format, decontamination, fingerprints, mixing, token_counts, url_rules
@@ -87,8 +90,12 @@ def test_token_counts_come_from_the_tokenizer_and_are_stored(spark, file):
     path = os.path.join(os.environ["TOKENIZER_DIR"], file)
     texts = ["Hello  world", None, "", "<s> </s> <|endoftext|>", "ÄÖ 漢字 \U0001f600", "a " * 30_000, "Hello  world"]
     cache = os.path.join(tempfile.mkdtemp(prefix="run-"), "counts")
-    count = token_counts.load_tokenizer(path)
-    expected = count([t or "" for t in texts])
+    if file.endswith(".model"):
+        count = sentencepiece.SentencePieceProcessor(model_file=path).encode
+    else:
+        whole = tokenizers.Tokenizer.from_file(path)
+        count = lambda text: whole.encode(text, add_special_tokens=False).ids
+    expected = [len(count(t or "")) for t in texts]
     for upto, stored in ((3, 2), (7, 5), (7, 5)):
         data = spark.createDataFrame(list(enumerate(texts[:upto])), "doc_id long, text string")
         got = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(data, path, cache).collect()}
@@ -96,6 +103,17 @@ def test_token_counts_come_from_the_tokenizer_and_are_stored(spark, file):
         assert spark.read.parquet(cache).count() == stored
 
 
+def test_tokenizers_of_one_name_are_told_apart(spark):
+    folder, counts = tempfile.mkdtemp(prefix="run-"), []
+    data = spark.createDataFrame([(1, "Hello there, half-known words")], "doc_id long, text string")
+    for i, file in enumerate(("byte_bpe_50k.json", "word_bpe_49k.json")):
+        os.mkdir(f"{folder}/{i}")
+        shutil.copyfile(os.path.join(os.environ["TOKENIZER_DIR"], file), f"{folder}/{i}/tokenizer.json")
+        expected = tokenizers.Tokenizer.from_file(f"{folder}/{i}/tokenizer.json").encode(data.first().text, add_special_tokens=False)
+        counts.append((token_counts.count_tokens(data, f"{folder}/{i}/tokenizer.json", f"{folder}/counts").first().n_tokens, len(expected.ids)))
+    assert all(a == b for a, b in counts)
+
+
 def test_url_rules(spark):
     urls = {
         "https://a.example.net/en/1": "example.net/en/", "http://EXAMPLE.net/EN/1": "net/", "https://net/": "net/", "https://x.net": None,
@@ -151,3 +169,12 @@ def test_copies_follow_a_poisson_distribution(spark):
             assert abs(counts.get((source, n), 0) - expected) < 5 * math.sqrt(expected) + 3
     assert not any(source is None for source, _ in counts)
     assert mixing.mix_sources(data.limit(0), rates).count() == 0
+
+
+def test_very_large_rates_are_drawn_quickly_and_right(spark):
+    data = spark.createDataFrame([(i, "rare", None if i == 3 else f"text {i}") for i in range(4)], "doc_id long, source string, text string")
+    rates = spark.createDataFrame([("rare", 100_000.0)], "source string, rate double")
+    copies = {r.doc_id: r["count"] for r in mixing.mix_sources(data, rates).groupBy("doc_id").count().collect()}
+    # Five standard deviations of a Poisson number with this mean.
+    assert len(copies) == 4 and all(abs(n - 100_000) < 5 * 100_000**0.5 for n in copies.values())
+    assert len(set(copies.values())) > 1

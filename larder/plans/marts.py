@@ -106,9 +106,11 @@ def deliveries_by_month(deliveries: DataFrame, orders: DataFrame, timestamps: Da
     return d.join(o, "order_id").join(t, "timestamp_id")
 
 
-def _tier_payout_sums(tiers) -> list[Column]:
-    return [F.sum(payout(F.col("sum"), dec(t.share), dec(t.minimum))).alias(f"_pay{i + 1}")
-            for i, t in enumerate(tiers)]
+def ledger_sums(tiers=C.COURIER_TIERS) -> list[Column]:
+    """What a courier-month's pay depends on, as sums over its deliveries: they can be added up and taken back."""
+    return [F.count(F.lit(1)).alias("orders_count"), F.sum("sum").alias("_total"),
+            F.sum("rate").alias("_rate_sum"), F.count("rate").alias("_rate_n"), F.sum("tip_sum").alias("_tips"),
+            *(F.sum(payout(F.col("sum"), dec(t.share), dec(t.minimum))).alias(f"_pay{i + 1}") for i, t in enumerate(tiers))]
 
 
 def ledger_rows(deliveries: DataFrame, couriers: DataFrame, commission_on: str = "tips",
@@ -118,10 +120,13 @@ def ledger_rows(deliveries: DataFrame, couriers: DataFrame, commission_on: str =
     commission_on: "tips" takes the 5% from tips only (the written rules),
     rounded; "total" takes it from payouts and tips and truncates.
     """
-    g = deliveries.groupBy("cid", "settlement_year", "settlement_month").agg(
-        F.count(F.lit(1)).alias("orders_count"), F.sum("sum").alias("_total"),
-        F.sum("rate").alias("_rate_sum"), F.count("rate").alias("_rate_n"),
-        F.sum("tip_sum").alias("_tips"), *_tier_payout_sums(tiers))
+    sums = deliveries.groupBy("cid", "settlement_year", "settlement_month").agg(*ledger_sums(tiers))
+    return priced_months(sums, couriers, commission_on, tiers, fee_rate, keeps)
+
+
+def priced_months(g: DataFrame, couriers: DataFrame, commission_on: str = "tips", tiers=C.COURIER_TIERS,
+                  fee_rate=C.PROCESSING_FEE_RATE, keeps=C.COURIER_KEEPS_RATE, also: Sequence[str] = ()) -> DataFrame:
+    """Ledger rows from the sums of courier-months; columns named in `also` pass through."""
     tier = tier_index(F.col("_rate_sum"), F.col("_rate_n"), tiers)
     paid = F.col("_pay1")
     for i in range(1, len(tiers)):
@@ -140,7 +145,7 @@ def ledger_rows(deliveries: DataFrame, couriers: DataFrame, commission_on: str =
         F.col("orders_count").cast("bigint"), money(F.col("_total")).alias("orders_total_sum"),
         rate_avg.alias("rate_avg"), money(F.col("_total") * dec(fee_rate)).alias("order_processing_fee"),
         money(F.col("_paid")).alias("courier_order_sum"), money(F.col("_tips")).alias("courier_tips_sum"),
-        reward.alias("courier_reward_sum"))
+        reward.alias("courier_reward_sum"), *also)
 
 
 def month_tiers(deliveries: DataFrame, couriers: DataFrame, tiers=C.COURIER_TIERS) -> DataFrame:

@@ -450,6 +450,15 @@ def forget_corrected_deliveries(wh: Warehouse) -> None:
         wh.replace(CORRECTED_DELIVERIES, rows.limit(0))
 
 
+def judged_deliveries(staged: DataFrame) -> DataFrame:
+    """Staged deliveries with their payload `p`, time `ts`, and the reason why they cannot be loaded, if there is one."""
+    p = parse_payload(staged, "object_value", S.DELIVERY_PAYLOAD)
+    ts = parse_ts_iso("p.delivery_ts")
+    fields = ["delivery_id", "order_id", "courier_id", "delivery_ts", "address", "rate", "sum", "tip_sum"]
+    checks = payload_checks("p", fields) + [(ts.isNotNull(), "delivery_ts is not an ISO time")]
+    return p.withColumn("reason", first_reason(checks)).withColumn("ts", ts)
+
+
 def build_deliveries(wh: Warehouse) -> None:
     """Delivery fact: resolve courier and order; two deliveries of one order give two rows."""
     target = DM_DELIVERIES
@@ -458,12 +467,7 @@ def build_deliveries(wh: Warehouse) -> None:
     if d.count_pending(target) or d.n:
         cand = d.with_pending(target, "object_id", lambda waiting: wh.table(
             stg.STG_DELIVERIES, S.ENVELOPE, stg.delivery_months(wh, waiting, d.waiting, "record_id")))
-        p = parse_payload(cand, "object_value", S.DELIVERY_PAYLOAD)
-        ts = parse_ts_iso("p.delivery_ts")
-        fields = ["delivery_id", "order_id", "courier_id", "delivery_ts", "address", "rate", "sum", "tip_sum"]
-        checks = payload_checks("p", fields) + [(ts.isNotNull(), "delivery_ts is not an ISO time")]
-        marked = p.withColumn("reason", first_reason(checks)).withColumn("ts", ts)
-        marked, bad, good = _persist_counted(marked)
+        marked, bad, good = _persist_counted(judged_deliveries(cand))
         quarantine(wh, _reject(marked, target, F.col("object_id")), known_empty=not bad)
         ok = marked.where(F.col("reason").isNull())
         ok = lookup_surrogate(ok, table(wh, DM_COURIERS), "p.courier_id", "courier_id", "cid", probe_rows=d.bound)

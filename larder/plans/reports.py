@@ -27,6 +27,7 @@ from larder.plans import analysis as AN
 from larder.plans import corrections
 from larder.plans import marts as MT
 from larder.plans import model as M
+from larder.plans import payouts
 from larder.plans import staging as stg
 from larder.plans.bookkeeping import QUARANTINE, all_pending, pending_of, waiting_records
 from larder.plans.pipeline import (
@@ -93,6 +94,12 @@ def mart_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return MT.mart_rejects(loaded_warehouse(spark, source_dir))
 
 
+def courier_payout_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments to couriers on each pay day, from what was known then; later corrections follow in later payments."""
+    wh = loaded_warehouse(spark, source_dir).branch(new_work_folder(spark, "payouts"))
+    return payouts.pay_couriers(wh, read_source(spark, source_dir, "delivery_feed"))
+
+
 def _deliveries_by_month(wh: Warehouse) -> DataFrame:
     return MT.deliveries_by_month(M.table(wh, M.DM_DELIVERIES), M.table(wh, M.DM_ORDERS),
                                   M.table(wh, M.DM_TIMESTAMPS))

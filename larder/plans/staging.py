@@ -8,6 +8,7 @@ new writes nothing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -192,13 +193,13 @@ def stage_feed_snapshots(wh: Warehouse, feed: DataFrame, table: str) -> None:
     wh.append(table, fresh, skip_empty=True, id_col="id")
 
 
-def delivery_envelopes(rows: DataFrame) -> DataFrame:
-    """Envelope of each delivery row: canonical JSON of its fields, stamped with delivery_ts."""
+def delivery_envelopes(rows: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Envelope of each delivery row: canonical JSON of its fields, stamped with delivery_ts; `also` columns pass through."""
     return rows.select(
         F.col("delivery_id").alias("object_id"),
         json_object(*DELIVERY_ENVELOPE_FIELDS).alias("object_value"),
         parse_ts_iso("delivery_ts").alias("update_ts"),
-        "fetched_at",
+        "fetched_at", *also,
     )
 
 

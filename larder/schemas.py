@@ -155,6 +155,10 @@ LEDGER = struct(
     ("courier_reward_sum", MONEY),
 )
 LEDGER_KEY = ("courier_id", "settlement_year", "settlement_month")
+PAYMENTS = struct(
+    ("payout_date", T.DateType()), ("courier_id", T.StringType()), ("settlement_year", T.IntegerType()),
+    ("settlement_month", T.IntegerType()), ("earned_sum", MONEY), ("paid_before", MONEY), ("payment_sum", MONEY),
+)
 MART_REJECTS = struct(("mart", T.StringType()), ("record_id", T.StringType()), ("reason", T.StringType()))
 
 # ---- state ----

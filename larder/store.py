@@ -148,7 +148,11 @@ class Warehouse:
             df.hint("rebalance", F.col(part_col)).write.partitionBy(part_col).parquet(folder)
         else:
             df.write.parquet(folder)
-        return folder, int(observation.get.get("largest") or 0) if observation else None
+        if observation is None:
+            return folder, None
+        # Spark may skip a plan that turns out to have no rows, and then nothing was observed.
+        written = part_col is None or any(n.startswith(f"{part_col}=") for n in self._names(folder))
+        return folder, int(observation.get.get("largest") or 0) if written else 0
 
     def _record(self, name: str, new: dict[str, list[str]], kept: dict[str, list[str]], high: int | None) -> None:
         with self._lock:

@@ -17,6 +17,7 @@ from larder.plans.bookkeeping import QUARANTINE, pending_of, replace_pending, wa
 from larder.plans.analysis import CUSTOMER_RETENTION_SQL
 from larder.plans.corrections import replay_quarantine, settle_changed_orders, settle_in_two_loads
 from larder.plans.payload_fields import fields_of, payload_fields
+from larder.plans.payouts import pay_couriers
 from larder.plans.pipeline import fresh_warehouse, run_warehouse
 from larder.sources.tables import Sources, read_source
 from larder.streaming import jobs as ST
@@ -147,3 +148,26 @@ def test_fields_of_payloads(spark, odd):
     assert fields_of("{cut off") == fields_of(None) == fields_of("NaN") == fields_of("1 2") == {("$", "invalid")}
     whole = payload_fields(spark, odd).where("path = '$'").groupBy("source").agg(F.sum("payloads").alias("n")).collect()
     assert {r.source: r.n for r in whole}["order_docs"] == read_source(spark, odd, "order_docs").count()
+
+
+def test_payments_add_up_to_the_ledger(spark, small):
+    wh = R.loaded_warehouse(spark, small).branch(fresh_warehouse(spark, "payouts").root + "/branch")
+    feed = read_source(spark, small, "delivery_feed")
+    # What an early pay day knew, loaded by itself.
+    day = sorted(r.d for r in feed.select(F.trunc("fetched_at", "month").alias("d")).distinct().collect())[4]
+    known = dataclasses.replace(Sources.from_folder(spark, small), delivery_feed=feed.where(F.col("fetched_at") < F.lit(day).cast("timestamp_ntz")))
+    early = run_warehouse(fresh_warehouse(spark, "known-early"), known).table(MT.LEDGER, S.LEDGER)
+    payments = pay_couriers(wh, feed)
+    key = ["courier_id", "settlement_year", "settlement_month"]
+
+    def paid(until):
+        sums = payments.where(until).groupBy(*key).agg(F.sum("payment_sum").alias("s")).where("s != 0").collect()
+        return {tuple(r[k] for k in key): r.s for r in sums}
+
+    def owed(ledger):
+        return {tuple(r[k] for k in key): r.courier_reward_sum for r in ledger.collect() if r.courier_reward_sum}
+
+    assert paid(F.col("payout_date") <= F.lit(day)) == owed(early)
+    assert paid(F.lit(True)) == owed(wh.table(MT.LEDGER, S.LEDGER))
+    version = wh.state_version()
+    assert pay_couriers(wh, feed).count() == payments.count() and wh.state_version() == version

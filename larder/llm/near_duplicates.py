@@ -40,8 +40,7 @@ from larder.llm.work import read_table, saved, with_arrow_columns
 COORDINATES = 32
 MATCHES = 14
 SIMILAR_PERCENT = 80
-# Rounds of leaders end with one that finds no more than this share of the links so far.
-LAST_ROUND_ADDS = 0.02
+LEADER_ROUNDS = 2
 LEADERS_DRAWN = 4
 BITMAP_BITS = 1024
 
@@ -253,27 +252,19 @@ def near_duplicates(
     postings = saved(_postings(classes.select("node", "n_shingles", "signature"), matches), "postings")
 
     links, groups, sets = None, _no_rows(rows, "node long, component long"), _no_rows(rows, "node long, shingles array<long>")
-
-    def join(pairs: DataFrame) -> int:
-        """Confirm pairs and join the groups that they link; returns the number of links."""
-        nonlocal links, groups, sets
+    for turn in range(LEADER_ROUNDS + 1):
+        if turn < LEADER_ROUNDS:
+            pairs = _possible(saved(_leader_pairs(postings, groups, turn, matches, percent), "candidates"), bitmaps, percent)
+        else:
+            pairs = _remaining_pairs(postings, bitmaps, groups, matches, percent)
         pairs = saved(pairs, "pairs")
         if pairs.isEmpty():
-            return 0
+            continue
         ends = _ends(pairs)
         sets = sets.union(_sets_of(ends, sets, documents, shingle_words))
         found = saved(_confirmed(pairs, sets.join(ends, "node", "left_semi"), percent), "links")
         links = found if links is None else links.union(found)
         groups = connected_components(links)
-        return found.count()
-
-    # Leaders are drawn as long as they still join much; what they leave is compared pair by pair.
-    turn = total = found = 0
-    while not turn or found > LAST_ROUND_ADDS * total:
-        candidates = saved(_leader_pairs(postings, groups, turn, matches, percent), "candidates")
-        found = join(_possible(candidates, bitmaps, percent))
-        turn, total = turn + 1, total + found
-    join(_remaining_pairs(postings, bitmaps, groups, matches, percent))
 
     by_class = saved(
         classes.join(groups, "node", "left").select("set_key", "n_shingles", F.coalesce("component", "node").alias("component_id")),

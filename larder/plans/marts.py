@@ -28,6 +28,7 @@ from larder.operators.merge import merge_update_measures
 from larder.operators.watermark import batch_extent, next_cursor
 from larder.plans import model as M
 from larder.plans import staging as stg
+from larder.session import saved_rows
 from larder.store import Warehouse
 
 SETTLEMENT = "cdm_settlement_report"
@@ -163,12 +164,13 @@ def month_tiers(deliveries: DataFrame, couriers: DataFrame, tiers=C.COURIER_TIER
 def delivery_payouts(deliveries: DataFrame, couriers: DataFrame, tiers=C.COURIER_TIERS) -> DataFrame:
     """Per delivery: the courier-month's tier share and minimum, and the payout it earns.
 
-    The group statistics (one row per courier-month) are joined back to the
-    deliveries on the group key; AQE splits a courier-month that is skewed.
+    The group statistics (one row per courier-month) are saved before they are
+    joined back to the deliveries. So Spark knows their size, and can split a
+    courier-month that holds many deliveries.
     """
     keys = ["cid", "settlement_year", "settlement_month"]
     stats = deliveries.groupBy(*keys).agg(F.sum("rate").alias("_sum"), F.count("rate").alias("_n"))
-    stats = stats.withColumn("_tier", tier_index(F.col("_sum"), F.col("_n"), tiers))
+    stats = saved_rows(stats.withColumn("_tier", tier_index(F.col("_sum"), F.col("_n"), tiers)), "tiers")
     share = tier_value(F.col("_tier"), "share", tiers).cast("decimal(3,2)")
     minimum = money(tier_value(F.col("_tier"), "minimum", tiers))
     c = couriers.select(F.col("id").alias("cid"), "courier_id")

@@ -54,10 +54,6 @@ def loaded_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     return Warehouse(spark, _loaded[key])
 
 
-def _contract(df: DataFrame, schema) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-
-
 # ---------------------------------------------------------------- marts
 def restaurant_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily settlement per restaurant (units sold, sales, bonuses, fee, reward), as stored."""

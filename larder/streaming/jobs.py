@@ -19,7 +19,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder import config as C
 from larder import schemas as S
 from larder.operators.merge import merge_insert_if_absent
 from larder.plans import marts as MT

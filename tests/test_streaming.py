@@ -15,7 +15,6 @@ from larder.plans import reports as R
 from larder.plans import staging as stg
 from larder.plans.pipeline import fresh_warehouse
 from larder.streaming import jobs as ST
-from larder.store import Warehouse
 
 from frames import rows
 

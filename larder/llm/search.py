@@ -24,6 +24,10 @@ BEST = 50
 QUERY_BYTES = 4 << 20
 # Postings of a segment, about 10 MB of text.
 SEGMENT_POSTINGS = 1 << 20
+# Segments that a task searches, and so holds in memory, at a time (on average).
+TASK_SEGMENTS = 4
+# Segments are few and large rows. Parquet would gather 100 of them before it looks at their size.
+SEGMENT_FILES = {"parquet.block.size": 16 << 20, "parquet.block.size.row.check.min": 1, "parquet.page.size.row.check.min": 1}
 # Share of a segment's postings read by the end of each level.
 READ_SHARES = (1 / 32, 1 / 4, 1)
 
@@ -191,7 +195,7 @@ def search(index: DataFrame, queries: DataFrame, best: int = BEST, query_bytes:
     spark = index.sparkSession
     id_type = queries.schema["item_id"].dataType.simpleString()
     doc_type = index.schema["doc_ids"].dataType.elementType.simpleString()
-    totals = index.agg(F.sum(F.size("doc_ids")), F.sum(F.aggregate("n_words", F.lit(0).cast("long"), lambda a, b: a + b))).first()
+    totals = index.agg(F.sum(F.size("doc_ids")), F.sum(F.aggregate("n_words", F.lit(0).cast("long"), lambda a, b: a + b)), F.count("*")).first()
     queries = queries.select("item_id", "text").where("text IS NOT NULL")
     parts = 1 + (queries.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // query_bytes
     found = None
@@ -223,9 +227,17 @@ def _weigh(index: DataFrame, asked: Queries, n_docs: int) -> None:
     asked.weights[weighed["place"].to_numpy()] = weighed["weight"].to_numpy()
 
 
+def dealt_segments(index: DataFrame, segments: int) -> DataFrame:
+    """The index with few segments in each task, however large its files are.
+
+    Spark hands a task's rows to Python together, so they take memory together.
+    """
+    return index.repartition(1 + segments // TASK_SEGMENTS, "doc_ids")
+
+
 def _search_part(index: DataFrame, asked: Queries, totals, best: int, schema: str, id_type: pa.DataType) -> DataFrame:
     shared = index.sparkSession.sparkContext.broadcast(vars(asked))
-    n_docs, n_words = totals[0], totals[1]
+    n_docs, n_words, segments = totals
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         q = shared.value
@@ -245,9 +257,10 @@ def _search_part(index: DataFrame, asked: Queries, totals, best: int, schema: st
                         [pa.array([name] * len(documents), id_type), segment["doc_ids"].take(pa.array(documents)), pa.array(scores)],
                         ["item_id", "doc_id", "score"])
 
-    return index.mapInArrow(run, schema)
+    return dealt_segments(index, segments).mapInArrow(run, schema)
 
 
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that share most with each benchmark item."""
-    return search(saved(build_index(read_table(spark, folder, "documents")), "index"), read_table(spark, folder, "benchmark"))
+    index = saved(build_index(read_table(spark, folder, "documents")), "index", SEGMENT_FILES)
+    return search(index, read_table(spark, folder, "benchmark"))

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 from larder.session import new_work_folder
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """df written to the cluster's shared checkpoint folder and read back.
+def saved(df: DataFrame, label: str, options: dict[str, object] | None = None) -> DataFrame:
+    """df written to the cluster's shared checkpoint folder, with `options` of the Parquet writer, and read back.
 
     Losing an executor then costs no recomputation of what came before, and
     Spark plans what follows with the table's real size: it can broadcast a
@@ -19,7 +19,7 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = new_work_folder(spark, label)
-    df.write.parquet(folder)
+    df.write.options(**(options or {})).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from larder.llm import search
 
@@ -54,3 +55,11 @@ def test_nothing_to_search(spark):
     index = search.saved(search.build_index(spark.createDataFrame([(1, "a b")], schema)), "index")
     assert search.search(index, queries.limit(0)).collect() == []
     assert [r.doc_id for r in search.search(index, queries).collect()] == [1]
+
+
+def test_tasks_get_few_segments_of_a_large_file(spark):
+    documents = spark.range(400).selectExpr("id AS doc_id", "concat('a', id, ' b', id, ' c') AS text").repartition(40)
+    index = search.saved(search.build_index(documents).coalesce(1), "index", search.SEGMENT_FILES)
+    segments = index.count()
+    sizes = [r["count"] for r in search.dealt_segments(index, segments).groupBy(F.spark_partition_id()).count().collect()]
+    assert segments == sum(sizes) == 40 and max(sizes) <= 4 * search.TASK_SEGMENTS

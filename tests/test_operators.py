@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from larder.operators.keys import all_resolved_per_group, append_surrogate_keys, lookup_surrogate
+from larder.operators.keys import all_resolved_per_group, append_surrogate_keys, lookup_surrogate, restrict_to_keys
 from larder.operators.merge import merge_insert_if_absent, merge_update_measures, merge_upsert, reduce_latest
 from larder.operators.quality import check_rule, duplicate_keys, not_null_rule, orphans, violations
 from larder.operators.watermark import high_water_marks, next_cursor
@@ -148,3 +148,9 @@ def test_row_rules_and_key_constraints(spark):
     parents = spark.createDataFrame([("o1",)], "id string")
     child = spark.createDataFrame([("d1", "o1"), ("d2", "o2")], "k string, order_id string")
     assert [r.k for r in orphans(child, parents, "order_id", "id").collect()] == ["d2"]
+
+
+def test_large_batches_of_keys_do_not_pass_through_the_driver(spark):
+    big = spark.range(10).withColumnRenamed("id", "k")
+    assert restrict_to_keys(big, big, ["k"], 200_000) is big
+    assert restrict_to_keys(big, big.where("k < 3"), ["k"], 3).count() == 3

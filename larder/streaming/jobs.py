@@ -30,11 +30,21 @@ from larder.sources.tables import SOURCE_SCHEMAS, Sources
 from larder.store import Warehouse
 
 
+# Landed data in one micro-batch. Every batch costs dozens of jobs and rewrites what it touches, so
+# many small files that wait are taken together.
+BATCH_BYTES = 256 << 20
+
+
 def landed_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream over `table` landed in `folder`: files `<table>*.parquet`, or folders of that name with part files."""
+    """Stream over `table` landed in `folder`: files `<table>*.parquet`, or folders of that name with part files.
+
+    A micro-batch takes up to `files_per_batch` files or, if that is not given, about `BATCH_BYTES` of them.
+    """
     reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
@@ -59,6 +69,10 @@ def stage_outbox_batch(wh: Warehouse, batch: DataFrame) -> None:
     stg.stage_outbox(wh, batch, cursor_filter=False)
 
 
+def stage_order_docs_batch(wh: Warehouse, batch: DataFrame) -> None:
+    stg.stage_newer_orders(wh, batch)
+
+
 def stage_deliveries_batch(wh: Warehouse, batch: DataFrame) -> None:
     stg.stage_deliveries(wh, batch, track_landing=False)
 
@@ -106,7 +120,7 @@ def follow_delivery_pages(wh: Warehouse, feed) -> DataFrame:
 
 
 def stream_into(wh: Warehouse, folder: str, table: str, handle, name: str, restarts: int = 1,
-                files_per_batch: int | None = 1) -> Warehouse:
+                files_per_batch: int | None = None) -> Warehouse:
     """Run the stream to the end, then restart it `restarts` times from its checkpoint."""
     for _ in range(1 + restarts):
         run_to_end(landed_stream(wh.spark, folder, table, files_per_batch), handle, wh, name)
@@ -151,7 +165,7 @@ def stream_stage_outbox(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_stage_order_docs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage order document versions as a checkpointed stream, upserting by document id."""
-    wh = stream_into(fresh_warehouse(spark, "s-orders"), source_dir, "order_docs", stg.stage_newer_orders, "orders")
+    wh = stream_into(fresh_warehouse(spark, "s-orders"), source_dir, "order_docs", stage_order_docs_batch, "orders")
     return wh.table(stg.STG_ORDERS, S.ENVELOPE)
 
 

@@ -83,3 +83,14 @@ def test_registered_streams_equal_batch_staging(spark, small):
     facts = ST.stream_facts_from_outbox(spark, small)
     assert facts.count() == R.dds_product_sales(spark, small).count()
     assert facts.select("event_id", "position").distinct().count() == facts.count()
+
+
+def test_small_landed_files_are_taken_together(spark, small):
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for part in range(4):
+        land(landing, small, "bonus_outbox", part, lambda t: pc.equal(pc.bit_wise_and(t["id"], 3), part))
+    sizes = []
+    wh = ST.stream_into(fresh_warehouse(spark, "stream-together"), landing, "bonus_outbox",
+                        lambda wh, batch: (sizes.append(batch.count()), ST.stage_outbox_batch(wh, batch)), "outbox")
+    assert sizes == [pq.read_metadata(f"{small}/bonus_outbox.parquet").num_rows]
+    assert wh.table(stg.STG_EVENTS, S.OUTBOX).count() == sizes[0]

@@ -9,7 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from larder.operators.keys import all_resolved_per_group, append_surrogate_keys, lookup_surrogate, restrict_to_keys
+from larder.operators.keys import (
+    all_resolved_per_group, append_surrogate_keys, join_side, lookup_surrogate, restrict_to_keys,
+)
 from larder.operators.merge import merge_insert_if_absent, merge_update_measures, merge_upsert, reduce_latest
 from larder.operators.quality import check_rule, duplicate_keys, not_null_rule, orphans, violations
 from larder.operators.watermark import high_water_marks, next_cursor
@@ -154,3 +156,16 @@ def test_large_batches_of_keys_do_not_pass_through_the_driver(spark):
     big = spark.range(10).withColumnRenamed("id", "k")
     assert restrict_to_keys(big, big, ["k"], 200_000) is big
     assert restrict_to_keys(big, big.where("k < 3"), ["k"], 3).count() == 3
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_what_is_known_to_be_small_is_broadcast(spark):
+    target, batch = (spark.range(n).withColumn("name", F.lit("a")) for n in (5, 9))
+    assert "Broadcast" not in plan_of(merge_insert_if_absent(target, batch, "id"))
+    assert "Broadcast" not in plan_of(merge_upsert(target, batch, "id"))
+    assert "Broadcast" in plan_of(merge_insert_if_absent(target, batch, "id", batch_rows=9))
+    assert "Broadcast" not in plan_of(batch.join(join_side(target, 10_001), "id"))
+    assert "Broadcast" in plan_of(batch.join(join_side(target, 5), "id"))

@@ -35,13 +35,13 @@ def earned_by_run(wh: Warehouse, feed: DataFrame) -> DataFrame:
     versions = versions.withColumn("until", replaced)
     staged = stg.delivery_envelopes(versions, also=["payout_date", "until"])
     good = M.judged_deliveries(staged).where("reason IS NULL")
-    good = lookup_surrogate(good, M.table(wh, M.DM_COURIERS), "p.courier_id", "courier_id", "cid")
-    good = lookup_surrogate(good, M.table(wh, M.DM_ORDERS), "p.order_id", "order_key", "oid").where("cid IS NOT NULL AND oid IS NOT NULL")
+    good = lookup_surrogate(good, M.side(wh, M.DM_COURIERS), "p.courier_id", "courier_id", "cid")
+    good = lookup_surrogate(good, M.side(wh, M.DM_ORDERS), "p.order_id", "order_key", "oid").where("cid IS NOT NULL AND oid IS NOT NULL")
     columns = {"order_id": F.col("oid"), **{c: F.col(f"p.{c}").cast(S.MONEY) for c in ("rate", "sum", "tip_sum")}}
     turns = F.array(F.struct(F.col("payout_date"), F.lit(1).alias("sign")), F.struct(F.col("until").alias("payout_date"), F.lit(-1).alias("sign")))
     parts = good.select("cid", *(value.alias(name) for name, value in columns.items()), F.inline(turns)).where("payout_date IS NOT NULL")
-    orders = M.table(wh, M.DM_ORDERS).select(F.col("id").alias("order_id"), "timestamp_id")
-    times = M.table(wh, M.DM_TIMESTAMPS).select(
+    orders = M.side(wh, M.DM_ORDERS).select(F.col("id").alias("order_id"), "timestamp_id")
+    times = M.side(wh, M.DM_TIMESTAMPS).select(
         F.col("id").alias("timestamp_id"), F.col("year").alias("settlement_year"), F.col("month").alias("settlement_month"))
     sums = parts.join(orders, "order_id").join(times, "timestamp_id").groupBy(*MONTHS, "payout_date", "sign").agg(*MT.ledger_sums())
     names = [c for c in sums.columns if c not in (*MONTHS, "payout_date", "sign")]
@@ -49,7 +49,7 @@ def earned_by_run(wh: Warehouse, feed: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("sign") > 0, F.col(n)).otherwise(-F.col(n))).alias(n) for n in names))
     so_far = Window.partitionBy(*MONTHS).orderBy("payout_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     as_seen = changes.select(*MONTHS, "payout_date", *(F.sum(n).over(so_far).alias(n) for n in names))
-    priced = MT.priced_months(as_seen, M.table(wh, M.DM_COURIERS), also=["payout_date"])
+    priced = MT.priced_months(as_seen, M.side(wh, M.DM_COURIERS), also=["payout_date"])
     # A courier-month without deliveries, or one that the ledger would not take, has earned nothing.
     in_ledger = (F.col("orders_count") > 0) & ~MT.negative_measure(S.LEDGER_MEASURES)
     return priced.select("courier_id", "settlement_year", "settlement_month", "payout_date",

@@ -149,8 +149,8 @@ def dimensions_loaded(spark: SparkSession, source_dir: str, without: str) -> War
 def facts_with_source_keys(wh: Warehouse) -> DataFrame:
     """Sales facts keyed by (event id, position) with the source ids of product and order."""
     facts = M.table(wh, M.FCT_PRODUCT_SALES)
-    products = M.table(wh, M.DM_PRODUCTS).select(F.col("id").alias("product_id"), F.col("product_id").alias("product_key"))
-    orders = M.table(wh, M.DM_ORDERS).select(F.col("id").alias("order_id"), F.col("order_key"))
+    products = M.side(wh, M.DM_PRODUCTS).select(F.col("id").alias("product_id"), F.col("product_id").alias("product_key"))
+    orders = M.side(wh, M.DM_ORDERS).select(F.col("id").alias("order_id"), F.col("order_key"))
     return facts.join(products, "product_id").join(orders, "order_id").select(
         "event_id", "position", "product_key", "order_key", "count", "price", "total_sum", "bonus_payment",
         "bonus_grant")

@@ -24,7 +24,7 @@ from larder.operators.merge import merge_insert_if_absent
 from larder.plans import marts as MT
 from larder.plans import model as M
 from larder.plans import staging as stg
-from larder.plans.pipeline import fresh_warehouse
+from larder.plans.pipeline import DIMENSION_WAVES, fresh_warehouse, run_wave, staging_jobs
 from larder.sources.page_stream import page_stream
 from larder.sources.tables import SOURCE_SCHEMAS, Sources
 from larder.store import Warehouse
@@ -131,18 +131,10 @@ def dimensions_loaded(spark: SparkSession, source_dir: str, without: str) -> War
     """A warehouse with everything loaded except the stream's own source (`outbox` or `deliveries`)."""
     src = Sources.from_folder(spark, source_dir)
     wh = fresh_warehouse(spark, f"stream-{without}")
-    stg.run_order_system(wh, src)
-    stg.stage_ranks(wh, src.bonus_ranks)
-    stg.stage_bonus_users(wh, src.bonus_users)
-    stg.stage_feed_snapshots(wh, src.courier_feed, stg.STG_COURIERS)
-    stg.stage_feed_snapshots(wh, src.restaurant_feed, stg.STG_FEED_RESTAURANTS)
-    if without == "outbox":
-        stg.stage_deliveries(wh, src.delivery_feed)
-    else:
-        stg.stage_outbox(wh, src.bonus_outbox)
-    for build in (M.build_restaurants, M.build_products, M.build_timestamps, M.build_users,
-                  M.build_orders, M.build_couriers):
-        build(wh)
+    own_source = stg.STG_EVENTS if without == "outbox" else stg.STG_DELIVERIES
+    run_wave([job for table, job in staging_jobs(wh, src).items() if table != own_source])
+    for wave in DIMENSION_WAVES:
+        run_wave([lambda b=b: b(wh) for b in wave])
     return wh
 
 

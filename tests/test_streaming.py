@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -94,3 +95,17 @@ def test_small_landed_files_are_taken_together(spark, small):
                         lambda wh, batch: (sizes.append(batch.count()), ST.stage_outbox_batch(wh, batch)), "outbox")
     assert sizes == [pq.read_metadata(f"{small}/bonus_outbox.parquet").num_rows]
     assert wh.table(stg.STG_EVENTS, S.OUTBOX).count() == sizes[0]
+
+
+def test_collections_are_staged_side_by_side_before_a_stream_starts(spark, small, monkeypatch):
+    together = threading.Barrier(3, timeout=120)
+    stage = stg.stage_documents
+
+    def stage_with_the_others(*args, **kwargs):
+        together.wait()     # breaks if the three collections come one after another
+        return stage(*args, **kwargs)
+
+    monkeypatch.setattr(stg, "stage_documents", stage_with_the_others)
+    wh = ST.dimensions_loaded(spark, small, "outbox")
+    assert not wh.has(stg.STG_EVENTS) and wh.has(stg.STG_DELIVERIES)
+    assert M.table(wh, M.DM_ORDERS).count() > 0 and M.table(wh, M.DM_COURIERS).count() > 0

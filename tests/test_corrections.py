@@ -110,7 +110,9 @@ def test_replay_equals_a_load_of_repaired_sources(spark, odd):
     """Cutting the fractions in the landed tables first must give the same warehouse."""
     src = Sources.from_folder(spark, odd)
     wh = R.loaded_warehouse(spark, odd).branch(fresh_warehouse(spark, "replay").root + "/branch")
-    found = replay_quarantine(wh).collect()
+    replayed = replay_quarantine(wh)
+    assert "Broadcast" not in replayed._jdf.queryExecution().executedPlan().toString()
+    found = replayed.collect()
     repaired = {(r.target, r.record_id) for r in found if r.repaired}
     assert repaired and len(found) == len({(r.target, r.record_id) for r in found})
     held = {(r.target, r.record_id) for r in waiting_records(wh).collect()}

@@ -157,3 +157,9 @@ def test_document_ids_give_their_creation_period(spark):
     # 0x61d0aa8c seconds is 2022-01-01 19:25 UTC, day 18993 since 1970.
     assert periods[0] == periods[1] == 18993 // 30 and -64 <= periods[2] <= -1
     assert ids.select(object_id_period(F.col("k"), 1).alias("p")).first().p == 18993
+
+
+def test_one_staged_table_needs_no_whole_load(spark, small, monkeypatch):
+    monkeypatch.setattr(R, "_loaded", {})
+    monkeypatch.setattr(R, "run_warehouse", None)
+    assert R.stg_order_users(spark, small).count() == len(latest_versions(f"{small}/user_docs.parquet"))

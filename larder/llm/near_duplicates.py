@@ -18,7 +18,8 @@ Two documents are linked when their sets of word shingles overlap by 0.8 or more
    paired among themselves, and no link that would join two groups is lost.
    Copies that stay just below the threshold do have to be tested pair by pair.
    A bitmap of each set bounds how many shingles two sets can share, which rules
-   out most such pairs before the sets themselves are needed.
+   out most such pairs before the sets themselves are needed. For the classes that
+   are left, a few bits of every shingle give a closer bound.
 5. Every link is confirmed on the full shingle sets.
 
 With K = 32 and T = 14, a pair of similarity 0.8 is overlooked about once in
@@ -187,12 +188,8 @@ def _leader_pairs(postings: DataFrame, groups: DataFrame, turn: int, matches: in
     )
 
 
-def _remaining_pairs(postings: DataFrame, bitmaps: DataFrame, groups: DataFrame, matches: int, percent: int) -> DataFrame:
-    """All pairs of one posting list in different groups that can be alike enough.
-
-    One of the two is always outside the list's largest group, so the large
-    group is never compared with itself.
-    """
+def _mixed_lists(postings: DataFrame, bitmaps: DataFrame, groups: DataFrame) -> DataFrame:
+    """The posting lists that hold more than one group, with the bitmaps; main is a list's largest group."""
     posted = postings.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
     sizes = posted.groupBy("pair", "group").agg(F.count("*").alias("n"))
     largest = saved(
@@ -200,12 +197,40 @@ def _remaining_pairs(postings: DataFrame, bitmaps: DataFrame, groups: DataFrame,
         .where("groups > 1").select("pair", "main"),
         "largest",
     )
-    mixed = saved(posted.join(largest, "pair").join(bitmaps.drop("n_shingles"), "node"), "mixed")
-    outside = mixed.where("group != main")
+    return saved(posted.join(largest, "pair").join(bitmaps.drop("n_shingles"), "node"), "mixed")
+
+
+def _with_partner(mixed: DataFrame, matches: int, percent: int) -> DataFrame:
+    """Each class (node) that can be alike enough to one of another group in its posting lists.
+
+    One of the two is always outside the list's largest group, so the large
+    group is never compared with itself.
+    """
+    alike = F.expr(
+        f"o.pair = m.pair AND o.group != m.group AND {_may_match('o', 'm', matches, percent)}"
+        f" AND {_can_share_enough('o', 'm', percent)}")
+    outside = mixed.where("group != main").alias("o")
+    found = outside.join(mixed.alias("m"), alike, "left_semi").select("node")
+    met = mixed.where("group = main").alias("m").join(outside, alike, "left_semi").select("node")
+    return saved(found.union(met).distinct(), "ends")
+
+
+def _remaining_pairs(mixed: DataFrame, sets: DataFrame, matches: int, percent: int) -> DataFrame:
+    """All pairs of one posting list in different groups that can be alike enough.
+
+    `sets` has the classes that come into question. Sixteen bits of each of their
+    shingles are compared at once, so of edited copies that stay below the threshold
+    hardly any pair is returned, however many of them there are.
+    """
+    short = F.array_distinct(F.transform("shingles", lambda x: (x.bitwiseAND(F.lit(65535)) - 32768).cast("smallint")))
+    brief = saved(sets.select("node", short.alias("brief"), (F.size("shingles") - F.size(short)).alias("merged")), "brief")
+    known = saved(mixed.join(brief, "node"), "compared")
     return (
-        outside.alias("o").join(mixed.alias("m"), F.expr(
+        known.where("group != main").alias("o").join(known.alias("m"), F.expr(
             "o.pair = m.pair AND o.group != m.group AND (m.group = m.main OR o.node < m.node)"
-            f" AND {_may_match('o', 'm', matches, percent)} AND {_can_share_enough('o', 'm', percent)}"))
+            f" AND {_may_match('o', 'm', matches, percent)} AND {_can_share_enough('o', 'm', percent)}"
+            f" AND (size(array_intersect(o.brief, m.brief)) + least(o.merged, m.merged)) * {100 + percent}"
+            f" >= (o.n_shingles + m.n_shingles) * {percent}"))
         .select(F.col("o.node").alias("a"), F.col("m.node").alias("b")).distinct()
     )
 
@@ -256,7 +281,10 @@ def near_duplicates(
         if turn < LEADER_ROUNDS:
             pairs = _possible(saved(_leader_pairs(postings, groups, turn, matches, percent), "candidates"), bitmaps, percent)
         else:
-            pairs = _remaining_pairs(postings, bitmaps, groups, matches, percent)
+            mixed = _mixed_lists(postings, bitmaps, groups)
+            ends = _with_partner(mixed, matches, percent)
+            sets = sets.union(_sets_of(ends, sets, documents, shingle_words))
+            pairs = _remaining_pairs(mixed, sets.join(ends, "node", "left_semi"), matches, percent)
         pairs = saved(pairs, "pairs")
         if pairs.isEmpty():
             continue

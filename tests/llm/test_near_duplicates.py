@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from larder.llm import near_duplicates as near
 from larder.llm.components import connected_components
 from larder.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from larder.llm.sentence_dedup import cut_repeated_passages, remove_repeated_runs
@@ -56,6 +57,22 @@ def test_components_equal_brute_force(spark):
     assert got == expected(rows, 2)
 
 
+def test_copies_just_below_the_threshold_are_not_paired_with_each_other(spark, monkeypatch):
+    """Made-up texts: copies of one text, each edited in places of its own, so that no two are alike enough."""
+    pick = random.Random(5)
+    base, rows = [f"w{i}" for i in range(600)], []
+    for i in range(40):
+        words = list(base)
+        for at in pick.sample(range(0, 600, 3), 20):
+            words[at] = f"x{i}-{at}"
+        rows.append((i, " ".join(words)))
+    compared, confirm = [], near._confirmed
+    monkeypatch.setattr(near, "_confirmed", lambda pairs, *args: (compared.append(pairs.count()), confirm(pairs, *args))[1])
+    data = spark.createDataFrame([(i, t, "x") for i, t in rows], SCHEMA)
+    assert {tuple(r) for r in near.near_duplicates(data, shingle_words=2).collect()} == expected(rows, 2)
+    assert compared[-1] < len(rows) * (len(rows) - 1) // 4
+
+
 def test_rows_without_id_and_repeated_rows(spark):
     text = "a b c d e f g h"
     data = spark.createDataFrame([(None, text, ""), (4, text, ""), (4, text, ""), (9, text, "")], SCHEMA)

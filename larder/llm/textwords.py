@@ -19,7 +19,7 @@ NOT_ALPHANUMERIC = frozenset(range(0x80)) - frozenset(b"0123456789abcdefghijklmn
 
 # Bytes of text hashed at once. It bounds working memory (about 60 bytes per byte of text);
 # a longer single text is hashed whole.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
